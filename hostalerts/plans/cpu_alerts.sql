@@ -1,0 +1,75 @@
+-- Alerts over stored messages: each (msg_partition, msg_offset) once; bodies
+-- validated against the five-key rule with the fallback sample otherwise;
+-- the newest threshold row per hostname (NULL reads 0, no row 85); values
+-- read as 32-bit integers or 120; a window of the newest three samples per
+-- (oracle_sid, hostname) in arrival order; an alert when all three reach the
+-- newest sample's limit (threshold + 1 from 20:00 to 06:59).
+WITH records AS (
+    SELECT DISTINCT msg_partition, msg_offset, ingest_ts, value
+    FROM metric_messages
+    WHERE topic = 'osmonitor'
+),
+typed AS (
+    SELECT *,
+        CASE WHEN json_valid(value) AND json_type(value) = 'OBJECT' THEN value END AS body
+    FROM records
+),
+checked AS (
+    SELECT *,
+        coalesce(
+            json_type(body, '$.oracle_sid') NOT IN ('BOOLEAN', 'OBJECT', 'ARRAY')
+            AND json_type(body, '$.hostname') NOT IN ('BOOLEAN', 'OBJECT', 'ARRAY')
+            AND json_type(body, '$.metric_type') NOT IN ('BOOLEAN', 'OBJECT', 'ARRAY')
+            AND json_type(body, '$.metric_value') NOT IN ('BOOLEAN', 'OBJECT', 'ARRAY')
+            AND json_type(body, '$.metric_tm') NOT IN ('BOOLEAN', 'OBJECT', 'ARRAY'),
+            false) AS valid
+    FROM typed
+),
+samples AS (
+    SELECT msg_partition, msg_offset, ingest_ts,
+        CASE WHEN valid THEN body ->> '$.oracle_sid' ELSE 'flink' END AS oracle_sid,
+        CASE WHEN valid THEN body ->> '$.hostname' ELSE 'xxxx-mon' END AS hostname,
+        CASE WHEN valid THEN body ->> '$.metric_value' ELSE '10' END AS metric_value,
+        CASE WHEN valid THEN body ->> '$.metric_tm' ELSE '201701010000' END AS metric_tm
+    FROM checked
+),
+latest AS (
+    SELECT hostname, coalesce(threshold, 0) AS threshold
+    FROM (
+        SELECT hostname, threshold,
+            row_number() OVER (PARTITION BY hostname ORDER BY updated_at DESC, threshold_id DESC) AS rk
+        FROM host_threshold
+        WHERE hostname IS NOT NULL
+    )
+    WHERE rk = 1
+),
+valued AS (
+    SELECT s.*,
+        coalesce(
+            CASE WHEN regexp_full_match(trim(s.metric_value), '[+-]?[0-9]+')
+                 THEN TRY_CAST(trim(s.metric_value) AS INTEGER) END,
+            120) AS v,
+        coalesce(l.threshold, 85)
+            + CASE WHEN hour(s.ingest_ts) >= 20 OR hour(s.ingest_ts) < 7 THEN 1 ELSE 0 END AS lim
+    FROM samples s
+    LEFT JOIN latest l ON s.hostname = l.hostname
+),
+windows AS (
+    SELECT *,
+        list(v) OVER (
+            PARTITION BY oracle_sid, hostname
+            ORDER BY ingest_ts, msg_partition, msg_offset
+            ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS win
+    FROM valued
+)
+SELECT msg_partition, msg_offset,
+    json_object(
+        'ORACLE_SID', oracle_sid,
+        'HOSTNAME', hostname,
+        'SAMPLE_TYPE', 'Os_Cpu',
+        'SAMPLE_VALUE', CAST(v AS VARCHAR),
+        'EXT_COL1', '------',
+        'EXT_COL2', '------',
+        'SAMPLE_TM', metric_tm)::VARCHAR AS alert
+FROM windows
+WHERE len(win) = 3 AND list_min(win) >= lim
