@@ -1,7 +1,7 @@
 """Column builders.  All are built-in Spark expressions: they run in the JVM,
 inside whole-stage code generation, with no Python on the executors."""
 
-from hostalerts.functions.samples import sample_columns, sample_struct
+from hostalerts.functions.samples import parse_sample_body
 from hostalerts.functions.values import (
     breach,
     effective_limit,
@@ -18,8 +18,7 @@ __all__ = [
     "effective_limit",
     "is_night",
     "safe_int",
-    "sample_columns",
-    "sample_struct",
+    "parse_sample_body",
     "split_words",
     "value_delta",
 ]

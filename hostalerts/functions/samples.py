@@ -7,64 +7,73 @@ or null.  Other keys are ignored.  A valid body gives each field's value as
 text: strings unchanged, numbers as written (``90.0`` stays ``90.0``), null
 as null.
 
-Each body is parsed once, into a variant.  Key presence and value types come
-from the variant; the text of a string comes from the variant too.  Only a
-field that holds a JSON *number* is read again from the raw text, because the
-variant normalises ``90.0`` to ``90``; numbers are rare, and ``CASE`` evaluates
-that branch only for them.
+Every body is parsed once into a struct of five text fields; the parser skips
+all other keys.  That text is the answer for any valid body, but it cannot
+tell a missing key from JSON null, or the boolean ``true`` from the string
+``"true"``, or an object from a string holding ``{``.  So a body is checked
+precisely (parsed again with each field as a typed variant) only when one of
+its fields reads as null, ``true``, ``false``, or starts with ``{`` or ``[``.
+Such bodies are a small minority, and ``CASE`` runs the second parse only for
+them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hostalerts.constants import SAMPLE_FIELDS
 
+_STRICT = {"allowSingleQuotes": "false"}
 
-def _field(body: Column, name: str) -> Column:
-    # SQL NULL when the key is missing or the body is not an object;
-    # a variant null when the key holds JSON null.
-    return F.try_variant_get(body, f"$.{name}", "variant")
+
+def _schema(fields: tuple[str, ...], kind: str) -> str:
+    return "STRUCT<" + ", ".join(f"`{n}`: {kind}" for n in fields) + ">"
 
 
 def _is_scalar_or_null(kind: Column) -> Column:
-    return ~(
-        (kind == F.lit("BOOLEAN"))
-        | kind.startswith("OBJECT")
-        | kind.startswith("ARRAY")
-    )
+    return ~((kind == F.lit("BOOLEAN")) | kind.startswith("OBJECT") | kind.startswith("ARRAY"))
 
 
-def _field_text(raw: Column, field: Column, kind: Column, name: str) -> Column:
+def _ambiguous(text: Column) -> Column:
     return (
-        F.when(kind == F.lit("STRING"), F.variant_get(field, "$", "string"))
-        .when(kind == F.lit("VOID"), F.lit(None).cast("string"))
-        .otherwise(F.get_json_object(raw, f"$.{name}"))
+        text.isNull()
+        | text.isin("true", "false")
+        | text.startswith("{")
+        | text.startswith("[")
     )
 
 
-def sample_columns(
-    raw: Column, fields: tuple[str, ...] = SAMPLE_FIELDS
-) -> tuple[Column, dict[str, Column]]:
-    """Return ``(valid, {field: text})`` for the message body ``raw``.
+def _typed_check(raw: Column, fields: tuple[str, ...]) -> Column:
+    """Precise validity: every key present and holding a string, number or null."""
+
+    def check(body: Column) -> Column:
+        ok = body.isNotNull()
+        for n in fields:
+            ok = ok & body[n].isNotNull() & _is_scalar_or_null(F.schema_of_variant(body[n]))
+        return ok
+
+    # The one-element array binds the parsed body to a lambda variable, so the
+    # body is parsed once however many fields the check reads.
+    return F.forall(F.array(F.from_json(raw, _schema(fields, "VARIANT"), _STRICT)), check)
+
+
+def parse_sample_body(
+    df: DataFrame,
+    raw: str = "value",
+    fields: tuple[str, ...] = SAMPLE_FIELDS,
+    keep: tuple[str, ...] = (),
+) -> DataFrame:
+    """Keep ``keep`` and ``raw``; add ``valid`` and one text column per field.
 
     ``valid`` is never null: a null, empty, truncated, single-quoted or
     non-object body, a missing or differently cased key, and a boolean,
     object or array value all give ``False``.
     """
-    body = F.try_parse_json(raw)
-    valid = F.lit(True)
-    texts = {}
-    for name in fields:
-        field = _field(body, name)
-        kind = F.schema_of_variant(field)
-        valid = valid & field.isNotNull() & _is_scalar_or_null(kind)
-        texts[name] = _field_text(raw, field, kind, name)
-    return F.coalesce(valid, F.lit(False)), texts
-
-
-def sample_struct(raw: Column, fields: tuple[str, ...] = SAMPLE_FIELDS) -> Column:
-    """A struct ``<valid, field...>`` for ``raw``; select ``s.*`` to flatten it."""
-    valid, texts = sample_columns(raw, fields)
-    return F.struct(valid.alias("valid"), *[texts[n].alias(n) for n in fields])
+    cols = list(keep) + [raw]
+    parsed = df.select(*cols, F.from_json(F.col(raw), _schema(fields, "STRING"), _STRICT).alias("_t"))
+    ambiguous = F.lit(False)
+    for n in fields:
+        ambiguous = ambiguous | _ambiguous(F.col(f"_t.{n}"))
+    valid = F.when(~ambiguous, F.lit(True)).otherwise(F.coalesce(_typed_check(F.col(raw), fields), F.lit(False)))
+    return parsed.select(*cols, valid.alias("valid"), *[F.col(f"_t.{n}").alias(n) for n in fields])

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hostalerts.constants import DEFAULT_THRESHOLD, FALLBACK_SAMPLE, SAMPLE_FIELDS
-from hostalerts.functions.samples import sample_struct
+from hostalerts.functions.samples import parse_sample_body
 
 PASS_THROUGH = ("msg_partition", "msg_offset", "ingest_ts")
 
@@ -26,10 +26,10 @@ def parse_samples(
     ``threshold`` key in the body is never read.  Output columns: ``keep``,
     the five sample fields, ``threshold`` and ``malformed``.
     """
-    parsed = records.select(*keep, sample_struct(F.col("value")).alias("_s"))
-    valid = F.col("_s.valid")
+    parsed = parse_sample_body(records, "value", keep=keep)
+    valid = F.col("valid")
     fields = [
-        F.when(valid, F.col(f"_s.{name}")).otherwise(F.lit(fallback[name])).alias(name)
+        F.when(valid, F.col(name)).otherwise(F.lit(fallback[name])).alias(name)
         for name in SAMPLE_FIELDS
     ]
     return parsed.select(
@@ -40,6 +40,7 @@ def parse_samples(
     )
 
 
-def malformed_messages(records: DataFrame) -> DataFrame:
+def malformed_messages(records: DataFrame, keep: tuple[str, ...] = PASS_THROUGH) -> DataFrame:
     """Records whose body is not a valid sample, with the raw body kept as is."""
-    return records.where(~F.col("value").isNotNull() | ~sample_struct(F.col("value"))["valid"])
+    parsed = parse_sample_body(records, "value", fields=SAMPLE_FIELDS, keep=keep)
+    return parsed.where(~F.col("valid")).select(*keep, "value")

@@ -46,6 +46,8 @@ class AlertSpec:
     feeding the fallback sample into the windows.
     ``metric_type``: keep only samples of this type before keying.
     ``skew``: hot-key splitting; None turns it off.
+    ``clock``: the night rule's clock, ``"arrival"`` (the sample's
+    ``ingest_ts``) or ``"wall"`` (the local wall clock when evaluated).
     """
 
     size: int = WINDOW_SIZE
@@ -57,6 +59,7 @@ class AlertSpec:
     skew: SkewSplit | None = field(default_factory=SkewSplit)
     max_broadcast_rows: int = MAX_BROADCAST_ROWS
     until: datetime | None = None
+    clock: str = "arrival"
 
 
 def _samples(records: DataFrame, spec: AlertSpec) -> DataFrame:
@@ -84,6 +87,14 @@ def with_thresholds(samples: DataFrame, thresholds: DataFrame, spec: AlertSpec)
     raise ValueError(f"unknown threshold mode {spec.thresholds!r}")
 
 
+def _clock(spec: AlertSpec):
+    if spec.clock == "arrival":
+        return F.col("ingest_ts")
+    if spec.clock == "wall":
+        return F.localtimestamp()
+    raise ValueError(f"unknown clock {spec.clock!r}")
+
+
 def hot_key_bounds(messages: DataFrame, spec: AlertSpec) -> DataFrame | None:
     """Cut points for dominant keys, from a sample of raw records.
 
@@ -108,7 +119,7 @@ def windowed_samples(
     samples = _samples(_records(messages, spec), spec)
     if thresholds is not None:
         samples = with_thresholds(samples, thresholds, spec)
-        samples = samples.withColumn("lim", effective_limit(F.col("threshold"), F.col("ingest_ts")))
+        samples = samples.withColumn("lim", effective_limit(F.col("threshold"), _clock(spec)))
     samples = samples.withColumn("v", safe_int(F.col("metric_value")))
     if with_position is None:
         with_position = spec.slide > 1

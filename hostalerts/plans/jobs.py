@@ -1,16 +1,28 @@
 """One function per job, each taking ``(spark, folder)``: the folder holds the
 tables as ``<name>.parquet``.  Every job reads whole tables and returns a
-DataFrame; the ``write_*`` helpers store results."""
+DataFrame; ``hostalerts.plans.outputs`` stores results."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hostalerts.constants import DB_TOPIC, HOST_TOPIC
+from hostalerts.constants import ARRIVAL_ORDER, DB_TOPIC, HOST_TOPIC
+from hostalerts.functions.values import effective_limit, safe_int, value_delta as _value_delta
+from hostalerts.functions.render import alert_json as _alert_json
+from hostalerts.operators import alerts as AL
+from hostalerts.operators.lookup import attach_threshold, attach_threshold_as_of, constant_lookup
 from hostalerts.operators.lookup import last_match as _last_match
-from hostalerts.operators.lookup import latest_rows
+from hostalerts.operators.merge import merge_in_batches
+from hostalerts.operators.parse import malformed_messages as _malformed
+from hostalerts.operators.parse import parse_samples as _parse
+from hostalerts.operators.ranking import with_global_position
+from hostalerts.operators import words as W
 from hostalerts.plans import alerts as A
+from hostalerts.sources.jdbc import select_where_equal
+from hostalerts.sources.lines import line_values as _line_values
+from hostalerts.sources.messages import distinct_offsets, topic_records
+from hostalerts.sources.messages import topic_values as _topic_values
 from hostalerts.sources.tables import read_table
 
 
@@ -22,6 +34,158 @@ def _thresholds(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "host_threshold")
 
 
+def distinct_samples(messages: DataFrame, topic: str = HOST_TOPIC) -> DataFrame:
+    """Parsed samples, one per offset.  Parsing comes first so the dedupe
+    shuffle carries five short fields instead of the whole body."""
+    return distinct_offsets(_parse(topic_records(messages, topic)))
+
+
+# ---------------------------------------------------------------- sources
+
+
+def topic_values(spark: SparkSession, folder: str) -> DataFrame:
+    """The host-sample topic as records: partition, offset, timestamp, body."""
+    return _topic_values(_messages(spark, folder), HOST_TOPIC)
+
+
+def line_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Received agent lines, one row per line, unchanged."""
+    return _line_values(read_table(spark, folder, "agent_lines"))
+
+
+def person_by_name(spark: SparkSession, folder: str, name: str = "zhe") -> DataFrame:
+    """``SELECT name, age FROM person WHERE name = ?`` with ``name`` bound."""
+    return select_where_equal(read_table(spark, folder, "person"), "name", name, ["name", "age"])
+
+
+# ---------------------------------------------------------------- parsing
+
+
+def parse_samples(spark: SparkSession, folder: str) -> DataFrame:
+    """Every host-sample message as a typed sample, fallback rows marked."""
+    return distinct_samples(_messages(spark, folder))
+
+
+def malformed_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Host-sample messages that cannot be read as a sample, raw body kept."""
+    return distinct_offsets(_malformed(topic_records(_messages(spark, folder))))
+
+
+def safe_int_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Each sample's metric value as a 32-bit integer, 120 where not a plain integer."""
+    s = distinct_samples(_messages(spark, folder))
+    return s.select("msg_partition", "msg_offset", "metric_value", safe_int(F.col("metric_value")).alias("v"))
+
+
+# ---------------------------------------------------------------- thresholds
+
+
+def last_match_thresholds(spark: SparkSession, folder: str) -> DataFrame:
+    """One effective threshold per hostname, as the lookup reads it."""
+    return _last_match(_thresholds(spark, folder))
+
+
+def current_thresholds(spark: SparkSession, folder: str) -> DataFrame:
+    """The current-threshold table after merging every threshold row, in
+    batches and once more as a re-run."""
+    return merge_in_batches(spark, _thresholds(spark, folder))
+
+
+def enrich_samples(spark: SparkSession, folder: str) -> DataFrame:
+    """Every host sample with its host's current threshold."""
+    s = distinct_samples(_messages(spark, folder))
+    out = attach_threshold(s, _thresholds(spark, folder))
+    return out.select(*s.columns)
+
+
+def threshold_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Every host sample with the threshold in force when it arrived."""
+    s = distinct_samples(_messages(spark, folder))
+    out = attach_threshold_as_of(s, _thresholds(spark, folder))
+    return out.select("msg_partition", "msg_offset", "ingest_ts", "hostname", "threshold")
+
+
+def _limited(spark: SparkSession, folder: str) -> DataFrame:
+    s = attach_threshold(distinct_samples(_messages(spark, folder)), _thresholds(spark, folder))
+    return s.withColumn("lim", effective_limit(F.col("threshold"), F.col("ingest_ts"))).withColumn(
+        "v", safe_int(F.col("metric_value"))
+    )
+
+
+def night_thresholds(spark: SparkSession, folder: str) -> DataFrame:
+    """Each sample's threshold and its limit: one higher from 20:00 to 06:59."""
+    return _limited(spark, folder).select("msg_partition", "msg_offset", "ingest_ts", "threshold", "lim")
+
+
+def breach_flags(spark: SparkSession, folder: str) -> DataFrame:
+    """Each sample's value against its own limit, equality breaching."""
+    s = _limited(spark, folder)
+    return s.select("msg_partition", "msg_offset", "v", "lim", (F.col("v") >= F.col("lim")).alias("breach"))
+
+
+def ordered_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """Every sample's threshold, numbered and delivered in arrival order."""
+    s = attach_threshold(distinct_samples(_messages(spark, folder)), _thresholds(spark, folder))
+    ranked = with_global_position(
+        s.select(*ARRIVAL_ORDER, "hostname", "threshold"),
+        [F.col(c).asc() for c in ARRIVAL_ORDER],
+    )
+    return ranked.select("pos", "msg_partition", "msg_offset", "hostname", "threshold").orderBy("pos")
+
+
+def unordered_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """Every sample's threshold, in no particular order."""
+    s = attach_threshold(distinct_samples(_messages(spark, folder)), _thresholds(spark, folder))
+    return s.select("msg_partition", "msg_offset", "hostname", "threshold")
+
+
+# ---------------------------------------------------------------- windows
+
+
+def count_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """Per key, each sample's window of the newest three values."""
+    w = A.windowed_samples(_messages(spark, folder), None)
+    return w.select(
+        "msg_partition",
+        "msg_offset",
+        "oracle_sid",
+        "hostname",
+        F.transform(F.col("win"), lambda x: x["v"]).alias("win"),
+        F.size(F.col("win")).cast("int").alias("n"),
+    )
+
+
+def window_breach_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sample, how many window values reach the newest sample's limit."""
+    w = AL.window_breaches(A.windowed_samples(_messages(spark, folder), _thresholds(spark, folder)))
+    return w.select("msg_partition", "msg_offset", F.col("n").cast("int"), "lim", F.col("breaches").cast("int"))
+
+
+def alert_tuples(spark: SparkSession, folder: str) -> DataFrame:
+    """The alert records before rendering."""
+    return AL.alert_tuples(A.alerting_samples(_messages(spark, folder), _thresholds(spark, folder)))
+
+
+def value_delta(spark: SparkSession, folder: str) -> DataFrame:
+    """Per alert, last value minus sample value as text (never put in the alert)."""
+    t = AL.alert_tuples(A.alerting_samples(_messages(spark, folder), _thresholds(spark, folder)))
+    return t.select("msg_partition", "msg_offset", _value_delta(F.col("last_value"), F.col("sample_value")).alias("delta"))
+
+
+def alert_json(spark: SparkSession, folder: str) -> DataFrame:
+    """Every sample rendered as the seven-key alert JSON."""
+    s = distinct_samples(_messages(spark, folder))
+    v = safe_int(F.col("metric_value")).cast("string")
+    return s.select(
+        "msg_partition",
+        "msg_offset",
+        _alert_json(F.col("oracle_sid"), F.col("hostname"), v, F.col("metric_tm")).alias("json"),
+    )
+
+
+# ---------------------------------------------------------------- alert jobs
+
+
 def cpu_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """The alert job: one JSON alert per sample that closes three consecutive
     breaches of its host's threshold, per ``(oracle_sid, hostname)``."""
@@ -53,11 +217,31 @@ def cpu_alerts_daily_increment(spark: SparkSession, folder: str, day: str = "202
     return A.daily_alerts(_messages(spark, folder), _thresholds(spark, folder), day).drop("day")
 
 
-def last_match_thresholds(spark: SparkSession, folder: str) -> DataFrame:
-    """One effective threshold per hostname, as the lookup reads it."""
-    return _last_match(_thresholds(spark, folder))
+def cpu_alerts_live_clock(spark: SparkSession, folder: str) -> DataFrame:
+    """The alert job with the night rule read from the wall clock at evaluation."""
+    return A.cpu_alerts(_messages(spark, folder), _thresholds(spark, folder), A.AlertSpec(clock="wall"))
+
+
+# ---------------------------------------------------------------- tables
+
+
+def sort_values(spark: SparkSession, folder: str) -> DataFrame:
+    """``events.value`` sorted ascending (NaN above numbers, nulls last), numbered."""
+    values = read_table(spark, folder, "events").select(F.col("value").cast("double").alias("value"))
+    return with_global_position(values, [F.col("value").asc_nulls_last()]).select("pos", "value")
+
+
+def count_suffix(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of all agent lines plus two appended words, counted if they end in ``e``."""
+    return W.count_suffix(read_table(spark, folder, "agent_lines"))
+
+
+def token_lengths(spark: SparkSession, folder: str) -> DataFrame:
+    """Length of every word of the agent lines that is longer than three."""
+    return W.token_lengths(read_table(spark, folder, "agent_lines"))
 
 
-def current_threshold_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """The newest threshold row per hostname, NULL thresholds kept."""
-    return latest_rows(_thresholds(spark, folder)).select("hostname", "threshold", "updated_at", "threshold_id")
+def person_lookup(spark: SparkSession, folder: str, name: str = "zhe") -> DataFrame:
+    """Every database-metrics record with the looked-up person name (batch form)."""
+    records = distinct_offsets(topic_records(_messages(spark, folder), DB_TOPIC)).select("msg_partition", "msg_offset")
+    return constant_lookup(records, read_table(spark, folder, "person"), "name", name)
