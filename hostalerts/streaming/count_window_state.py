@@ -1,0 +1,103 @@
+"""Count windows over a stream, kept per key in the streaming state store."""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from hostalerts.shipping import ship_by_value
+
+ship_by_value(__name__)
+
+STATE_SCHEMA = T.StructType(
+    [
+        T.StructField("last_order", T.StringType()),
+        T.StructField("count", T.LongType()),
+        T.StructField("tail", T.StringType()),
+    ]
+)
+
+
+def _order_key(row: tuple) -> list:
+    return [int(x) if not isinstance(x, str) else x for x in row]
+
+
+def _as_int(series: pd.Series) -> pd.Series:
+    if pd.api.types.is_datetime64_any_dtype(series):
+        return series.astype("int64")
+    return series
+
+
+def make_window_function(size: int, order: tuple[str, ...], values: tuple[str, ...], passthrough: tuple[str, ...]):
+    """The per-key state function for :func:`count_windows_stream`."""
+
+    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        rows = pd.concat(list(batches), ignore_index=True)
+        if state.exists:
+            last_order_text, count, tail_text = state.get
+            last_order = json.loads(last_order_text)
+            tail = json.loads(tail_text)
+        else:
+            last_order, count, tail = None, 0, []
+        sort_cols = [f"_ord{i}" for i in range(len(order))]
+        for i, c in enumerate(order):
+            rows[sort_cols[i]] = _as_int(rows[c])
+        rows = rows.sort_values(sort_cols, kind="mergesort")
+        order_values = rows[sort_cols].itertuples(index=False, name=None)
+        payload = rows[list(values)].to_dict("records")
+        out_pass = rows[list(passthrough)].to_dict("records")
+        wins, positions, keep = [], [], []
+        for i, ov in enumerate(order_values):
+            ov = _order_key(ov)
+            if last_order is not None and ov <= last_order:
+                # A repeat of a record already placed (same or older position).
+                continue
+            last_order = ov
+            count += 1
+            tail.append({k: (None if pd.isna(v) else v.item() if hasattr(v, "item") else v) for k, v in payload[i].items()})
+            tail = tail[-size:]
+            wins.append(list(tail))
+            positions.append(count)
+            keep.append(i)
+        state.update((json.dumps(last_order), count, json.dumps(tail[-(size - 1):] if size > 1 else [])))
+        if not keep:
+            return
+        out = pd.DataFrame([out_pass[i] for i in keep])
+        out["win"] = wins
+        out["pos"] = positions
+        yield out
+
+    return step
+
+
+def count_windows_stream(
+    df: DataFrame,
+    keys: tuple[str, ...],
+    order: tuple[str, ...],
+    values: tuple[str, ...],
+    size: int,
+    passthrough: tuple[str, ...],
+) -> DataFrame:
+    """Streaming form of ``operators.count_window.count_windows``.
+
+    Output: ``passthrough`` columns, ``win`` (``array<struct<values>>``,
+    oldest first) and ``pos`` (position within the key, from 1).  Within a
+    micro-batch rows are sorted by ``order``; across micro-batches a later
+    batch counts as newer, so batches must follow arrival order.  ``keys``
+    must be among ``passthrough`` to appear in the output.
+    """
+    schema = df.schema
+    value_type = T.StructType([schema[c] for c in values])
+    out_schema = T.StructType(
+        [schema[c] for c in passthrough]
+        + [T.StructField("win", T.ArrayType(value_type)), T.StructField("pos", T.LongType())]
+    )
+    fn = make_window_function(size, order, values, passthrough)
+    return df.groupBy(*keys).applyInPandasWithState(
+        fn, out_schema, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    )
