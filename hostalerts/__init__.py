@@ -27,6 +27,11 @@ from hostalerts.constants import (
     SAMPLE_FIELDS,
     WINDOW_SIZE,
 )
+from hostalerts.shipping import ship_by_value
+
+# Functions of this package that run inside tasks travel with the job, so
+# workers need not have the package installed.
+ship_by_value(__name__)
 
 __all__ = [
     "ALERT_LEVEL",

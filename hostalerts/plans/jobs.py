@@ -245,3 +245,49 @@ def person_lookup(spark: SparkSession, folder: str, name: str = "zhe") -> DataFr
     """Every database-metrics record with the looked-up person name (batch form)."""
     records = distinct_offsets(topic_records(_messages(spark, folder), DB_TOPIC)).select("msg_partition", "msg_offset")
     return constant_lookup(records, read_table(spark, folder, "person"), "name", name)
+
+
+# ---------------------------------------------------------------- hooks and sinks
+
+
+def map_records(spark: SparkSession, folder: str) -> DataFrame:
+    """A one-to-one user function over every sample: hostnames folded to
+    lower case without surrounding spaces, the form an inventory matches on."""
+    from hostalerts.operators.hooks import map_records as _map
+
+    samples = distinct_samples(_messages(spark, folder))
+    cols = samples.columns
+
+    def normalise(*c):
+        named = dict(zip(cols, c))
+        return [named["msg_partition"], named["msg_offset"], F.lower(F.trim(named["hostname"])).alias("hostname")]
+
+    return _map(samples, normalise)
+
+
+def rising_windows(key: dict, window: list[dict]) -> list[dict]:
+    """A user window function: one row when a full window strictly rises."""
+    values = [w["v"] for w in window]
+    if len(values) >= 3 and all(a < b for a, b in zip(values, values[1:])):
+        return [{"first": values[0], "last": values[-1], "rise": values[-1] - values[0]}]
+    return []
+
+
+def window_apply(spark: SparkSession, folder: str) -> DataFrame:
+    """Each key's count windows through a user function (rising runs of three)."""
+    from pyspark.sql import types as T
+
+    from hostalerts.operators.hooks import window_apply as _apply
+
+    schema = T.StructType(
+        [T.StructField("first", T.IntegerType()), T.StructField("last", T.IntegerType()), T.StructField("rise", T.IntegerType())]
+    )
+    w = A.windowed_samples(_messages(spark, folder), None)
+    return _apply(w, rising_windows, schema, keys=("oracle_sid", "hostname"), carry=("msg_partition", "msg_offset"))
+
+
+def alert_console(spark: SparkSession, folder: str, prefix: str = "cpu alert") -> DataFrame:
+    """The lines the console sink prints for the alert job, behind ``prefix``."""
+    from hostalerts.streaming.jobs import console_lines
+
+    return console_lines(cpu_alerts(spark, folder), "alert", prefix)

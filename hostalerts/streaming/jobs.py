@@ -125,7 +125,13 @@ def run_to_folder(
         return writer.format("parquet").outputMode("append").option("path", sink).start()
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        per_batch(batch).write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
+        # The transformation may read the batch more than once; keep it so the
+        # source and the dedupe state are read once per batch.
+        batch.persist()
+        try:
+            per_batch(batch).write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
+        finally:
+            batch.unpersist()
 
     return writer.foreachBatch(write_batch).start()
 
@@ -157,3 +163,23 @@ def print_stream(df: DataFrame, column: str, prefix: str | None = None, num_rows
         .outputMode("append")
         .start()
     )
+
+
+def host_records_stream(messages: DataFrame, delay: str = REPEAT_DELAY) -> DataFrame:
+    """Host-sample records, each offset once."""
+    return _distinct_offsets_stream(topic_records(messages, HOST_TOPIC), delay)
+
+
+def refreshing_enrich_batch(load_thresholds: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame], DataFrame]:
+    """Per micro-batch enrichment against a threshold table that is being edited.
+
+    ``load_thresholds(batch)`` returns the table as it stands when the batch
+    runs (for a database, a fresh JDBC read; nothing is cached), so an edit
+    applies to every record of later batches and to none before it.
+    """
+
+    def enrich(batch: DataFrame) -> DataFrame:
+        samples = parse_samples(batch)
+        return attach_threshold(samples, load_thresholds(batch)).select(*samples.columns)
+
+    return enrich
