@@ -1,4 +1,4 @@
-"""The external-lookup contract: one row per input, order, bounded calls in
+"""What the external lookup guarantees: one row per input, order, bounded calls in
 flight, deadlines, and one client per task.  The clients are in-process fakes
 made up for the test."""
 

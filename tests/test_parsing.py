@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from hostalerts.functions.values import safe_int
 from hostalerts.operators.parse import malformed_messages, parse_samples
 
+# Message bodies below are made up for the test.
 GOOD = '{"oracle_sid":"s","hostname":"h","metric_type":"cpu_usage","metric_value":"90","metric_tm":"202601010000"}'
 
 
