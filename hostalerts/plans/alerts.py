@@ -99,9 +99,13 @@ def hot_key_bounds(messages: DataFrame, spec: AlertSpec) -> DataFrame | None:
     """Cut points for dominant keys, from a sample of raw records.
 
     The sample is taken before parsing, so only the sampled bodies are parsed.
+    No key can hold more rows than the whole table, so when the table's row
+    count (from file metadata, no scan) is under the limit the pass is skipped.
     """
     if spec.skew is None:
         return None
+    if messages.count() <= spec.skew.max_group_rows:
+        return None
     sampled = _records(messages, spec).sample(spec.skew.sample_fraction, spec.skew.seed)
     keyed = _samples(sampled, spec).select(*SAMPLE_KEY, "ingest_ts")
     return segment_bounds(keyed, SAMPLE_KEY, "ingest_ts", spec.skew)
