@@ -111,20 +111,30 @@ def hot_key_bounds(messages: DataFrame, spec: AlertSpec) -> DataFrame | None:
     return segment_bounds(keyed, SAMPLE_KEY, "ingest_ts", spec.skew)
 
 
+def prepared_samples(messages: DataFrame, thresholds: DataFrame | None, spec: AlertSpec = AlertSpec()) -> DataFrame:
+    """Parsed samples (repeats not yet dropped) with ``v`` and, given
+    thresholds, ``threshold`` and ``lim``."""
+    samples = _samples(_records(messages, spec), spec)
+    if thresholds is not None:
+        samples = with_thresholds(samples, thresholds, spec)
+        samples = samples.withColumn("lim", effective_limit(F.col("threshold"), _clock(spec)))
+    return samples.withColumn("v", safe_int(F.col("metric_value")))
+
+
 def windowed_samples(
     messages: DataFrame,
     thresholds: DataFrame | None,
     spec: AlertSpec = AlertSpec(),
     with_position: bool | None = None,
+    extra_rows: DataFrame | None = None,
 ) -> DataFrame:
     """Every sample (each offset once) with ``v``, ``threshold``, ``lim`` and
     its count window ``win`` of ``struct<v>``.  Without ``thresholds`` the
-    threshold and limit columns are left out."""
-    samples = _samples(_records(messages, spec), spec)
-    if thresholds is not None:
-        samples = with_thresholds(samples, thresholds, spec)
-        samples = samples.withColumn("lim", effective_limit(F.col("threshold"), _clock(spec)))
-    samples = samples.withColumn("v", safe_int(F.col("metric_value")))
+    threshold and limit columns are left out.  ``extra_rows`` (same columns)
+    join the samples before windows are formed."""
+    samples = prepared_samples(messages, thresholds, spec)
+    if extra_rows is not None:
+        samples = samples.unionByName(extra_rows, allowMissingColumns=True)
     if with_position is None:
         with_position = spec.slide > 1
     return count_windows(
@@ -157,23 +167,84 @@ def day_bounds(day: date | str) -> tuple[datetime, datetime]:
     return start, start + timedelta(days=1)
 
 
-def daily_alerts(
+def key_carry(windowed: DataFrame, size: int = WINDOW_SIZE) -> DataFrame:
+    """Per key, the values of its last ``size - 1`` samples, oldest first:
+    what a later run needs to continue the key's windows.
+
+    The last row of a key holds the newest window, so this is one partial
+    aggregate per key (``max_by`` on arrival order), never a window over the
+    key's history.
+    """
+    newest = F.max_by(F.col("win"), F.struct(*[F.col(c) for c in ARRIVAL_ORDER]))
+    return windowed.groupBy(*SAMPLE_KEY).agg(
+        F.slice(newest, -1 * (size - 1), size - 1).alias("tail") if size > 1 else F.array().alias("tail")
+    )
+
+
+def _carried_rows(carry: DataFrame, before: datetime) -> DataFrame:
+    # Carried samples sort before every sample of the day: they take a time
+    # before the day and negative offsets in their original order.
+    exploded = carry.select(*SAMPLE_KEY, F.posexplode("tail").alias("_i", "_c"))
+    return exploded.select(
+        *SAMPLE_KEY,
+        F.lit(-1).cast("int").alias("msg_partition"),
+        (F.col("_i") - F.lit(1_000_000)).cast("long").alias("msg_offset"),
+        (F.lit(before).cast("timestamp_ntz") - F.expr("INTERVAL 1 SECOND")).alias("ingest_ts"),
+        F.col("_c.v").alias("v"),
+        F.lit(True).alias("_carried"),
+    )
+
+
+def daily_increment(
     messages: DataFrame,
     thresholds: DataFrame,
     day: date | str,
+    carry: DataFrame | None,
     spec: AlertSpec = AlertSpec(),
-) -> DataFrame:
-    """Alerts of one arrival day (``ingest_ts`` date as stored).
-
-    Windows reach back into earlier days; samples arriving after the day are
-    never read (the bound is pushed into the scan).  Daily results together
-    equal the full job, with no alert in two days.  Adds column ``day``.
+) -> tuple[DataFrame, DataFrame]:
+    """One day's alert run: ``(alerts, carry_out)``.
+
+    Reads only the day's messages (both time bounds reach the scan) plus
+    ``carry``, the previous run's per-key tails (see :func:`key_carry`).
+    ``carry_out`` continues the windows into the next day.  Days run in order
+    give exactly the full job's alerts, each in the day its newest sample
+    arrived.
     """
     start, end = day_bounds(day)
-    spec = replace(spec, until=end)
-    alerting = alerting_samples(messages, thresholds, spec)
-    today = alerting.where(F.col("ingest_ts") >= F.lit(start).cast("timestamp_ntz"))
-    return render_alerts(
-        alert_tuples(today).withColumn("day", F.lit(start.date())),
+    day_messages = messages.where(
+        (F.col("ingest_ts") >= F.lit(start).cast("timestamp_ntz")) & (F.col("ingest_ts") < F.lit(end).cast("timestamp_ntz"))
+    )
+    extra = _carried_rows(carry, start) if carry is not None else None
+    windowed = windowed_samples(day_messages, thresholds, spec, extra_rows=extra)
+    fresh = windowed.where(F.col("_carried").isNull()) if extra is not None else windowed
+    alerts = render_alerts(
+        alert_tuples(full_breach_windows(fresh, size=spec.size)).withColumn("day", F.lit(start.date())),
         extra=("day",),
     )
+    return alerts, key_carry(windowed, spec.size)
+
+
+def daily_alerts(
+    messages: DataFrame,
+    thresholds: DataFrame,
+    day: date | str,
+    spec: AlertSpec = AlertSpec(),
+) -> DataFrame:
+    """Alerts of one arrival day, with the carry built from all earlier days.
+
+    This is the first run of a daily chain: later runs take the carry the
+    previous run wrote (:func:`daily_increment`).  Adds column ``day``.
+    """
+    start, _ = day_bounds(day)
+    history = windowed_samples(messages, thresholds, replace(spec, until=start))
+    alerts, _ = daily_increment(messages, thresholds, day, key_carry(history, spec.size), spec)
+    return alerts
+
+
+def write_day(alerts: DataFrame, carry: DataFrame, root: str, day: date | str) -> None:
+    """Write a day's alerts under ``root/alerts/day=<day>`` and its carry under
+    ``root/carry/day=<day>``, replacing only that day's partition on re-run."""
+    start, _ = day_bounds(day)
+    tag = start.date().isoformat()
+    alerts.drop("day").write.mode("overwrite").parquet(f"{root}/alerts/day={tag}")
+    carry.write.mode("overwrite").parquet(f"{root}/carry/day={tag}")

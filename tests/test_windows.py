@@ -105,3 +105,19 @@ def test_daily_runs_add_up_to_full_job(spark, sf0001):
 def test_segment_bounds_none_when_no_hot_key(spark, sf0001):
     keyed = A._samples(A._records(read_table(spark, sf0001, "metric_messages"), A.AlertSpec()), A.AlertSpec())
     assert segment_bounds(keyed.select(*SAMPLE_KEY, "ingest_ts"), SAMPLE_KEY, "ingest_ts", SkewSplit()) is None
+
+
+def test_daily_chain_with_carry(spark, sf0001, tmp_path):
+    """Days run in order, each reading only its own rows and the previous
+    day's carry, add up to the full job."""
+    m = read_table(spark, sf0001, "metric_messages")
+    t = read_table(spark, sf0001, "host_threshold")
+    days = sorted(r.d for r in m.select(F.to_date("ingest_ts").alias("d")).distinct().collect() if r.d is not None)
+    carry = None
+    union = []
+    for d in days:
+        alerts, carry_out = A.daily_increment(m, t, d, carry)
+        A.write_day(alerts, carry_out, str(tmp_path), d)
+        union.extend(tuple(r) for r in alerts.drop("day").collect())
+        carry = spark.read.parquet(f"{tmp_path}/carry/day={d.isoformat()}")
+    assert sorted(union) == sorted(tuple(r) for r in A.cpu_alerts(m, t).collect())
