@@ -24,11 +24,15 @@ def with_global_position(
     """Add ``out``: 1-based position of each row in ``order``.
 
     Rows that tie in ``order`` take consecutive positions in an arbitrary
-    order.  The sorted rows are written once to the shared scratch folder so
+    order, and a value repeated in many rows is spread over many partitions.  The sorted rows are written once to the shared scratch folder so
     that counting and numbering read the same partitioning.
     """
     n = num_partitions or df.sparkSession.sparkContext.defaultParallelism
-    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    # A random tie-breaker lets the range partitioner split a value that
+    # repeats in a large share of the rows; ties may take any order anyway.
+    keyed = df.withColumn("_tie", F.rand(17))
+    full_order = [*order, F.col("_tie")]
+    ranged = keyed.repartitionByRange(n, *full_order).sortWithinPartitions(*full_order).drop("_tie")
     tagged = ranged.select(
         "*",
         F.spark_partition_id().alias("_part"),

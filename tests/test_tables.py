@@ -60,3 +60,11 @@ def test_param_select_exact(spark, odd):
     got = select_where_equal(person, "name", "zhe", ["name", "age"]).collect()
     assert all(r.name == "zhe" for r in got)
     assert len(got) == person.where(F.col("name") == "zhe").count()
+
+
+def test_global_position_spreads_a_repeated_value(spark):
+    df = spark.createDataFrame([(1.0,)] * 3000 + [(float(i),) for i in range(1000)], "value double")
+    out = with_global_position(df, [F.col("value").asc_nulls_last()], num_partitions=8)
+    got = sorted((r.pos, r.value) for r in out.collect())
+    assert [p for p, _ in got] == list(range(1, 4001))
+    assert [v for _, v in got] == sorted([1.0] * 3000 + [float(i) for i in range(1000)])
