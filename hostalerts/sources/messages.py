@@ -31,12 +31,14 @@ def topic_records(messages: DataFrame, topic: str = HOST_TOPIC) -> DataFrame:
 def distinct_offsets(df: DataFrame) -> DataFrame:
     """One row per ``(msg_partition, msg_offset)``.
 
-    Repeats are identical rows, so any survivor is right.  The shuffle is
-    hashed on the offset, which spreads evenly whatever the key skew, and the
-    partial aggregate drops repeats that share an input split before the
-    exchange.
+    Capture repeats are identical in every column, so a plain ``distinct``
+    keeps exactly one row per offset.  It plans as a hash aggregate with a
+    map-side partial step (repeats sharing an input split never reach the
+    exchange), where keeping the first row per offset would sort every row on
+    both sides of the exchange.  The exchange hashes whole rows, which spreads
+    evenly whatever the key skew.
     """
-    return df.dropDuplicates(list(OFFSET_KEY))
+    return df.distinct()
 
 
 def topic_values(messages: DataFrame, topic: str = HOST_TOPIC) -> DataFrame:
