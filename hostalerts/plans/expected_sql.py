@@ -252,6 +252,15 @@ SELECT msg_partition, msg_offset, """ + _ALERT_JSON + """ AS alert
 FROM asof_windows
 WHERE len(awin) = 3 AND list_min(awin) >= lim_asof""")
 
+HOST_ALERT_DAILY = "WITH" + _SAMPLES + """
+SELECT hostname, CAST(ingest_ts AS DATE) AS day,
+    count(*) AS samples,
+    count(*) FILTER (WHERE v >= lim) AS breaches,
+    count(*) FILTER (WHERE len(win) = 3 AND list_min(win) >= lim) AS alerts,
+    max(v) AS max_value
+FROM windows
+GROUP BY hostname, CAST(ingest_ts AS DATE)"""
+
 SORT_VALUES = """
 SELECT row_number() OVER (ORDER BY value ASC NULLS LAST) AS pos, value
 FROM events"""
@@ -301,6 +310,7 @@ BY_QUERY = {
     "cpu_alerts_daily_increment": CPU_ALERTS_DAILY_INCREMENT,
     "cpu_alerts_asof": CPU_ALERTS_ASOF,
     "sort_values": SORT_VALUES,
+    "host_alert_daily": HOST_ALERT_DAILY,
     "count_suffix": COUNT_SUFFIX,
     "token_lengths": TOKEN_LENGTHS,
 }

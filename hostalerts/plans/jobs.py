@@ -291,3 +291,35 @@ def alert_console(spark: SparkSession, folder: str, prefix: str = "cpu alert") -
     from hostalerts.streaming.jobs import console_lines
 
     return console_lines(cpu_alerts(spark, folder), "alert", prefix)
+
+
+# ---------------------------------------------------------------- reports
+
+
+def host_alert_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Per host and arrival day: samples, samples at or above their own limit,
+    alerts raised, and the largest value, for tuning thresholds.
+
+    Partial aggregates over the windowed samples: each task sends one row per
+    (host, day) it saw, whatever the key skew.
+    """
+    w = A.windowed_samples(_messages(spark, folder), _thresholds(spark, folder))
+    values = F.col("win")
+    alert = (F.size(values) == F.lit(3)) & F.forall(values, lambda x: x["v"] >= F.col("lim"))
+    return (
+        w.groupBy("hostname", F.to_date("ingest_ts").alias("day"))
+        .agg(
+            F.count(F.lit(1)).alias("samples"),
+            F.count_if(F.col("v") >= F.col("lim")).alias("breaches"),
+            F.count_if(alert).alias("alerts"),
+            F.max("v").alias("max_value"),
+        )
+        .select(
+            "hostname",
+            "day",
+            "samples",
+            "breaches",
+            "alerts",
+            F.col("max_value").cast("int").alias("max_value"),
+        )
+    )
