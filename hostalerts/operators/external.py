@@ -38,6 +38,21 @@ STATUS_OK = "ok"
 STATUS_TIMEOUT = "timeout"
 
 
+def _inline_calls(client, requests: list, timeout: float | None, on_timeout: str, fallback):
+    """Calls made one at a time on the task thread (one in flight), for
+    clients that answer from memory; a call that overran is reported late."""
+    for i, req in enumerate(requests):
+        start = time.monotonic()
+        deadline = None if timeout is None else start + timeout
+        value = client.lookup(req, deadline)
+        if deadline is not None and time.monotonic() > deadline:
+            if on_timeout == "fail":
+                raise TimeoutError(f"lookup of record {i} overran {timeout} s")
+            yield i, fallback, STATUS_TIMEOUT
+        else:
+            yield i, value, STATUS_OK
+
+
 def _calls(
     client,
     requests: list,
@@ -108,7 +123,9 @@ def external_lookup(
     ``client_factory()`` must return a context manager whose value has a
     ``lookup(request, deadline)`` method; ``deadline`` is a
     ``time.monotonic()`` value or None.  Rows keep their partition; with
-    ``ordered`` they also keep their order within it.
+    ``ordered`` they also keep their order within it.  A client whose
+    ``blocking`` attribute is False answers without waiting on anything, so
+    its calls run one at a time on the task thread, skipping thread hand-offs.
     """
     if on_timeout not in ("fail", "fallback"):
         raise ValueError("on_timeout must be 'fail' or 'fallback'")
@@ -122,7 +139,11 @@ def external_lookup(
                 values = [None] * len(requests)
                 states = [None] * len(requests)
                 order = []
-                for i, value, state in _calls(client, requests, capacity, ordered, timeout, on_timeout, fallback):
+                if getattr(client, "blocking", True):
+                    calls = _calls(client, requests, capacity, ordered, timeout, on_timeout, fallback)
+                else:
+                    calls = _inline_calls(client, requests, timeout, on_timeout, fallback)
+                for i, value, state in calls:
                     values[i], states[i] = value, state
                     order.append(i)
                 out = pdf.iloc[order].reset_index(drop=True)

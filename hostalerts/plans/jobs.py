@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hostalerts.constants import ARRIVAL_ORDER, DB_TOPIC, HOST_TOPIC
+from hostalerts.constants import ARRIVAL_ORDER, DB_TOPIC, DEFAULT_THRESHOLD, HOST_TOPIC
 from hostalerts.functions.values import effective_limit, safe_int, value_delta as _value_delta
 from hostalerts.functions.render import alert_json as _alert_json
 from hostalerts.operators import alerts as AL
@@ -123,20 +123,51 @@ def breach_flags(spark: SparkSession, folder: str) -> DataFrame:
     return s.select("msg_partition", "msg_offset", "v", "lim", (F.col("v") >= F.col("lim")).alias("breach"))
 
 
-def ordered_lookup(spark: SparkSession, folder: str) -> DataFrame:
-    """Every sample's threshold, numbered and delivered in arrival order."""
-    s = attach_threshold(distinct_samples(_messages(spark, folder)), _thresholds(spark, folder))
-    ranked = with_global_position(
-        s.select(*ARRIVAL_ORDER, "hostname", "threshold"),
-        [F.col(c).asc() for c in ARRIVAL_ORDER],
+LOOKUP_BUCKETS = 64
+
+
+def _threshold_store(spark: SparkSession, folder: str):
+    from hostalerts.operators.lookup_store import LookupStoreClient, write_lookup_store
+
+    path = write_lookup_store(_last_match(_thresholds(spark, folder)), "hostname", "threshold", LOOKUP_BUCKETS)
+    return lambda: LookupStoreClient(path, LOOKUP_BUCKETS, default=DEFAULT_THRESHOLD)
+
+
+def ordered_lookup(spark: SparkSession, folder: str, capacity: int = 20) -> DataFrame:
+    """Every sample's threshold through a per-record lookup call, at most
+    ``capacity`` calls in flight per task, delivered in arrival order with
+    its position ``pos``.
+
+    Samples are numbered in arrival order and range-partitioned on that
+    number; each task calls the threshold store for its records in order, so
+    partitions in order give every row in order.
+    """
+    from pyspark.sql import types as T
+
+    from hostalerts.operators.external import external_lookup
+
+    samples = distinct_samples(_messages(spark, folder)).select(*ARRIVAL_ORDER, "hostname")
+    ranked = with_global_position(samples, [F.col(c).asc() for c in ARRIVAL_ORDER]).orderBy("pos")
+    looked = external_lookup(
+        ranked, _threshold_store(spark, folder), "hostname", T.StructField("threshold", T.IntegerType()),
+        capacity=capacity, ordered=True,
     )
-    return ranked.select("pos", "msg_partition", "msg_offset", "hostname", "threshold").orderBy("pos")
+    return looked.select("pos", "msg_partition", "msg_offset", "hostname", "threshold")
 
 
-def unordered_lookup(spark: SparkSession, folder: str) -> DataFrame:
-    """Every sample's threshold, in no particular order."""
-    s = attach_threshold(distinct_samples(_messages(spark, folder)), _thresholds(spark, folder))
-    return s.select("msg_partition", "msg_offset", "hostname", "threshold")
+def unordered_lookup(spark: SparkSession, folder: str, capacity: int = 100) -> DataFrame:
+    """Every sample's threshold through a per-record lookup call, at most
+    ``capacity`` calls in flight per task, emitted as the calls complete."""
+    from pyspark.sql import types as T
+
+    from hostalerts.operators.external import external_lookup
+
+    samples = distinct_samples(_messages(spark, folder)).select("msg_partition", "msg_offset", "hostname")
+    looked = external_lookup(
+        samples, _threshold_store(spark, folder), "hostname", T.StructField("threshold", T.IntegerType()),
+        capacity=capacity, ordered=False,
+    )
+    return looked.select("msg_partition", "msg_offset", "hostname", "threshold")
 
 
 # ---------------------------------------------------------------- windows
