@@ -33,6 +33,7 @@ from hostalerts.operators.alerts import alert_tuples, full_breach_windows, rende
 from hostalerts.operators.count_window import SkewSplit, count_windows, segment_bounds
 from hostalerts.operators.lookup import MAX_BROADCAST_ROWS, attach_threshold, attach_threshold_as_of
 from hostalerts.operators.parse import parse_samples
+from hostalerts.session import materialize
 from hostalerts.sources.messages import topic_records
 
 
@@ -107,7 +108,9 @@ def hot_key_bounds(messages: DataFrame, spec: AlertSpec) -> DataFrame | None:
     if messages.count() <= spec.skew.max_group_rows:
         return None
     sampled = _records(messages, spec).sample(spec.skew.sample_fraction, spec.skew.seed)
-    keyed = _samples(sampled, spec).select(*SAMPLE_KEY, "ingest_ts")
+    # The sample is read twice (key sizes, then cut points): write it once, it
+    # holds only keys and times for a small share of the rows.
+    keyed = materialize(_samples(sampled, spec).select(*SAMPLE_KEY, "ingest_ts"), "key-sample")
     return segment_bounds(keyed, SAMPLE_KEY, "ingest_ts", spec.skew)
 
 
