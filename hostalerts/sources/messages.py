@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hostalerts.constants import HOST_TOPIC, OFFSET_KEY
@@ -100,9 +100,7 @@ def kafka_frame_to_records(kafka: DataFrame) -> DataFrame:
         F.col("partition").cast("int").alias("msg_partition"),
         F.col("offset").cast("long").alias("msg_offset"),
         F.col("value").cast("string").alias("value"),
-        _to_ntz(F.col("timestamp")).alias("ingest_ts"),
+        # Kafka's timestamp is zoned; the capture stores the wall clock of
+        # the session zone.
+        F.col("timestamp").cast("timestamp_ntz").alias("ingest_ts"),
     )
-
-
-def _to_ntz(ts: Column) -> Column:
-    return F.to_timestamp_ntz(F.date_format(ts, "yyyy-MM-dd HH:mm:ss.SSSSSS"))
