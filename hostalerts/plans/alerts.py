@@ -34,7 +34,7 @@ from hostalerts.operators.count_window import SkewSplit, count_windows, segment_
 from hostalerts.operators.lookup import MAX_BROADCAST_ROWS, attach_threshold, attach_threshold_as_of
 from hostalerts.operators.parse import parse_samples
 from hostalerts.session import materialize
-from hostalerts.sources.messages import topic_records
+from hostalerts.sources.messages import spread_small_input, topic_records
 
 
 @dataclass(frozen=True)
@@ -117,7 +117,7 @@ def hot_key_bounds(messages: DataFrame, spec: AlertSpec) -> DataFrame | None:
 def prepared_samples(messages: DataFrame, thresholds: DataFrame | None, spec: AlertSpec = AlertSpec()) -> DataFrame:
     """Parsed samples (repeats not yet dropped) with ``v`` and, given
     thresholds, ``threshold`` and ``lim``."""
-    samples = _samples(_records(messages, spec), spec)
+    samples = _samples(spread_small_input(_records(messages, spec)), spec)
     if thresholds is not None:
         samples = with_thresholds(samples, thresholds, spec)
         samples = samples.withColumn("lim", effective_limit(F.col("threshold"), _clock(spec)))

@@ -21,7 +21,7 @@ from hostalerts.operators import words as W
 from hostalerts.plans import alerts as A
 from hostalerts.sources.jdbc import select_where_equal
 from hostalerts.sources.lines import line_values as _line_values
-from hostalerts.sources.messages import distinct_offsets, topic_records
+from hostalerts.sources.messages import distinct_offsets, spread_small_input, topic_records
 from hostalerts.sources.messages import topic_values as _topic_values
 from hostalerts.sources.tables import read_table
 
@@ -37,7 +37,7 @@ def _thresholds(spark: SparkSession, folder: str) -> DataFrame:
 def distinct_samples(messages: DataFrame, topic: str = HOST_TOPIC) -> DataFrame:
     """Parsed samples, one per offset.  Parsing comes first so the dedupe
     shuffle carries five short fields instead of the whole body."""
-    return distinct_offsets(_parse(topic_records(messages, topic)))
+    return distinct_offsets(_parse(spread_small_input(topic_records(messages, topic))))
 
 
 # ---------------------------------------------------------------- sources
@@ -68,7 +68,7 @@ def parse_samples(spark: SparkSession, folder: str) -> DataFrame:
 
 def malformed_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Host-sample messages that cannot be read as a sample, raw body kept."""
-    return distinct_offsets(_malformed(topic_records(_messages(spark, folder))))
+    return distinct_offsets(_malformed(spread_small_input(topic_records(_messages(spark, folder)))))
 
 
 def safe_int_values(spark: SparkSession, folder: str) -> DataFrame:

@@ -28,6 +28,24 @@ def topic_records(messages: DataFrame, topic: str = HOST_TOPIC) -> DataFrame:
     return messages.where(F.col("topic") == F.lit(topic)).select(*RECORD_COLUMNS)
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread a small batch input over every core before CPU-heavy parsing.
+
+    Large inputs split into many more scan tasks than there are cores, and
+    are returned unchanged.  An input that yields fewer scan tasks than the
+    cluster's parallelism is small, yet one file may hold a single row group
+    that one task must then parse alone; a round-robin repartition of such an
+    input costs little and lets every core parse.  Streams are left as they
+    are.
+    """
+    if df.isStreaming:
+        return df
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 def distinct_offsets(df: DataFrame) -> DataFrame:
     """One row per ``(msg_partition, msg_offset)``.
 
