@@ -354,3 +354,36 @@ def host_alert_daily(spark: SparkSession, folder: str) -> DataFrame:
             F.col("max_value").cast("int").alias("max_value"),
         )
     )
+
+
+def threshold_suggestions(
+    spark: SparkSession, folder: str, quantile: float = 0.95, accuracy: int = 10_000
+) -> DataFrame:
+    """Per host: readable samples, the current threshold, the value that
+    ``quantile`` of its readable samples do not exceed, and a suggested
+    threshold one above that value, so about ``1 - quantile`` of samples breach.
+
+    Readable samples are well-formed messages whose value is a plain integer
+    (the stand-in value for unreadable ones would distort the percentile).
+    The percentile is an approximate quantile sketch merged across tasks:
+    its rank error is at most ``1 / accuracy`` of the host's samples, and a
+    hot host costs no more than any other.
+    """
+    samples = distinct_samples(_messages(spark, folder))
+    value = F.col("metric_value").try_cast("int")
+    per_host = (
+        samples.where(~F.col("malformed") & value.isNotNull() & F.col("hostname").isNotNull())
+        .groupBy("hostname")
+        .agg(
+            F.count(F.lit(1)).alias("samples"),
+            F.percentile_approx(value, quantile, accuracy).alias("value_at_quantile"),
+        )
+    )
+    current = attach_threshold(per_host, _thresholds(spark, folder), out="current_threshold")
+    return current.select(
+        "hostname",
+        "samples",
+        F.col("current_threshold").cast("int"),
+        F.col("value_at_quantile").cast("int"),
+        (F.col("value_at_quantile") + F.lit(1)).cast("int").alias("suggested_threshold"),
+    )
