@@ -63,6 +63,12 @@ class AlertSpec:
     clock: str = "arrival"
 
 
+def wall_clock(value: datetime):
+    """A zone-free timestamp literal: the same wall-clock time whatever the
+    session or process time zone."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def _samples(records: DataFrame, spec: AlertSpec) -> DataFrame:
     samples = parse_samples(records)
     if spec.drop_malformed:
@@ -76,7 +82,7 @@ def _records(messages: DataFrame, spec: AlertSpec) -> DataFrame:
     records = topic_records(messages, spec.topic)
     if spec.until is not None:
         # Pushed to the scan: later row groups are skipped.
-        records = records.where(F.col("ingest_ts") < F.lit(spec.until).cast("timestamp_ntz"))
+        records = records.where(F.col("ingest_ts") < wall_clock(spec.until))
     return records
 
 
@@ -192,7 +198,7 @@ def _carried_rows(carry: DataFrame, before: datetime) -> DataFrame:
         *SAMPLE_KEY,
         F.lit(-1).cast("int").alias("msg_partition"),
         (F.col("_i") - F.lit(1_000_000)).cast("long").alias("msg_offset"),
-        (F.lit(before).cast("timestamp_ntz") - F.expr("INTERVAL 1 SECOND")).alias("ingest_ts"),
+        (wall_clock(before) - F.expr("INTERVAL 1 SECOND")).alias("ingest_ts"),
         F.col("_c.v").alias("v"),
         F.lit(True).alias("_carried"),
     )
@@ -215,7 +221,7 @@ def daily_increment(
     """
     start, end = day_bounds(day)
     day_messages = messages.where(
-        (F.col("ingest_ts") >= F.lit(start).cast("timestamp_ntz")) & (F.col("ingest_ts") < F.lit(end).cast("timestamp_ntz"))
+        (F.col("ingest_ts") >= wall_clock(start)) & (F.col("ingest_ts") < wall_clock(end))
     )
     extra = _carried_rows(carry, start) if carry is not None else None
     windowed = windowed_samples(day_messages, thresholds, spec, extra_rows=extra)

@@ -121,3 +121,20 @@ def test_daily_chain_with_carry(spark, sf0001, tmp_path):
         union.extend(tuple(r) for r in alerts.drop("day").collect())
         carry = spark.read.parquet(f"{tmp_path}/carry/day={d.isoformat()}")
     assert sorted(union) == sorted(tuple(r) for r in A.cpu_alerts(m, t).collect())
+
+
+def test_results_do_not_depend_on_session_zone(spark, sf0001):
+    """All times are stored wall-clock values: another session zone must not
+    move day bounds, the night rule or arrival order."""
+    m = read_table(spark, sf0001, "metric_messages")
+    t = read_table(spark, sf0001, "host_threshold")
+    day = "2026-03-04"
+    utc = sorted(tuple(r) for r in A.daily_alerts(m, t, day).collect())
+    full_utc = sorted(tuple(r) for r in A.cpu_alerts(m, t, A.AlertSpec(thresholds="as_of")).collect())
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        assert sorted(tuple(r) for r in A.daily_alerts(m, t, day).collect()) == utc
+        assert sorted(tuple(r) for r in A.cpu_alerts(m, t, A.AlertSpec(thresholds="as_of")).collect()) == full_utc
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
