@@ -116,6 +116,8 @@ def segment_bounds(
 
 
 def _last_n(arr: Column, n: int) -> Column:
+    if n <= 0:
+        return F.slice(arr, 1, 0)
     return F.when(F.size(arr) > F.lit(n), F.slice(arr, F.size(arr) - F.lit(n - 1), n)).otherwise(arr)
 
 
@@ -168,8 +170,10 @@ def count_windows(
             windowed = windowed.withColumn("pos", F.row_number().over(w).cast("long"))
         return windowed
 
+    # The tail: the last size - 1 rows of the segment, and at least its last
+    # row, which carries the segment's row count.
     windowed = windowed.withColumn("_cw_rn", F.row_number().over(w)).withColumn(
-        "_cw_tail", F.lead(F.lit(1), size - 1).over(w).isNull()
+        "_cw_tail", F.lead(F.lit(1), max(size - 1, 1)).over(w).isNull()
     )
     # Three consumers read these rows; write them once to the shared scratch
     # folder instead of recomputing the scan, parse, shuffle and sort each time.

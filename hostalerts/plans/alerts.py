@@ -130,12 +130,16 @@ def prepared_samples(messages: DataFrame, thresholds: DataFrame | None, spec: Al
     return samples.withColumn("v", safe_int(F.col("metric_value")))
 
 
+_COMPUTE = object()
+
+
 def windowed_samples(
     messages: DataFrame,
     thresholds: DataFrame | None,
     spec: AlertSpec = AlertSpec(),
     with_position: bool | None = None,
     extra_rows: DataFrame | None = None,
+    bounds=_COMPUTE,
 ) -> DataFrame:
     """Every sample (each offset once) with ``v``, ``threshold``, ``lim`` and
     its count window ``win`` of ``struct<v>``.  Without ``thresholds`` the
@@ -153,7 +157,7 @@ def windowed_samples(
         values=("v",),
         size=spec.size,
         dedupe_on=OFFSET_KEY,
-        bounds=hot_key_bounds(messages, spec),
+        bounds=hot_key_bounds(messages, spec) if bounds is _COMPUTE else bounds,
         clock="ingest_ts",
         with_position=with_position,
     )
@@ -176,6 +180,53 @@ def day_bounds(day: date | str) -> tuple[datetime, datetime]:
     return start, start + timedelta(days=1)
 
 
+def alert_runs(messages: DataFrame, thresholds: DataFrame, spec: AlertSpec = AlertSpec()) -> DataFrame:
+    """One row per incident: a run of consecutive alerting samples of a key.
+
+    Samples are numbered per key (``pos``) and alerts ranked per key; within a
+    run both rise together, so ``pos - rank`` names the run.  Both numberings
+    use the hot-key split, and the runs are partial aggregates, so a key
+    holding most of the data, or one endless incident, never lands on one task.
+    """
+    bounds = hot_key_bounds(messages, spec)
+    windowed = windowed_samples(messages, thresholds, spec, with_position=True, bounds=bounds)
+    alerting = full_breach_windows(windowed, size=spec.size, slide=spec.slide).withColumnRenamed("pos", "sample_pos")
+    ranked = count_windows(
+        alerting,
+        keys=SAMPLE_KEY,
+        order=("sample_pos",),
+        values=("v",),
+        size=1,
+        bounds=bounds,
+        clock="ingest_ts",
+        with_position=True,
+    )
+    at = F.struct(F.col("msg_partition"), F.col("msg_offset"))
+    return (
+        ranked.withColumn("_run", F.col("sample_pos") - F.col("pos"))
+        .groupBy(*SAMPLE_KEY, "_run")
+        .agg(
+            F.min_by(at, F.col("sample_pos")).alias("_first"),
+            F.max_by(at, F.col("sample_pos")).alias("_last"),
+            F.count(F.lit(1)).alias("alerts"),
+            F.max("v").alias("peak_value"),
+            F.min("ingest_ts").alias("started_at"),
+            F.max("ingest_ts").alias("ended_at"),
+        )
+        .select(
+            *SAMPLE_KEY,
+            F.col("_first.msg_partition").alias("first_partition"),
+            F.col("_first.msg_offset").alias("first_offset"),
+            F.col("_last.msg_partition").alias("last_partition"),
+            F.col("_last.msg_offset").alias("last_offset"),
+            "alerts",
+            F.col("peak_value").cast("int"),
+            "started_at",
+            "ended_at",
+        )
+    )
+
+
 def key_carry(windowed: DataFrame, size: int = WINDOW_SIZE) -> DataFrame:
     """Per key, the values of its last ``size - 1`` samples, oldest first:
     what a later run needs to continue the key's windows.

@@ -261,6 +261,33 @@ SELECT hostname, CAST(ingest_ts AS DATE) AS day,
 FROM windows
 GROUP BY hostname, CAST(ingest_ts AS DATE)"""
 
+ALERT_RUNS = "WITH" + _SAMPLES + """
+, numbered AS (
+    SELECT *,
+        row_number() OVER (
+            PARTITION BY oracle_sid, hostname
+            ORDER BY ingest_ts, msg_partition, msg_offset) AS sample_pos
+    FROM windows
+),
+alerting AS (
+    SELECT *,
+        sample_pos - row_number() OVER (
+            PARTITION BY oracle_sid, hostname ORDER BY sample_pos) AS run
+    FROM numbered
+    WHERE len(win) = 3 AND list_min(win) >= lim
+)
+SELECT oracle_sid, hostname,
+    arg_min(msg_partition, sample_pos) AS first_partition,
+    arg_min(msg_offset, sample_pos) AS first_offset,
+    arg_max(msg_partition, sample_pos) AS last_partition,
+    arg_max(msg_offset, sample_pos) AS last_offset,
+    count(*) AS alerts,
+    max(v) AS peak_value,
+    min(ingest_ts) AS started_at,
+    max(ingest_ts) AS ended_at
+FROM alerting
+GROUP BY oracle_sid, hostname, run"""
+
 SORT_VALUES = """
 SELECT row_number() OVER (ORDER BY value ASC NULLS LAST) AS pos, value
 FROM events"""
@@ -311,6 +338,7 @@ BY_QUERY = {
     "cpu_alerts_asof": CPU_ALERTS_ASOF,
     "sort_values": SORT_VALUES,
     "host_alert_daily": HOST_ALERT_DAILY,
+    "alert_runs": ALERT_RUNS,
     "count_suffix": COUNT_SUFFIX,
     "token_lengths": TOKEN_LENGTHS,
 }

@@ -387,3 +387,9 @@ def threshold_suggestions(
         F.col("value_at_quantile").cast("int"),
         (F.col("value_at_quantile") + F.lit(1)).cast("int").alias("suggested_threshold"),
     )
+
+
+def alert_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per incident: a run of consecutive alerting samples of a key,
+    with its first and last alerting record, alert count, peak value and span."""
+    return A.alert_runs(_messages(spark, folder), _thresholds(spark, folder))

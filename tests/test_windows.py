@@ -138,3 +138,12 @@ def test_results_do_not_depend_on_session_zone(spark, sf0001):
         assert sorted(tuple(r) for r in A.cpu_alerts(m, t, A.AlertSpec(thresholds="as_of")).collect()) == full_utc
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_alert_runs_split_equals_plain(spark, sf001):
+    m = read_table(spark, sf001, "metric_messages")
+    t = read_table(spark, sf001, "host_threshold")
+    plain = sorted(tuple(r) for r in A.alert_runs(m, t, A.AlertSpec(skew=None)).collect())
+    split = A.AlertSpec(skew=SkewSplit(max_group_rows=30, sample_fraction=0.5, seed=11))
+    assert sorted(tuple(r) for r in A.alert_runs(m, t, split).collect()) == plain
+    assert sum(r[6] for r in plain) == jobs.cpu_alerts(spark, sf001).count()
