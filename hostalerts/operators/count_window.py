@@ -198,10 +198,13 @@ def _repair_segments(
         .agg(F.collect_list(item).alias("_items"), F.max("_cw_rn").alias("_rows"))
     )
     by_seg = Window.partitionBy(*keys).orderBy("_cw_seg")
-    earlier = by_seg.rowsBetween(-(size - 1), -1)
+    if size > 1:
+        prev = F.flatten(F.collect_list("_items").over(by_seg.rowsBetween(-(size - 1), -1)))
+    else:
+        prev = F.slice(F.array(F.col("_items")[0]), 1, 0)
     halo = tails.select(
         *seg_keys,
-        F.flatten(F.collect_list("_items").over(earlier)).alias("_prev"),
+        prev.alias("_prev"),
         (F.sum("_rows").over(by_seg.rowsBetween(Window.unboundedPreceding, -1))).alias("_before"),
     ).select(
         *[F.col(k).alias(f"_h_{k}") for k in keys],
