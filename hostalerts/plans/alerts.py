@@ -34,7 +34,7 @@ from hostalerts.operators.count_window import SkewSplit, count_windows, segment_
 from hostalerts.operators.lookup import MAX_BROADCAST_ROWS, attach_threshold, attach_threshold_as_of
 from hostalerts.operators.parse import parse_samples
 from hostalerts.session import materialize
-from hostalerts.sources.messages import spread_small_input, topic_records
+from hostalerts.sources.messages import distinct_offsets, spread_small_input, topic_records
 
 
 @dataclass(frozen=True)
@@ -102,22 +102,47 @@ def _clock(spec: AlertSpec):
     raise ValueError(f"unknown clock {spec.clock!r}")
 
 
-def hot_key_bounds(messages: DataFrame, spec: AlertSpec) -> DataFrame | None:
-    """Cut points for dominant keys, from a sample of raw records.
+@dataclass(frozen=True)
+class SkewPlan:
+    """How the window step guards against dominant groups.
+
+    ``bounds``: cut points of hot keys (None when no key is hot).
+    ``dedupe_first``: some offset is repeated so often that its copies alone
+    would overload the task that sorts them; repeats are then dropped before
+    the window shuffle, by an aggregate whose map-side step collapses copies
+    where they are read.
+    """
+
+    bounds: DataFrame | None = None
+    dedupe_first: bool = False
+
+
+def skew_plan(messages: DataFrame, spec: AlertSpec) -> SkewPlan:
+    """Find hot keys and hot groups of copies from a sample of raw records.
 
     The sample is taken before parsing, so only the sampled bodies are parsed.
-    No key can hold more rows than the whole table, so when the table's row
-    count (from file metadata, no scan) is under the limit the pass is skipped.
+    No key and no group of copies can hold more rows than the whole table, so
+    when the table's row count (from file metadata, no scan) is under the
+    limit the pass is skipped.
     """
-    if spec.skew is None:
-        return None
-    if messages.count() <= spec.skew.max_group_rows:
-        return None
-    sampled = _records(messages, spec).sample(spec.skew.sample_fraction, spec.skew.seed)
-    # The sample is read twice (key sizes, then cut points): write it once, it
-    # holds only keys and times for a small share of the rows.
-    keyed = materialize(_samples(sampled, spec).select(*SAMPLE_KEY, "ingest_ts"), "key-sample")
-    return segment_bounds(keyed, SAMPLE_KEY, "ingest_ts", spec.skew)
+    if spec.skew is None or messages.count() <= spec.skew.max_group_rows:
+        return SkewPlan()
+    split = spec.skew
+    sampled = _records(messages, spec).sample(split.sample_fraction, split.seed)
+    # The sample is read three times (copies, key sizes, cut points): write it
+    # once; it holds keys, offsets and times for a small share of the rows.
+    keyed = materialize(
+        _samples(sampled, spec).select(*SAMPLE_KEY, *OFFSET_KEY, "ingest_ts"), "key-sample"
+    )
+    copies = keyed.groupBy(*OFFSET_KEY).count().agg(F.max("count").alias("top")).first()["top"] or 0
+    dedupe_first = copies / split.sample_fraction > split.max_group_rows
+    bounds = segment_bounds(keyed.select(*SAMPLE_KEY, "ingest_ts"), SAMPLE_KEY, "ingest_ts", split)
+    return SkewPlan(bounds=bounds, dedupe_first=dedupe_first)
+
+
+def hot_key_bounds(messages: DataFrame, spec: AlertSpec) -> DataFrame | None:
+    """Cut points for dominant keys (see :func:`skew_plan`)."""
+    return skew_plan(messages, spec).bounds
 
 
 def prepared_samples(messages: DataFrame, thresholds: DataFrame | None, spec: AlertSpec = AlertSpec()) -> DataFrame:
@@ -130,22 +155,23 @@ def prepared_samples(messages: DataFrame, thresholds: DataFrame | None, spec: Al
     return samples.withColumn("v", safe_int(F.col("metric_value")))
 
 
-_COMPUTE = object()
-
-
 def windowed_samples(
     messages: DataFrame,
     thresholds: DataFrame | None,
     spec: AlertSpec = AlertSpec(),
     with_position: bool | None = None,
     extra_rows: DataFrame | None = None,
-    bounds=_COMPUTE,
+    plan: SkewPlan | None = None,
 ) -> DataFrame:
     """Every sample (each offset once) with ``v``, ``threshold``, ``lim`` and
     its count window ``win`` of ``struct<v>``.  Without ``thresholds`` the
     threshold and limit columns are left out.  ``extra_rows`` (same columns)
     join the samples before windows are formed."""
+    if plan is None:
+        plan = skew_plan(messages, spec)
     samples = prepared_samples(messages, thresholds, spec)
+    if plan.dedupe_first:
+        samples = distinct_offsets(samples)
     if extra_rows is not None:
         samples = samples.unionByName(extra_rows, allowMissingColumns=True)
     if with_position is None:
@@ -157,7 +183,7 @@ def windowed_samples(
         values=("v",),
         size=spec.size,
         dedupe_on=OFFSET_KEY,
-        bounds=hot_key_bounds(messages, spec) if bounds is _COMPUTE else bounds,
+        bounds=plan.bounds,
         clock="ingest_ts",
         with_position=with_position,
     )
@@ -188,8 +214,9 @@ def alert_runs(messages: DataFrame, thresholds: DataFrame, spec: AlertSpec = Ale
     use the hot-key split, and the runs are partial aggregates, so a key
     holding most of the data, or one endless incident, never lands on one task.
     """
-    bounds = hot_key_bounds(messages, spec)
-    windowed = windowed_samples(messages, thresholds, spec, with_position=True, bounds=bounds)
+    plan = skew_plan(messages, spec)
+    bounds = plan.bounds
+    windowed = windowed_samples(messages, thresholds, spec, with_position=True, plan=plan)
     alerting = full_breach_windows(windowed, size=spec.size, slide=spec.slide).withColumnRenamed("pos", "sample_pos")
     ranked = count_windows(
         alerting,

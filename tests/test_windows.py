@@ -147,3 +147,19 @@ def test_alert_runs_split_equals_plain(spark, sf001):
     split = A.AlertSpec(skew=SkewSplit(max_group_rows=30, sample_fraction=0.5, seed=11))
     assert sorted(tuple(r) for r in A.alert_runs(m, t, split).collect()) == plain
     assert sum(r[6] for r in plain) == jobs.cpu_alerts(spark, sf001).count()
+
+
+def test_hot_group_of_copies_is_deduplicated_first(spark, sf0001):
+    """One offset captured thousands of times (a made-up capture fault): the
+    plan drops repeats before the window shuffle, and alerts do not change."""
+    m = read_table(spark, sf0001, "metric_messages")
+    t = read_table(spark, sf0001, "host_threshold")
+    one = m.where(F.col("topic") == "osmonitor").orderBy("ingest_ts", "msg_partition", "msg_offset").limit(1)
+    copies = one.select("*", F.explode(F.sequence(F.lit(1), F.lit(3000))).alias("_n")).drop("_n")
+    flooded = m.unionByName(copies)
+    spec = A.AlertSpec(skew=SkewSplit(max_group_rows=500, sample_fraction=0.5, seed=2))
+    plan = A.skew_plan(flooded, spec)
+    assert plan.dedupe_first
+    assert plan.bounds is not None
+    got = sorted(tuple(r) for r in A.cpu_alerts(flooded, t, spec).collect())
+    assert got == sorted(tuple(r) for r in A.cpu_alerts(m, t).collect())
