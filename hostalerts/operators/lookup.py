@@ -76,13 +76,16 @@ def attach_threshold(
     max_broadcast_rows: int = MAX_BROADCAST_ROWS,
     bound_rows: int | None = None,
     out: str = "threshold",
+    collapsed: bool = False,
 ) -> DataFrame:
     """Replace ``samples.threshold`` with the host's current threshold.
 
     Exactly one output row per sample.  No matching row, or a NULL
-    ``key`` in the sample, gives ``default``.
+    ``key`` in the sample, gives ``default``.  With ``collapsed`` the
+    thresholds are already one effective row per host (:func:`last_match`).
     """
-    dim = last_match(thresholds, key=key, null_value=null_value).withColumnRenamed("threshold", "_dim_threshold")
+    effective = thresholds if collapsed else last_match(thresholds, key=key, null_value=null_value)
+    dim = effective.select(key, F.col("threshold").alias("_dim_threshold"))
     bound = thresholds.count() if bound_rows is None else bound_rows
     joined = samples.drop(out).join(size_checked(dim, max_broadcast_rows, bound), on=key, how="left")
     return joined.withColumn(out, F.coalesce(F.col("_dim_threshold"), F.lit(default))).drop("_dim_threshold")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -23,51 +24,53 @@ STATE_SCHEMA = T.StructType(
 )
 
 
-def _order_key(row: tuple) -> list:
-    return [int(x) if not isinstance(x, str) else x for x in row]
+def _as_int(series: pd.Series) -> np.ndarray:
+    if pd.api.types.is_datetime64_any_dtype(series):
+        return series.to_numpy().astype("datetime64[ns]").astype(np.int64)
+    return series.to_numpy()
 
 
-def _as_int(series: pd.Series) -> pd.Series:
-    if pd.api.types.is_datetime64_any_dtype(series):
-        return series.astype("int64")
-    return series
+def _plain(v):
+    if v is None or (isinstance(v, float) and np.isnan(v)):
+        return None
+    return v.item() if hasattr(v, "item") else v
 
 
 def make_window_function(size: int, order: tuple[str, ...], values: tuple[str, ...], passthrough: tuple[str, ...]):
     """The per-key state function for :func:`count_windows_stream`."""
 
     def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(batches), ignore_index=True)
+        frames = list(batches)
+        rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
         if state.exists:
             last_order_text, count, tail_text = state.get
-            last_order = json.loads(last_order_text)
+            stored = json.loads(last_order_text)
+            last_order = tuple(stored) if stored is not None else None
             tail = json.loads(tail_text)
         else:
             last_order, count, tail = None, 0, []
-        sort_cols = [f"_ord{i}" for i in range(len(order))]
-        for i, c in enumerate(order):
-            rows[sort_cols[i]] = _as_int(rows[c])
-        rows = rows.sort_values(sort_cols, kind="mergesort")
-        order_values = rows[sort_cols].itertuples(index=False, name=None)
-        payload = rows[list(values)].to_dict("records")
-        out_pass = rows[list(passthrough)].to_dict("records")
+        ords = [_as_int(rows[c]) for c in order]
+        idx = np.lexsort(ords[::-1]) if len(rows) > 1 else np.arange(len(rows))
+        ordered = list(zip(*[o[idx].tolist() for o in ords]))
+        payload = list(zip(*[rows[c].to_numpy()[idx] for c in values]))
         wins, positions, keep = [], [], []
-        for i, ov in enumerate(order_values):
-            ov = _order_key(ov)
+        for j, ov in enumerate(ordered):
             if last_order is not None and ov <= last_order:
                 # A repeat of a record already placed (same or older position).
                 continue
             last_order = ov
             count += 1
-            tail.append({k: (None if pd.isna(v) else v.item() if hasattr(v, "item") else v) for k, v in payload[i].items()})
-            tail = tail[-size:]
+            tail.append({c: _plain(x) for c, x in zip(values, payload[j])})
+            if len(tail) > size:
+                del tail[0]
             wins.append(list(tail))
             positions.append(count)
-            keep.append(i)
-        state.update((json.dumps(last_order), count, json.dumps(tail[-(size - 1):] if size > 1 else [])))
+            keep.append(idx[j])
+        kept_tail = tail[-(size - 1):] if size > 1 else []
+        state.update((json.dumps(list(last_order)) if last_order is not None else "null", count, json.dumps(kept_tail)))
         if not keep:
             return
-        out = pd.DataFrame([out_pass[i] for i in keep])
+        out = rows.iloc[keep][list(passthrough)].reset_index(drop=True)
         out["win"] = wins
         out["pos"] = positions
         yield out

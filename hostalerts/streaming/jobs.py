@@ -17,9 +17,10 @@ from pyspark.sql.streaming import StreamingQuery
 from hostalerts.constants import ARRIVAL_ORDER, DB_TOPIC, HOST_TOPIC, OFFSET_KEY, SAMPLE_KEY
 from hostalerts.functions.values import effective_limit, safe_int
 from hostalerts.operators.alerts import alert_tuples, full_breach_windows, render_alerts
-from hostalerts.operators.lookup import attach_threshold, constant_lookup
+from hostalerts.operators.lookup import MAX_BROADCAST_ROWS, attach_threshold, constant_lookup, last_match
 from hostalerts.operators.parse import parse_samples
 from hostalerts.plans.alerts import AlertSpec
+from hostalerts.session import materialize
 from hostalerts.sources.messages import topic_records
 from hostalerts.streaming.count_window_state import count_windows_stream
 
@@ -34,9 +35,23 @@ def _clock(spec: AlertSpec):
     return F.col("ingest_ts")
 
 
+def static_thresholds(thresholds: DataFrame) -> DataFrame:
+    """The threshold table collapsed once for a stream that treats it as
+    static: written to the shared scratch folder, so each micro-batch reads a
+    small file instead of aggregating the table again."""
+    return materialize(last_match(thresholds), "stream-thresholds")
+
+
+def _attach_static(samples: DataFrame, collapsed: DataFrame, spec: AlertSpec | None = None) -> DataFrame:
+    limit = spec.max_broadcast_rows if spec is not None else MAX_BROADCAST_ROWS
+    return attach_threshold(samples, collapsed, collapsed=True, bound_rows=collapsed.count(), max_broadcast_rows=limit)
+
+
 def windows_stream(messages: DataFrame, thresholds: DataFrame | None, spec: AlertSpec = AlertSpec()) -> DataFrame:
     """Samples with ``v`` (and ``lim`` when thresholds are given) and their
-    count windows, kept across micro-batches in per-key state."""
+    count windows, kept across micro-batches in per-key state.  The threshold
+    table is static for the run (see ``threshold_refresh_stream`` style
+    enrichment, :func:`refreshing_enrich_batch`, for a table being edited)."""
     samples = parse_samples(topic_records(messages, spec.topic))
     if spec.drop_malformed:
         samples = samples.where(~F.col("malformed"))
@@ -44,7 +59,7 @@ def windows_stream(messages: DataFrame, thresholds: DataFrame | None, spec: Aler
         samples = samples.where(F.col("metric_type") == F.lit(spec.metric_type))
     passthrough = ["msg_partition", "msg_offset", "ingest_ts", "oracle_sid", "hostname", "metric_tm", "v"]
     if thresholds is not None:
-        samples = attach_threshold(samples, thresholds, max_broadcast_rows=spec.max_broadcast_rows)
+        samples = _attach_static(samples, static_thresholds(thresholds), spec)
         samples = samples.withColumn("lim", effective_limit(F.col("threshold"), _clock(spec)))
         passthrough.append("lim")
     samples = samples.withColumn("v", safe_int(F.col("metric_value")))
@@ -82,7 +97,7 @@ def enrich_stream(
     """Every arriving host sample, parsed, with its host's threshold."""
     records = _distinct_offsets_stream(topic_records(messages, HOST_TOPIC), delay)
     samples = parse_samples(records)
-    return attach_threshold(samples, thresholds).select(*samples.columns)
+    return _attach_static(samples, static_thresholds(thresholds)).select(*samples.columns)
 
 
 def person_lookup_batch(person: DataFrame, name: str = "zhe") -> Callable[[DataFrame], DataFrame]:
