@@ -8,8 +8,11 @@
              --(all v >= newest lim)--> alerts --> JSON
 
 Only the window shuffles the samples.  Repeated captures of an offset are
-dropped inside the window sort.  Keys that dominate the data are split into
-ordered segments and repaired (see ``operators.count_window``).
+dropped inside the window sort.  A sample of the raw records, parsed after
+sampling, finds keys that dominate the data (split into ordered segments and
+repaired, see ``operators.count_window``) and offsets copied so often that
+repeats must be dropped before the window shuffle.  Small inputs are spread
+over every core before parsing.
 """
 
 from __future__ import annotations

@@ -8,6 +8,7 @@ building the session.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,10 +42,19 @@ def build_session(
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared scratch folder named by ``spark.checkpoint.dir``."""
+    """The shared scratch folder named by ``spark.checkpoint.dir``.
+
+    A local-mode session (one machine, so any local folder is shared) that
+    names none gets a fresh temporary folder, set on the session.  A cluster
+    session must name one: a machine-local folder would lose data with its
+    executor.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        root = tempfile.mkdtemp(prefix="hostalerts-scratch-")
+        spark.conf.set("spark.checkpoint.dir", root)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
