@@ -1,14 +1,22 @@
-"""The current-threshold table: newest threshold row per hostname, kept by upsert."""
+"""The current-threshold table: newest threshold row per hostname, kept by upsert.
+
+The table is stored partitioned by a hash bucket of hostname.  An upsert reads
+only the buckets its updates touch, merges them with the updates, stages the
+result in the shared scratch folder and replaces just those buckets, so the
+cost of a merge follows the size of the update, not of the table.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 
 from hostalerts.operators.lookup import latest_rows
-from hostalerts.session import scratch_path
+from hostalerts.session import materialize
 
 CURRENT_COLUMNS = ("hostname", "threshold", "updated_at", "threshold_id")
+BUCKETS = 64
 
 
 def merge_latest(current: DataFrame | None, updates: DataFrame) -> DataFrame:
@@ -25,29 +33,50 @@ def merge_latest(current: DataFrame | None, updates: DataFrame) -> DataFrame:
     return latest_rows(rows).select(*CURRENT_COLUMNS)
 
 
-def upsert_current(spark: SparkSession, table_root: str, updates: DataFrame, version: int) -> str:
-    """Write version ``version`` of the table under ``table_root`` and return its path.
+def _bucket(buckets: int):
+    return F.pmod(F.xxhash64(F.col("hostname")), F.lit(buckets)).cast("int")
 
-    Each version is written to a new folder from the previous one plus the
-    updates, so a failed run leaves the previous version intact; readers
-    open the newest complete version.
-    """
-    current = None
-    if version > 0:
-        current = spark.read.parquet(f"{table_root}/v{version - 1}")
-    path = f"{table_root}/v{version}"
-    merge_latest(current, updates).write.mode("overwrite").parquet(path)
-    return path
-
-
-def merge_in_batches(spark: SparkSession, updates: DataFrame, batches: int = 2) -> DataFrame:
-    """Merge ``updates`` into an empty table in ``batches`` slices of
-    ``threshold_id`` and then once more whole (a re-run); return the final table."""
-    root = scratch_path(spark, "current-thresholds")
+
+def _read_existing(spark: SparkSession, table: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(table)
+    except AnalysisException:
+        return None
+
+
+def upsert_current(spark: SparkSession, table: str, updates: DataFrame, buckets: int = BUCKETS) -> None:
+    """Merge ``updates`` into the current-threshold table at ``table``."""
+    updates = updates.where(F.col("hostname").isNotNull()).select(*CURRENT_COLUMNS).withColumn("bucket", _bucket(buckets))
+    existing = _read_existing(spark, table)
+    if existing is not None:
+        # At most ``buckets`` touched buckets: a bounded broadcast, and only
+        # their files are read.
+        touched = updates.select("bucket").distinct()
+        merged = merge_latest(existing.join(F.broadcast(touched), "bucket"), updates)
+    else:
+        merged = merge_latest(None, updates)
+    staged = materialize(merged.withColumn("bucket", _bucket(buckets)), "threshold-upsert")
+    (
+        staged.repartition("bucket")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("bucket")
+        .parquet(table)
+    )
+
+
+def read_current(spark: SparkSession, table: str) -> DataFrame:
+    return spark.read.parquet(table).select(*CURRENT_COLUMNS)
+
+
+def merge_in_batches(spark: SparkSession, updates: DataFrame, table: str, batches: int = 2) -> DataFrame:
+    """Merge ``updates`` into the table in ``batches`` slices of
+    ``threshold_id`` and then once more whole (a re-run); return the table."""
     slice_of = F.pmod(F.xxhash64(F.col("threshold_id")), F.lit(batches))
-    version = 0
     for b in range(batches):
-        upsert_current(spark, root, updates.where(slice_of == F.lit(b)), version)
-        version += 1
-    path = upsert_current(spark, root, updates, version)
-    return spark.read.parquet(path)
+        upsert_current(spark, table, updates.where(slice_of == F.lit(b)))
+    upsert_current(spark, table, updates)
+    return read_current(spark, table)
+
+
+__all__ = ["merge_in_batches", "merge_latest", "read_current", "upsert_current"]

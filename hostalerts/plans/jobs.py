@@ -88,7 +88,9 @@ def last_match_thresholds(spark: SparkSession, folder: str) -> DataFrame:
 def current_thresholds(spark: SparkSession, folder: str) -> DataFrame:
     """The current-threshold table after merging every threshold row, in
     batches and once more as a re-run."""
-    return merge_in_batches(spark, _thresholds(spark, folder))
+    from hostalerts.session import scratch_path
+
+    return merge_in_batches(spark, _thresholds(spark, folder), scratch_path(spark, "current-thresholds"))
 
 
 def enrich_samples(spark: SparkSession, folder: str) -> DataFrame:
