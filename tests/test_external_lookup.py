@@ -85,3 +85,38 @@ def test_timeout_fails_job(spark):
     out = external_lookup(_df(spark, 100, 2), factory, "k", T.StructField("sq", T.LongType()), capacity=4, timeout=0.1)
     with pytest.raises(Exception, match="overran"):
         out.collect()
+
+
+class MarkingClient:
+    """Fake client that leaves a marker file when opened and when closed."""
+
+    def __init__(self, folder):
+        self.folder = folder
+        self.token = None
+
+    def __enter__(self):
+        import uuid
+
+        self.token = uuid.uuid4().hex
+        open(f"{self.folder}/open-{self.token}", "w").close()
+        return self
+
+    def __exit__(self, *exc):
+        open(f"{self.folder}/close-{self.token}", "w").close()
+        return False
+
+    def lookup(self, req, deadline):
+        return req + 1
+
+
+def test_one_client_per_task_closed_at_end(spark, tmp_path):
+    import os
+
+    folder = str(tmp_path)
+    df = spark.range(1000).repartition(5).selectExpr("CAST(id AS INT) AS k")
+    out = external_lookup(df, lambda: MarkingClient(folder), "k", T.StructField("k1", T.LongType()), capacity=3)
+    assert sorted(r.k1 for r in out.collect()) == list(range(1, 1001))
+    names = os.listdir(folder)
+    opened = {n[5:] for n in names if n.startswith("open-")}
+    closed = {n[6:] for n in names if n.startswith("close-")}
+    assert len(opened) == 5 and opened == closed
