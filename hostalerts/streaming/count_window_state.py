@@ -70,10 +70,11 @@ def make_window_function(size: int, order: tuple[str, ...], values: tuple[str, .
         state.update((json.dumps(list(last_order)) if last_order is not None else "null", count, json.dumps(kept_tail)))
         if not keep:
             return
-        out = rows.iloc[keep][list(passthrough)].reset_index(drop=True)
-        out["win"] = wins
-        out["pos"] = positions
-        yield out
+        picked = np.asarray(keep)
+        columns = {c: rows[c].to_numpy()[picked] for c in passthrough}
+        columns["win"] = wins
+        columns["pos"] = positions
+        yield pd.DataFrame(columns)
 
     return step
 

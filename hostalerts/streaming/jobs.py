@@ -57,14 +57,15 @@ def windows_stream(messages: DataFrame, thresholds: DataFrame | None, spec: Aler
         samples = samples.where(~F.col("malformed"))
     if spec.metric_type is not None:
         samples = samples.where(F.col("metric_type") == F.lit(spec.metric_type))
-    passthrough = ["msg_partition", "msg_offset", "ingest_ts", "oracle_sid", "hostname", "metric_tm", "v"]
+    # ingest_ts orders rows inside the state function; the outputs never need it.
+    passthrough = ["msg_partition", "msg_offset", "oracle_sid", "hostname", "metric_tm", "v"]
     if thresholds is not None:
         samples = _attach_static(samples, static_thresholds(thresholds), spec)
         samples = samples.withColumn("lim", effective_limit(F.col("threshold"), _clock(spec)))
         passthrough.append("lim")
     samples = samples.withColumn("v", safe_int(F.col("metric_value")))
     return count_windows_stream(
-        samples.select(*passthrough),
+        samples.select(*passthrough, "ingest_ts"),
         keys=SAMPLE_KEY,
         order=ARRIVAL_ORDER,
         values=("v",),
