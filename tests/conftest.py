@@ -40,6 +40,7 @@ def sf0001() -> str:
 
 @pytest.fixture(scope="session")
 def odd() -> str:
-    return os.path.join(os.path.dirname(data_root().rstrip("/")), "odd") if not os.path.isdir(
-        os.path.join(data_root(), "odd")
-    ) else os.path.join(data_root(), "odd")
+    """The small tables with nulls, repeated rows and repeated keys."""
+    inside = os.path.join(data_root(), "odd")
+    beside = os.path.join(os.path.dirname(data_root().rstrip("/")), "odd")
+    return inside if os.path.isdir(inside) else beside
