@@ -152,6 +152,31 @@ def run_to_folder(
     return writer.foreachBatch(write_batch).start()
 
 
+def run_to_kafka(
+    stream: DataFrame,
+    bootstrap_servers: str,
+    topic: str,
+    checkpoint: str,
+    value: str = "alert",
+    key: str | None = "msg_offset",
+) -> StreamingQuery:
+    """Append ``stream`` to a Kafka topic: ``value`` becomes the message body,
+    ``key`` (if any) its key.  Spark's Kafka sink is at-least-once; consumers
+    that need each alert once deduplicate on the key.  Needs the Kafka
+    connector on the classpath."""
+    cols = [F.col(value).cast("string").alias("value")]
+    if key is not None:
+        cols.append(F.col(key).cast("string").alias("key"))
+    return (
+        stream.select(*cols)
+        .writeStream.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap_servers)
+        .option("topic", topic)
+        .option("checkpointLocation", checkpoint)
+        .start()
+    )
+
+
 def read_folder(spark: SparkSession, sink: str, like: DataFrame | None = None) -> DataFrame:
     """The rows a sink folder holds (batch folders included)."""
     reader = spark.read
