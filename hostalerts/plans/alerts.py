@@ -17,6 +17,7 @@ over every core before parsing.
 
 from __future__ import annotations
 
+import zlib
 from dataclasses import dataclass, field, replace
 from datetime import date, datetime, timedelta
 
@@ -52,6 +53,10 @@ class AlertSpec:
     ``skew``: hot-key splitting; None turns it off.
     ``clock``: the night rule's clock, ``"arrival"`` (the sample's
     ``ingest_ts``) or ``"wall"`` (the local wall clock when evaluated).
+    ``since`` / ``until``: arrival-time bounds, pushed into the scan.  Put
+    time bounds here rather than filtering the messages first: the hot-key
+    sample of a many-file input re-reads a subset of its files and applies
+    only these bounds (an earlier filter would just make it over-estimate).
     """
 
     size: int = WINDOW_SIZE
@@ -62,6 +67,7 @@ class AlertSpec:
     topic: str = HOST_TOPIC
     skew: SkewSplit | None = field(default_factory=SkewSplit)
     max_broadcast_rows: int = MAX_BROADCAST_ROWS
+    since: datetime | None = None
     until: datetime | None = None
     clock: str = "arrival"
 
@@ -83,8 +89,10 @@ def _samples(records: DataFrame, spec: AlertSpec) -> DataFrame:
 
 def _records(messages: DataFrame, spec: AlertSpec) -> DataFrame:
     records = topic_records(messages, spec.topic)
+    # Both bounds reach the scan: row groups outside them are skipped.
+    if spec.since is not None:
+        records = records.where(F.col("ingest_ts") >= wall_clock(spec.since))
     if spec.until is not None:
-        # Pushed to the scan: later row groups are skipped.
         records = records.where(F.col("ingest_ts") < wall_clock(spec.until))
     return records
 
@@ -120,6 +128,32 @@ class SkewPlan:
     dedupe_first: bool = False
 
 
+# Inputs of at least this many files are sampled a whole file at a time.
+MIN_FILES_FOR_FILE_SAMPLING = 64
+# Share of files read when sampling by file.
+FILE_FRACTION = 0.05
+
+
+def _sampled_records(messages: DataFrame, spec: AlertSpec) -> tuple[DataFrame, float]:
+    """A sample of ``messages`` records and the share of rows it represents.
+
+    An input of many files is sampled by file first (a fixed subset chosen by
+    a hash of the path), so only that share of the data is read; rows are then
+    sampled within those files.  Other inputs are sampled by row.
+    """
+    split = spec.skew
+    files = messages.inputFiles()
+    if len(files) >= MIN_FILES_FOR_FILE_SAMPLING:
+        cut = int(FILE_FRACTION * 2**32)
+        chosen = [f for f in files if zlib.crc32(f.encode("utf-8")) < cut]
+        if chosen:
+            share = len(chosen) / len(files)
+            within = min(1.0, split.sample_fraction / share)
+            subset = messages.sparkSession.read.schema(messages.schema).parquet(*chosen)
+            return _records(subset, spec).sample(within, split.seed), share * within
+    return _records(messages, spec).sample(split.sample_fraction, split.seed), split.sample_fraction
+
+
 def skew_plan(messages: DataFrame, spec: AlertSpec) -> SkewPlan:
     """Find hot keys and hot groups of copies from a sample of raw records.
 
@@ -131,15 +165,17 @@ def skew_plan(messages: DataFrame, spec: AlertSpec) -> SkewPlan:
     if spec.skew is None or messages.count() <= spec.skew.max_group_rows:
         return SkewPlan()
     split = spec.skew
-    sampled = _records(messages, spec).sample(split.sample_fraction, split.seed)
+    sampled, fraction = _sampled_records(messages, spec)
     # The sample is read three times (copies, key sizes, cut points): write it
     # once; it holds keys, offsets and times for a small share of the rows.
     keyed = materialize(
         _samples(sampled, spec).select(*SAMPLE_KEY, *OFFSET_KEY, "ingest_ts"), "key-sample"
     )
     copies = keyed.groupBy(*OFFSET_KEY).count().agg(F.max("count").alias("top")).first()["top"] or 0
-    dedupe_first = copies / split.sample_fraction > split.max_group_rows
-    bounds = segment_bounds(keyed.select(*SAMPLE_KEY, "ingest_ts"), SAMPLE_KEY, "ingest_ts", split)
+    dedupe_first = copies / fraction > split.max_group_rows
+    bounds = segment_bounds(
+        keyed.select(*SAMPLE_KEY, "ingest_ts"), SAMPLE_KEY, "ingest_ts", replace(split, sample_fraction=fraction)
+    )
     return SkewPlan(bounds=bounds, dedupe_first=dedupe_first)
 
 
@@ -301,11 +337,9 @@ def daily_increment(
     arrived.
     """
     start, end = day_bounds(day)
-    day_messages = messages.where(
-        (F.col("ingest_ts") >= wall_clock(start)) & (F.col("ingest_ts") < wall_clock(end))
-    )
+    day_spec = replace(spec, since=start, until=end)
     extra = _carried_rows(carry, start) if carry is not None else None
-    windowed = windowed_samples(day_messages, thresholds, spec, extra_rows=extra)
+    windowed = windowed_samples(messages, thresholds, day_spec, extra_rows=extra)
     fresh = windowed.where(F.col("_carried").isNull()) if extra is not None else windowed
     alerts = render_alerts(
         alert_tuples(full_breach_windows(fresh, size=spec.size)).withColumn("day", F.lit(start.date())),

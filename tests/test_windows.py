@@ -163,3 +163,18 @@ def test_hot_group_of_copies_is_deduplicated_first(spark, sf0001):
     assert plan.bounds is not None
     got = sorted(tuple(r) for r in A.cpu_alerts(flooded, t, spec).collect())
     assert got == sorted(tuple(r) for r in A.cpu_alerts(m, t).collect())
+
+
+def test_file_sampling_keeps_results(spark, sf001, tmp_path):
+    """An input of many files is sampled a file at a time; alerts do not change."""
+    from hostalerts.plans.alerts import MIN_FILES_FOR_FILE_SAMPLING
+
+    path = str(tmp_path / "messages")
+    read_table(spark, sf001, "metric_messages").repartition(MIN_FILES_FOR_FILE_SAMPLING * 2).write.parquet(path)
+    many = spark.read.schema(read_table(spark, sf001, "metric_messages").schema).parquet(path)
+    assert len(many.inputFiles()) >= MIN_FILES_FOR_FILE_SAMPLING
+    t = read_table(spark, sf001, "host_threshold")
+    spec = A.AlertSpec(skew=SkewSplit(max_group_rows=40, sample_fraction=0.5, seed=4))
+    plan = A.skew_plan(many, spec)
+    assert plan.bounds is not None
+    assert sorted(A.cpu_alerts(many, t, spec).collect()) == sorted(jobs.cpu_alerts(spark, sf001).collect())
