@@ -194,16 +194,31 @@ def console_lines(df: DataFrame, column: str, prefix: str | None = None) -> Data
     return df.select(text.alias("line"))
 
 
-def print_stream(df: DataFrame, column: str, prefix: str | None = None, num_rows: int = 1000) -> StreamingQuery:
-    """Print each record of a stream to standard output, behind ``prefix``."""
-    return (
+def print_stream(
+    df: DataFrame,
+    column: str,
+    prefix: str | None = None,
+    num_rows: int = 1000,
+    checkpoint: str | None = None,
+    available_now: bool = False,
+) -> StreamingQuery:
+    """Print each record of a stream to standard output, behind ``prefix``.
+
+    Standard output is not replayable, so a restarted query may print a
+    micro-batch again; keep a folder or topic sink as the record of alerts.
+    """
+    writer = (
         console_lines(df, column, prefix)
         .writeStream.format("console")
         .option("truncate", "false")
         .option("numRows", str(num_rows))
         .outputMode("append")
-        .start()
     )
+    if checkpoint:
+        writer = writer.option("checkpointLocation", checkpoint)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
 
 
 def host_records_stream(messages: DataFrame, delay: str = REPEAT_DELAY) -> DataFrame:

@@ -58,3 +58,20 @@ def test_line_stream_text_and_parquet(spark):
     sink2, ckpt2 = os.path.join(root, "sink2"), os.path.join(root, "ckpt2")
     run_to_folder(line_stream(spark, pq_dir).select("line_no", "line"), sink2, ckpt2).awaitTermination()
     assert sorted((r.line_no, r.line) for r in read_folder(spark, sink2).collect()) == [(i, l) for i, l in enumerate(lines)]
+
+
+def test_console_sink_prints_prefixed_records(spark):
+    root = tempfile.mkdtemp(prefix="console-test-")
+    folder = os.path.join(root, "in")
+    os.makedirs(folder)
+    # Alert text made up for the test.
+    with open(os.path.join(folder, "a.txt"), "w", encoding="utf-8") as f:
+        f.write('{"ORACLE_SID":"s","HOSTNAME":"h"}\n')
+    from hostalerts.streaming.jobs import console_lines, print_stream
+
+    stream = spark.readStream.text(folder)
+    q = print_stream(stream, "value", prefix="alert", checkpoint=os.path.join(root, "ckpt"), available_now=True)
+    q.awaitTermination()
+    assert q.exception() is None
+    batch = console_lines(spark.read.text(folder), "value", "alert").collect()
+    assert [r.line for r in batch] == ['alert> {"ORACLE_SID":"s","HOSTNAME":"h"}']
