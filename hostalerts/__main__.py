@@ -7,6 +7,15 @@
 to ``PATH`` as Parquet.  ``list`` prints the job names.  Extra options:
 ``--quarantine PATH`` (alert job dropping malformed messages) and ``--day``
 with ``--carry`` (one run of the daily alert chain).
+
+The live alert job:
+
+    python -m hostalerts stream_alerts --input FOLDER --landing DIR --output SINK --checkpoint CKPT
+
+reads message files arriving in ``DIR`` (or ``--kafka SERVERS`` with
+``--topic``), takes thresholds from ``FOLDER`` and appends alerts to ``SINK``
+(or ``--to-topic`` on the same Kafka servers).  ``--available-now`` drains
+what has arrived and stops.
 """
 
 from __future__ import annotations
@@ -38,11 +47,19 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--quarantine", help="where to write unreadable messages")
     parser.add_argument("--day", help="arrival day for the daily alert run (YYYY-MM-DD)")
     parser.add_argument("--carry", help="carry folder written by the previous daily run")
+    parser.add_argument("--landing", help="folder where message files arrive (stream_alerts)")
+    parser.add_argument("--kafka", help="Kafka bootstrap servers (stream_alerts)")
+    parser.add_argument("--topic", default="osmonitor", help="message topic (stream_alerts)")
+    parser.add_argument("--to-topic", help="write alerts to this Kafka topic (stream_alerts)")
+    parser.add_argument("--checkpoint", help="checkpoint folder (stream_alerts)")
+    parser.add_argument("--available-now", action="store_true", help="drain and stop (stream_alerts)")
     args = parser.parse_args(argv)
 
     if args.job == "list":
         print("\n".join(job_names()))
         return 0
+    if args.job == "stream_alerts":
+        return _stream_alerts(parser, args)
     if not args.input or not args.output:
         parser.error("--input and --output are required")
     spark = build_session(f"hostalerts-{args.job}")
@@ -61,5 +78,28 @@ def main(argv: list[str] | None = None) -> int:
     return 0
 
 
+def _stream_alerts(parser: argparse.ArgumentParser, args) -> int:
+    from hostalerts.sources.messages import kafka_records, message_stream
+    from hostalerts.streaming.jobs import alerts_stream, run_to_folder, run_to_kafka
+
+    if not args.input or not args.checkpoint or not (args.landing or args.kafka):
+        parser.error("stream_alerts needs --input, --checkpoint and --landing or --kafka")
+    if not (args.output or args.to_topic):
+        parser.error("stream_alerts needs --output or --to-topic")
+    spark = build_session("hostalerts-stream-alerts")
+    thresholds = read_table(spark, args.input, "host_threshold")
+    if args.kafka:
+        messages = kafka_records(spark, args.kafka, args.topic)
+    else:
+        messages = message_stream(spark, args.landing, max_files_per_trigger=None)
+    alerts = alerts_stream(messages, thresholds, A.AlertSpec(topic=args.topic))
+    if args.to_topic:
+        query = run_to_kafka(alerts, args.kafka, args.to_topic, args.checkpoint)
+    else:
+        query = run_to_folder(alerts, args.output, args.checkpoint, available_now=args.available_now)
+    query.awaitTermination()
+    return 0
+
+
 if __name__ == "__main__":
     sys.exit(main())
