@@ -63,7 +63,8 @@ def _calls(
     fallback,
 ) -> Iterator[tuple[int, object, str]]:
     """Yield ``(index, result, status)`` with at most ``capacity`` calls pending."""
-    with cf.ThreadPoolExecutor(max_workers=capacity) as pool:
+    pool = cf.ThreadPoolExecutor(max_workers=capacity)
+    try:
         pending: deque = deque()
         it = iter(enumerate(requests))
 
@@ -97,6 +98,10 @@ def _calls(
                     raise TimeoutError(f"lookup of record {i} overran {timeout} s") from None
                 yield i, fallback, STATUS_TIMEOUT
             submit_next()
+    finally:
+        # Do not wait for calls that overran: they are answered already (or
+        # failed the task).  Queued calls are cancelled.
+        pool.shutdown(wait=False, cancel_futures=True)
 
 
 def _remaining(deadline: float | None) -> float | None:
