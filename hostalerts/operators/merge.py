@@ -69,13 +69,21 @@ def read_current(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.parquet(table).select(*CURRENT_COLUMNS)
 
 
-def merge_in_batches(spark: SparkSession, updates: DataFrame, table: str, batches: int = 2) -> DataFrame:
-    """Merge ``updates`` into the table in ``batches`` slices of
-    ``threshold_id`` and then once more whole (a re-run); return the table."""
-    slice_of = F.pmod(F.xxhash64(F.col("threshold_id")), F.lit(batches))
-    for b in range(batches):
-        upsert_current(spark, table, updates.where(slice_of == F.lit(b)))
-    upsert_current(spark, table, updates)
+def merge_in_batches(spark: SparkSession, updates: DataFrame, table: str) -> DataFrame:
+    """Merge ``updates`` into the table out of order, then again as a re-run.
+
+    The newer half of the edits (by ``updated_at``) is merged first, then the
+    older half, which must not displace it, then all edits once more, which
+    must change nothing.  Returns the final table.
+    """
+    middle = updates.agg(F.percentile_approx("updated_at", 0.5).alias("m")).first()["m"]
+    if middle is None:
+        upsert_current(spark, table, updates)
+    else:
+        cut = F.lit(middle.isoformat(sep=" ")).cast("timestamp_ntz")
+        upsert_current(spark, table, updates.where(F.col("updated_at") >= cut))
+        upsert_current(spark, table, updates.where(F.col("updated_at") < cut))
+        upsert_current(spark, table, updates)
     return read_current(spark, table)
 
 
