@@ -123,18 +123,24 @@ def attach_threshold_as_of(
     max_broadcast_rows: int = MAX_BROADCAST_ROWS,
     bound_rows: int | None = None,
     out: str = "threshold",
+    bounds: DataFrame | None = None,
 ) -> DataFrame:
     """Attach the threshold in force for the sample's host at ``clock``.
 
     Among rows with ``updated_at <= clock`` the greatest
     ``(updated_at, threshold_id)`` wins.  Rows written later never affect a
-    sample.  The join is an equi-join on hostname with the interval test as
-    a join condition; because intervals are disjoint, each sample matches at
-    most one row, so the output has exactly one row per sample.
+    sample.  While the table is small and no host has a long history, this is
+    a broadcast equi-join on hostname with the interval test as the join
+    condition; intervals are disjoint, so each sample matches at most one row.
+    Otherwise it is :func:`attach_threshold_as_of_ordered` (``bounds`` splits
+    hot hosts there).
     """
+    if as_of_needs_ordered_pass(thresholds, max_broadcast_rows, bound_rows, key):
+        # A long history on one host, or a table too large to broadcast: one
+        # ordered pass per host instead of probing every interval.
+        return attach_threshold_as_of_ordered(samples, thresholds, clock, key, default, null_value, bounds=bounds, out=out)
     iv = threshold_intervals(thresholds, key, null_value).withColumnRenamed(key, "_iv_key")
-    bound = thresholds.count() if bound_rows is None else bound_rows
-    iv = size_checked(iv, max_broadcast_rows, bound)
+    iv = F.broadcast(iv)
     t = F.col(clock)
     cond = (
         (F.col(key) == F.col("_iv_key"))
@@ -173,3 +179,98 @@ def null_safe_equal(left: list[Column], right: list[Column]) -> Column:
     for a, b in zip(left, right):
         cond = cond & a.eqNullSafe(b)
     return cond
+
+
+# Largest edit history of one host for which the interval join is used: a
+# sample probes every interval of its host, so a host with a long history
+# switches the lookup to the ordered pass below.
+MAX_INTERVALS_PER_HOST = 10_000
+
+
+def as_of_needs_ordered_pass(
+    thresholds: DataFrame,
+    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+    bound_rows: int | None = None,
+    key: str = "hostname",
+) -> bool:
+    """True when the as-of lookup must not be an interval join: the table is
+    too large to broadcast, or some host's history is too long to probe."""
+    bound = thresholds.count() if bound_rows is None else bound_rows
+    return bound > max_broadcast_rows or largest_history(thresholds, key) > MAX_INTERVALS_PER_HOST
+
+
+def largest_history(thresholds: DataFrame, key: str = "hostname") -> int:
+    """The most threshold rows any one host has (a partial aggregate)."""
+    top = thresholds.where(F.col(key).isNotNull()).groupBy(key).count().agg(F.max("count").alias("m")).first()
+    return int(top["m"] or 0) if top is not None else 0
+
+
+def attach_threshold_as_of_ordered(
+    samples: DataFrame,
+    thresholds: DataFrame,
+    clock: str = "ingest_ts",
+    key: str = "hostname",
+    default: int = DEFAULT_THRESHOLD,
+    null_value: int = NULL_THRESHOLD,
+    bounds: DataFrame | None = None,
+    out: str = "threshold",
+) -> DataFrame:
+    """The as-of lookup as one ordered pass per host, for any history length.
+
+    Samples and threshold rows of a host are merged in time order (a row
+    written at the sample's time comes first; among rows written together the
+    greatest id comes last) and each sample takes the last threshold row
+    before it.  ``bounds`` (``_b_<key>``, ``_bounds`` from
+    ``count_window.segment_bounds`` over the host and the clock) splits hot
+    hosts into time segments: within a segment the pass is a window; a
+    segment's starting threshold comes from a small table of each segment's
+    last row, carried over segments that have none.
+    """
+    marker = "_asof_kind"
+    ts = F.col("_asof_t")
+    edits = thresholds.where(F.col(key).isNotNull()).select(
+        F.col(key),
+        F.col("updated_at").alias("_asof_t"),
+        F.lit(0).alias(marker),
+        F.col("threshold_id").alias("_asof_id"),
+        F.coalesce(F.col("threshold"), F.lit(null_value)).alias("_asof_value"),
+    )
+    rows = samples.withColumn("_asof_t", F.col(clock)).withColumn(marker, F.lit(1)).withColumn(
+        "_asof_id", F.lit(None).cast("long")
+    ).withColumn("_asof_value", F.lit(None).cast("int"))
+    merged = rows.unionByName(edits, allowMissingColumns=True)
+    if bounds is not None:
+        merged = merged.join(F.broadcast(bounds), F.col(key).eqNullSafe(F.col(f"_b_{key}")), "left")
+        seg = F.coalesce(F.size(F.filter(F.col("_bounds"), lambda b: b <= ts)), F.lit(0))
+        merged = merged.withColumn("_asof_seg", seg).drop("_bounds", f"_b_{key}")
+    else:
+        merged = merged.withColumn("_asof_seg", F.lit(0))
+    order = [ts, F.col(marker), F.col("_asof_id")]
+    w = Window.partitionBy(key, "_asof_seg").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    merged = merged.withColumn("_asof_in_seg", F.last("_asof_value", ignorenulls=True).over(w))
+    result = merged.where(F.col(marker) == F.lit(1))
+    if bounds is not None:
+        # Each segment's last threshold row, then carried forward over the
+        # segments of the host: one row per segment, broadcast.
+        last_per_seg = (
+            merged.where(F.col(marker) == F.lit(0))
+            .groupBy(key, "_asof_seg")
+            .agg(F.max_by("_asof_value", F.struct(ts, F.col("_asof_id"))).alias("_seg_last"))
+        )
+        segs = result.select(key, "_asof_seg").distinct().unionByName(
+            last_per_seg.select(key, "_asof_seg")
+        ).distinct()
+        carry = segs.join(last_per_seg, [key, "_asof_seg"], "left")
+        before = Window.partitionBy(key).orderBy("_asof_seg").rowsBetween(Window.unboundedPreceding, -1)
+        carry = carry.select(
+            F.col(key).alias("_c_key"),
+            F.col("_asof_seg").alias("_c_seg"),
+            F.last("_seg_last", ignorenulls=True).over(before).alias("_asof_carry"),
+        )
+        result = result.join(
+            F.broadcast(carry), (F.col(key) == F.col("_c_key")) & (F.col("_asof_seg") == F.col("_c_seg")), "left"
+        )
+        value = F.coalesce(F.col("_asof_in_seg"), F.col("_asof_carry"))
+    else:
+        value = F.col("_asof_in_seg")
+    return result.withColumn(out, F.coalesce(value, F.lit(default))).select(*samples.drop(out).columns, out)

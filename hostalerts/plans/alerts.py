@@ -35,7 +35,12 @@ from hostalerts.constants import (
 from hostalerts.functions.values import effective_limit, safe_int
 from hostalerts.operators.alerts import alert_tuples, full_breach_windows, render_alerts
 from hostalerts.operators.count_window import SkewSplit, count_windows, segment_bounds
-from hostalerts.operators.lookup import MAX_BROADCAST_ROWS, attach_threshold, attach_threshold_as_of
+from hostalerts.operators.lookup import (
+    MAX_BROADCAST_ROWS,
+    as_of_needs_ordered_pass,
+    attach_threshold,
+    attach_threshold_as_of,
+)
 from hostalerts.operators.parse import parse_samples
 from hostalerts.session import materialize
 from hostalerts.sources.messages import distinct_offsets, spread_small_input, topic_records
@@ -97,9 +102,28 @@ def _records(messages: DataFrame, spec: AlertSpec) -> DataFrame:
     return records
 
 
-def with_thresholds(samples: DataFrame, thresholds: DataFrame, spec: AlertSpec) -> DataFrame:
+def host_bounds(messages: DataFrame, thresholds: DataFrame, spec: AlertSpec) -> DataFrame | None:
+    """Cut points of hosts that dominate the samples or the threshold history,
+    for the ordered as-of pass; None when no host can be hot."""
+    if spec.skew is None:
+        return None
+    if messages.count() + thresholds.count() <= spec.skew.max_group_rows:
+        return None
+    sampled, fraction = _sampled_records(messages, spec)
+    from_samples = _samples(sampled, spec).select("hostname", F.col("ingest_ts").alias("_t"))
+    from_edits = thresholds.sample(fraction, spec.skew.seed).select("hostname", F.col("updated_at").alias("_t"))
+    keyed = materialize(from_samples.unionByName(from_edits), "host-sample")
+    return segment_bounds(keyed, ("hostname",), "_t", replace(spec.skew, sample_fraction=fraction))
+
+
+def with_thresholds(
+    samples: DataFrame, thresholds: DataFrame, spec: AlertSpec, messages: DataFrame | None = None
+) -> DataFrame:
     if spec.thresholds == "as_of":
-        return attach_threshold_as_of(samples, thresholds, max_broadcast_rows=spec.max_broadcast_rows)
+        bounds = None
+        if messages is not None and as_of_needs_ordered_pass(thresholds, spec.max_broadcast_rows):
+            bounds = host_bounds(messages, thresholds, spec)
+        return attach_threshold_as_of(samples, thresholds, max_broadcast_rows=spec.max_broadcast_rows, bounds=bounds)
     if spec.thresholds == "latest":
         return attach_threshold(samples, thresholds, max_broadcast_rows=spec.max_broadcast_rows)
     raise ValueError(f"unknown threshold mode {spec.thresholds!r}")
@@ -189,7 +213,7 @@ def prepared_samples(messages: DataFrame, thresholds: DataFrame | None, spec: Al
     thresholds, ``threshold`` and ``lim``."""
     samples = _samples(spread_small_input(_records(messages, spec)), spec)
     if thresholds is not None:
-        samples = with_thresholds(samples, thresholds, spec)
+        samples = with_thresholds(samples, thresholds, spec, messages)
         samples = samples.withColumn("lim", effective_limit(F.col("threshold"), _clock(spec)))
     return samples.withColumn("v", safe_int(F.col("metric_value")))
 
