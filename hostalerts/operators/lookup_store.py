@@ -36,6 +36,17 @@ def bucket_of(key: str, buckets: int) -> int:
     return h % buckets
 
 
+# Keys per bucket a client holds in memory at most (about 100 MB of Python
+# objects); larger tables get more buckets.
+MAX_BUCKET_KEYS = 1_000_000
+
+
+def buckets_for(rows: int, minimum: int = 64) -> int:
+    """Bucket count so that no bucket holds more than ``MAX_BUCKET_KEYS`` keys
+    on average."""
+    return max(minimum, -(-rows // MAX_BUCKET_KEYS))
+
+
 def write_lookup_store(table: DataFrame, key: str, value: str, buckets: int, path: str | None = None) -> str:
     """Write ``(key, value)`` rows of ``table`` (keys unique, not null) as a
     bucketed store; return its folder."""

@@ -27,12 +27,18 @@ def with_global_position(
     order, and a value repeated in many rows is spread over many partitions.  The sorted rows are written once to the shared scratch folder so
     that counting and numbering read the same partitioning.
     """
-    n = num_partitions or df.sparkSession.sparkContext.defaultParallelism
     # A random tie-breaker lets the range partitioner split a value that
     # repeats in a large share of the rows; ties may take any order anyway.
     keyed = df.withColumn("_tie", F.rand(17))
     full_order = [*order, F.col("_tie")]
-    ranged = keyed.repartitionByRange(n, *full_order).sortWithinPartitions(*full_order).drop("_tie")
+    # Without num_partitions the range count is spark.sql.shuffle.partitions,
+    # sized for the data by the cluster's settings.
+    ranged = (
+        keyed.repartitionByRange(num_partitions, *full_order)
+        if num_partitions
+        else keyed.repartitionByRange(*full_order)
+    )
+    ranged = ranged.sortWithinPartitions(*full_order).drop("_tie")
     tagged = ranged.select(
         "*",
         F.spark_partition_id().alias("_part"),

@@ -125,14 +125,14 @@ def breach_flags(spark: SparkSession, folder: str) -> DataFrame:
     return s.select("msg_partition", "msg_offset", "v", "lim", (F.col("v") >= F.col("lim")).alias("breach"))
 
 
-LOOKUP_BUCKETS = 64
-
-
 def _threshold_store(spark: SparkSession, folder: str):
-    from hostalerts.operators.lookup_store import LookupStoreClient, write_lookup_store
+    from hostalerts.operators.lookup_store import LookupStoreClient, buckets_for, write_lookup_store
 
-    path = write_lookup_store(_last_match(_thresholds(spark, folder)), "hostname", "threshold", LOOKUP_BUCKETS)
-    return lambda: LookupStoreClient(path, LOOKUP_BUCKETS, default=DEFAULT_THRESHOLD)
+    thresholds = _thresholds(spark, folder)
+    # The raw row count bounds the number of hosts in the store.
+    buckets = buckets_for(thresholds.count())
+    path = write_lookup_store(_last_match(thresholds), "hostname", "threshold", buckets)
+    return lambda: LookupStoreClient(path, buckets, default=DEFAULT_THRESHOLD)
 
 
 def ordered_lookup(spark: SparkSession, folder: str, capacity: int = 20) -> DataFrame:
