@@ -102,20 +102,60 @@ def _records(messages: DataFrame, spec: AlertSpec) -> DataFrame:
     return records
 
 
-def host_bounds(messages: DataFrame, thresholds: DataFrame, spec: AlertSpec) -> DataFrame | None:
-    """Cut points of hosts that dominate the samples or the threshold history,
-    for the ordered as-of pass; None when no host can be hot."""
+def host_bounds(messages: DataFrame, thresholds: DataFrame | None, spec: AlertSpec) -> DataFrame | None:
+    """Cut points of hosts that dominate the samples (or the threshold
+    history, when given), keyed ``_b_hostname`` on the clock ``_t``; None
+    when no host can be hot."""
     if spec.skew is None:
         return None
-    if messages.count() + thresholds.count() <= spec.skew.max_group_rows:
+    rows = messages.count() + (thresholds.count() if thresholds is not None else 0)
+    if rows <= spec.skew.max_group_rows:
         return None
     sampled, fraction = _sampled_records(messages, spec)
-    from_samples = _samples(sampled, spec).select("hostname", F.col("ingest_ts").alias("_t"))
-    from_edits = thresholds.sample(fraction, spec.skew.seed).select("hostname", F.col("updated_at").alias("_t"))
-    keyed = materialize(from_samples.unionByName(from_edits), "host-sample")
+    keyed = _samples(sampled, spec).select("hostname", F.col("ingest_ts").alias("_t"))
+    if thresholds is not None:
+        from_edits = thresholds.sample(fraction, spec.skew.seed).select("hostname", F.col("updated_at").alias("_t"))
+        keyed = keyed.unionByName(from_edits)
+    keyed = materialize(keyed, "host-sample")
     return segment_bounds(keyed, ("hostname",), "_t", replace(spec.skew, sample_fraction=fraction))
 
 
+def silent_hosts(messages: DataFrame, gap_seconds: int = 6 * 3600, spec: AlertSpec = AlertSpec()) -> DataFrame:
+    """Each silence of a host: two consecutive readable samples of the host,
+    in arrival order, more than ``gap_seconds`` apart.
+
+    Columns ``hostname, last_seen, resumed, silent_seconds``.  Unreadable
+    messages and samples without a hostname are left out; a host still
+    silent at the end of the data is not reported, since it may yet resume.
+    Each sample's predecessor comes from a two-sample count window per host,
+    so a host holding most of the data is split like any hot key.
+    """
+    samples = _samples(spread_small_input(_records(messages, spec)), spec)
+    readable = samples.where(~F.col("malformed") & F.col("hostname").isNotNull())
+    windowed = count_windows(
+        readable.select("hostname", *ARRIVAL_ORDER),
+        keys=("hostname",),
+        order=ARRIVAL_ORDER,
+        values=("ingest_ts",),
+        size=2,
+        dedupe_on=OFFSET_KEY,
+        bounds=host_bounds(messages, None, spec),
+        clock="ingest_ts",
+    )
+    previous = F.col("win")[0]["ingest_ts"]
+    gap = F.unix_micros(F.col("ingest_ts").cast("timestamp")) - F.unix_micros(previous.cast("timestamp"))
+    return (
+        windowed.where(F.size("win") == F.lit(2))
+        .select(
+            "hostname",
+            previous.alias("last_seen"),
+            F.col("ingest_ts").alias("resumed"),
+            (gap / F.lit(1_000_000.0)).alias("silent_seconds"),
+        )
+        .where(F.col("silent_seconds") > F.lit(float(gap_seconds)))
+    )
+
+
 def with_thresholds(
     samples: DataFrame, thresholds: DataFrame, spec: AlertSpec, messages: DataFrame | None = None
 ) -> DataFrame:

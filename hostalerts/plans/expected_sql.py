@@ -288,6 +288,20 @@ SELECT oracle_sid, hostname,
 FROM alerting
 GROUP BY oracle_sid, hostname, run"""
 
+SILENT_HOSTS = "WITH" + _SAMPLES + """
+, readable AS (
+    SELECT hostname, ingest_ts,
+        lag(ingest_ts) OVER (
+            PARTITION BY hostname ORDER BY ingest_ts, msg_partition, msg_offset) AS last_seen
+    FROM samples
+    WHERE NOT malformed AND hostname IS NOT NULL
+)
+SELECT hostname, last_seen, ingest_ts AS resumed,
+    (epoch_us(ingest_ts) - epoch_us(last_seen)) / 1000000.0 AS silent_seconds
+FROM readable
+WHERE last_seen IS NOT NULL
+  AND (epoch_us(ingest_ts) - epoch_us(last_seen)) / 1000000.0 > 21600"""
+
 SORT_VALUES = """
 SELECT row_number() OVER (ORDER BY value ASC NULLS LAST) AS pos, value
 FROM events"""
@@ -339,6 +353,7 @@ BY_QUERY = {
     "sort_values": SORT_VALUES,
     "host_alert_daily": HOST_ALERT_DAILY,
     "alert_runs": ALERT_RUNS,
+    "silent_hosts": SILENT_HOSTS,
     "count_suffix": COUNT_SUFFIX,
     "token_lengths": TOKEN_LENGTHS,
 }

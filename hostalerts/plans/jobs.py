@@ -395,3 +395,9 @@ def alert_runs(spark: SparkSession, folder: str) -> DataFrame:
     """One row per incident: a run of consecutive alerting samples of a key,
     with its first and last alerting record, alert count, peak value and span."""
     return A.alert_runs(_messages(spark, folder), _thresholds(spark, folder))
+
+
+def silent_hosts(spark: SparkSession, folder: str, gap_seconds: int = 6 * 3600) -> DataFrame:
+    """Each stretch of more than ``gap_seconds`` in which a host sent no
+    readable sample: a dead agent raises no alert, so silence is reported."""
+    return A.silent_hosts(_messages(spark, folder), gap_seconds)

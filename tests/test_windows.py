@@ -178,3 +178,12 @@ def test_file_sampling_keeps_results(spark, sf001, tmp_path):
     plan = A.skew_plan(many, spec)
     assert plan.bounds is not None
     assert sorted(A.cpu_alerts(many, t, spec).collect()) == sorted(jobs.cpu_alerts(spark, sf001).collect())
+
+
+def test_silent_hosts_split_equals_plain(spark, sf001):
+    m = read_table(spark, sf001, "metric_messages")
+    plain = sorted(tuple(r) for r in A.silent_hosts(m, spec=A.AlertSpec(skew=None)).collect())
+    spec = A.AlertSpec(skew=SkewSplit(max_group_rows=30, sample_fraction=0.5, seed=6))
+    assert A.host_bounds(m, None, spec) is not None
+    assert sorted(tuple(r) for r in A.silent_hosts(m, spec=spec).collect()) == plain
+    assert plain
