@@ -195,8 +195,13 @@ def as_of_needs_ordered_pass(
 ) -> bool:
     """True when the as-of lookup must not be an interval join: the table is
     too large to broadcast, or some host's history is too long to probe."""
-    bound = thresholds.count() if bound_rows is None else bound_rows
-    return bound > max_broadcast_rows or largest_history(thresholds, key) > MAX_INTERVALS_PER_HOST
+    per_host = thresholds.groupBy(key).count()
+    stats = per_host.agg(
+        F.sum("count").alias("rows"),
+        F.max(F.when(F.col(key).isNotNull(), F.col("count"))).alias("longest"),
+    ).first()
+    rows = bound_rows if bound_rows is not None else int(stats["rows"] or 0)
+    return rows > max_broadcast_rows or int(stats["longest"] or 0) > MAX_INTERVALS_PER_HOST
 
 
 def largest_history(thresholds: DataFrame, key: str = "hostname") -> int:
