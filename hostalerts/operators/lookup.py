@@ -9,7 +9,7 @@ both sides on hostname and adaptive execution splits a hot host's partition.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hostalerts.constants import DEFAULT_THRESHOLD, NULL_THRESHOLD
@@ -174,13 +174,6 @@ def constant_lookup(
     return records.withColumn(out, hit.scalar())
 
 
-def null_safe_equal(left: list[Column], right: list[Column]) -> Column:
-    cond = F.lit(True)
-    for a, b in zip(left, right):
-        cond = cond & a.eqNullSafe(b)
-    return cond
-
-
 # Largest edit history of one host for which the interval join is used: a
 # sample probes every interval of its host, so a host with a long history
 # switches the lookup to the ordered pass below.
@@ -204,12 +197,6 @@ def as_of_needs_ordered_pass(
     return rows > max_broadcast_rows or int(stats["longest"] or 0) > MAX_INTERVALS_PER_HOST
 
 
-def largest_history(thresholds: DataFrame, key: str = "hostname") -> int:
-    """The most threshold rows any one host has (a partial aggregate)."""
-    top = thresholds.where(F.col(key).isNotNull()).groupBy(key).count().agg(F.max("count").alias("m")).first()
-    return int(top["m"] or 0) if top is not None else 0
-
-
 def attach_threshold_as_of_ordered(
     samples: DataFrame,
     thresholds: DataFrame,

@@ -7,7 +7,7 @@ from hostalerts.sources.messages import (
     topic_records,
     topic_values,
 )
-from hostalerts.sources.lines import line_stream, line_values
+from hostalerts.sources.lines import line_stream, line_values, socket_lines
 from hostalerts.sources.jdbc import jdbc_range_scan, select_where_equal
 
 __all__ = [
@@ -18,6 +18,7 @@ __all__ = [
     "message_stream",
     "read_table",
     "select_where_equal",
+    "socket_lines",
     "table_path",
     "topic_records",
     "topic_values",

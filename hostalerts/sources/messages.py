@@ -11,7 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hostalerts.constants import HOST_TOPIC, OFFSET_KEY
+from hostalerts.constants import HOST_TOPIC
 from hostalerts.schemas import MESSAGE_SCHEMA
 
 RECORD_COLUMNS = ("msg_partition", "msg_offset", "ingest_ts", "value")
