@@ -21,7 +21,7 @@ import zlib
 from dataclasses import dataclass, field, replace
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hostalerts.constants import (
@@ -357,6 +357,73 @@ def alert_runs(messages: DataFrame, thresholds: DataFrame, spec: AlertSpec = Ale
     )
 
 
+def threshold_edit_effect(
+    messages: DataFrame, thresholds: DataFrame, spec: AlertSpec = AlertSpec(), span_seconds: int = 86_400
+) -> DataFrame:
+    """Per threshold edit: the host's alerts in the ``span_seconds`` before the
+    edit and in the ``span_seconds`` from it on.
+
+    Alerts and three query points per edit (one span before, the edit time,
+    one span after) are merged per host in time order; the running count of
+    alerts at a query point is the number of alerts before it, so the two
+    counts are differences of running counts.  Hot hosts are split into time
+    segments, each starting from the total of the segments before it.
+    """
+    alerting = alerting_samples(messages, thresholds, spec)
+    alerts = alerting.select(
+        "hostname", F.col("ingest_ts").alias("_t"), F.lit(1).alias("_kind"), F.lit(None).cast("long").alias("_edit"),
+        F.lit(None).cast("int").alias("_q"),
+    ).where(F.col("hostname").isNotNull())
+    edits = thresholds.where(F.col("hostname").isNotNull())
+    span = F.expr(f"INTERVAL {int(span_seconds)} SECONDS")
+    queries = edits.select(
+        "hostname",
+        F.col("threshold_id").alias("_edit"),
+        F.explode(
+            F.array(
+                F.struct(F.lit(0).alias("q"), (F.col("updated_at") - span).alias("t")),
+                F.struct(F.lit(1).alias("q"), F.col("updated_at").alias("t")),
+                F.struct(F.lit(2).alias("q"), (F.col("updated_at") + span).alias("t")),
+            )
+        ).alias("_p"),
+    ).select("hostname", F.col("_p.t").alias("_t"), F.lit(0).alias("_kind"), "_edit", F.col("_p.q").alias("_q"))
+    merged = alerts.unionByName(queries)
+    bounds = host_bounds(messages, thresholds, spec)
+    if bounds is not None:
+        merged = merged.join(F.broadcast(bounds), F.col("hostname").eqNullSafe(F.col("_b_hostname")), "left")
+        seg = F.coalesce(F.size(F.filter(F.col("_bounds"), lambda b: b <= F.col("_t"))), F.lit(0))
+        merged = merged.withColumn("_seg", seg).drop("_bounds", "_b_hostname")
+    else:
+        merged = merged.withColumn("_seg", F.lit(0))
+    # Query points sort before alerts at the same instant: "before" excludes it.
+    w = Window.partitionBy("hostname", "_seg").orderBy("_t", "_kind").rowsBetween(Window.unboundedPreceding, 0)
+    merged = merged.withColumn("_run", F.sum("_kind").over(w))
+    points = merged.where(F.col("_kind") == F.lit(0))
+    if bounds is not None:
+        totals = merged.groupBy("hostname", "_seg").agg(F.sum("_kind").alias("_n"))
+        earlier = Window.partitionBy("hostname").orderBy("_seg").rowsBetween(Window.unboundedPreceding, -1)
+        offsets = totals.select(
+            F.col("hostname").alias("_o_host"), F.col("_seg").alias("_o_seg"),
+            F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_o_before"),
+        )
+        points = points.join(
+            F.broadcast(offsets), (F.col("hostname") == F.col("_o_host")) & (F.col("_seg") == F.col("_o_seg")), "left"
+        ).withColumn("_run", F.col("_run") + F.coalesce(F.col("_o_before"), F.lit(0)))
+    counts = points.groupBy("hostname", "_edit").agg(
+        F.max(F.when(F.col("_q") == 0, F.col("_run"))).alias("_c0"),
+        F.max(F.when(F.col("_q") == 1, F.col("_run"))).alias("_c1"),
+        F.max(F.when(F.col("_q") == 2, F.col("_run"))).alias("_c2"),
+    )
+    return edits.select("threshold_id", "hostname", "updated_at", "threshold").join(
+        counts.select(
+            F.col("_edit").alias("threshold_id"),
+            (F.col("_c1") - F.col("_c0")).cast("long").alias("alerts_before"),
+            (F.col("_c2") - F.col("_c1")).cast("long").alias("alerts_after"),
+        ),
+        "threshold_id",
+    )
+
+
 def key_carry(windowed: DataFrame, size: int = WINDOW_SIZE) -> DataFrame:
     """Per key, the values of its last ``size - 1`` samples, oldest first:
     what a later run needs to continue the key's windows.

@@ -302,6 +302,21 @@ FROM readable
 WHERE last_seen IS NOT NULL
   AND (epoch_us(ingest_ts) - epoch_us(last_seen)) / 1000000.0 > 21600"""
 
+THRESHOLD_EDIT_EFFECT = "WITH" + _SAMPLES + """
+, alert_times AS (
+    SELECT hostname, ingest_ts FROM windows
+    WHERE len(win) = 3 AND list_min(win) >= lim AND hostname IS NOT NULL
+)
+SELECT e.threshold_id, e.hostname, e.updated_at, e.threshold,
+    (SELECT count(*) FROM alert_times a
+     WHERE a.hostname = e.hostname
+       AND a.ingest_ts >= e.updated_at - INTERVAL 1 DAY AND a.ingest_ts < e.updated_at) AS alerts_before,
+    (SELECT count(*) FROM alert_times a
+     WHERE a.hostname = e.hostname
+       AND a.ingest_ts >= e.updated_at AND a.ingest_ts < e.updated_at + INTERVAL 1 DAY) AS alerts_after
+FROM host_threshold e
+WHERE e.hostname IS NOT NULL"""
+
 SORT_VALUES = """
 SELECT row_number() OVER (ORDER BY value ASC NULLS LAST) AS pos, value
 FROM events"""
@@ -354,6 +369,7 @@ BY_QUERY = {
     "host_alert_daily": HOST_ALERT_DAILY,
     "alert_runs": ALERT_RUNS,
     "silent_hosts": SILENT_HOSTS,
+    "threshold_edit_effect": THRESHOLD_EDIT_EFFECT,
     "count_suffix": COUNT_SUFFIX,
     "token_lengths": TOKEN_LENGTHS,
 }

@@ -401,3 +401,9 @@ def silent_hosts(spark: SparkSession, folder: str, gap_seconds: int = 6 * 3600)
     """Each stretch of more than ``gap_seconds`` in which a host sent no
     readable sample: a dead agent raises no alert, so silence is reported."""
     return A.silent_hosts(_messages(spark, folder), gap_seconds)
+
+
+def threshold_edit_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """Per threshold edit: the host's alerts in the day before and the day
+    after it, to show whether edits quiet or flood the alert stream."""
+    return A.threshold_edit_effect(_messages(spark, folder), _thresholds(spark, folder))

@@ -187,3 +187,13 @@ def test_silent_hosts_split_equals_plain(spark, sf001):
     assert A.host_bounds(m, None, spec) is not None
     assert sorted(tuple(r) for r in A.silent_hosts(m, spec=spec).collect()) == plain
     assert plain
+
+
+def test_threshold_edit_effect_split_equals_plain(spark, sf001):
+    m = read_table(spark, sf001, "metric_messages")
+    t = read_table(spark, sf001, "host_threshold")
+    plain = sorted(tuple(r) for r in A.threshold_edit_effect(m, t, A.AlertSpec(skew=None)).collect())
+    spec = A.AlertSpec(skew=SkewSplit(max_group_rows=30, sample_fraction=0.5, seed=8))
+    assert A.host_bounds(m, t, spec) is not None
+    assert sorted(tuple(r) for r in A.threshold_edit_effect(m, t, spec).collect()) == plain
+    assert any(r[4] or r[5] for r in plain)
