@@ -137,9 +137,10 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """Per document: _id, _mark, n_bytes, n_removed, n_spans and kept_bytes."""
     ship_package(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("long").alias("_id"), text_mark(F.col(text_col)).alias("_mark"), F.col(text_col).alias("text"))
-    ends = texts.select("_id").where("_id IS NOT NULL").approxQuantile("_id", [i / batches for i in range(1, batches)], 0.01)
+    shares = [i / batches for i in range(1, batches)]
+    ends = texts.agg(F.percentile_approx("_id", shares).alias("ends")).first()["ends"] if shares else []
     index, found, low = SuffixIndex(), None, None
-    for high in [*sorted(set(ends)), None]:
+    for high in [*sorted(set(ends or [])), None]:
         part = texts if low is None else texts.where(F.col("_id") > low)
         part = part if high is None else part.where(F.col("_id").isNull() | (F.col("_id") <= high))
         matches = index.add(part, last=high is None)
