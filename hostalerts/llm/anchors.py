@@ -11,7 +11,7 @@ from __future__ import annotations
 import numpy as np
 
 MATCH = 100
-SHORT = 32
+SHORT, WIDE = 32, 64
 REACH = MATCH - SHORT + 1
 PLACE_BITS = 20
 PART = 1 << PLACE_BITS
@@ -26,16 +26,32 @@ def scrambled(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-def windows(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the ``SHORT`` bytes and of the ``MATCH`` bytes that start at each place."""
-    hashes, size, short = BYTE[text], 1, None
+def hashes(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the ``SHORT`` and of the ``WIDE`` bytes that start at each place."""
+    wide, size, short = BYTE[text], 1, None
     for factor in FACTORS[:6]:
-        hashes = hashes[:-size] * factor + hashes[size:]
+        wide = wide[:-size] * factor + wide[size:]
         size *= 2
         if size == SHORT:
-            short = scrambled(hashes)
-    rest = MATCH - size
-    return short, scrambled(hashes[: len(text) - MATCH + 1] * FACTORS[7] + hashes[rest : rest + len(text) - MATCH + 1])
+            short = scrambled(wide)
+    return short, wide
+
+
+def stretch(wide: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hashes of what lies between places ``WIDE`` to twice as many bytes apart."""
+    return scrambled(wide[start] * FACTORS[7] + wide[end - WIDE])
+
+
+def covering(wide: np.ndarray, first: np.ndarray, last: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """Hashes of all that the windows from ``first`` to ``last`` cover, and of how
+    these lie around ``place``."""
+    whole = stretch(wide, first, first + MATCH) * FACTORS[8] + stretch(wide, last, last + MATCH)
+    return scrambled(whole) + (place - first).astype(np.uint64) * FACTORS[0] + (last - first).astype(np.uint64)
+
+
+def anchor(short: np.ndarray, first: int) -> int:
+    """The anchor of the window that starts at ``first``."""
+    return first + int((short[first : first + REACH] >> np.uint64(PLACE_BITS)).argmin())
 
 
 def runs(text: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -46,18 +62,17 @@ def runs(text: np.ndarray) -> tuple[np.ndarray, ...]:
         part = text[base : base + PART - 1]
         if len(part) < MATCH:
             break
-        short, whole = windows(part)
+        short, wide = hashes(part)
         least = (short & ~np.uint64(PART - 1)) | np.arange(len(short), dtype=np.uint64)
-        size = 1
+        size, count = 1, len(part) - MATCH + 1
         while 2 * size <= REACH:
             least = np.minimum(least[:-size], least[size:])
             size *= 2
         rest = REACH - size
-        at = (np.minimum(least[: len(whole)], least[rest : rest + len(whole)]) & np.uint64(PART - 1)).astype(np.int64)
+        at = (np.minimum(least[:count], least[rest : rest + count]) & np.uint64(PART - 1)).astype(np.int64)
         first = np.flatnonzero(np.concatenate([[True], at[1:] != at[:-1]]))
         last = np.append(first[1:], len(at)) - 1
-        covered = scrambled(whole[first] * FACTORS[8] + whole[last]) + (at[first] - first).astype(np.uint64) * FACTORS[0] + (last - first).astype(np.uint64)
-        found.append((short[at[first]], covered, first + base, last + base))
+        found.append((short[at[first]], covering(wide, first, last, at[first]), first + base, last + base))
     if not found:
         return tuple(np.zeros(0, t) for t in (np.uint64, np.uint64, np.int64, np.int64))
     return tuple(map(np.concatenate, zip(*found)))

@@ -9,8 +9,8 @@ suffix array, sorted tables of its suffixes, cut down to those that start at anc
 of earlier batches; neighbours with equal beginnings are matches.  Arrays of about
 equal size are merged into one, so a growing corpus keeps few of them.
 
-Where a match ends inside an entry, each of the entry's strings is looked up on its
-own.  Within a task only the first of equal entries is sent on, so a passage that
+Where a match ends inside an entry, the entry's strings are looked up in small groups
+and, where it ends inside a group, one by one.  Within a task only the first of equal entries is sent on, so a passage that
 stands in every document makes a row a task, not one a document.
 
 Defined cases: texts are compared as UTF-8; null is empty; documents under 100 bytes
@@ -25,18 +25,24 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hostalerts.llm.anchors import MATCH, runs, windows
+from hostalerts.llm.anchors import MATCH, anchor, covering, hashes, runs, stretch
 from hostalerts.llm.rows import text_mark
 from hostalerts.session import materialize
 from hostalerts.shipping import ship_package
 
 DOC = ["_id", "_mark"]
+GROUP = 8
 ENTRY = "_id long, _mark long, key long, cover long, first long, last long, known boolean"
 
 
+def _short_mark(text: Column) -> Column:
+    """Tells apart the few rows that may share an id, in three bytes of each entry."""
+    return F.pmod(text_mark(text), F.lit(1 << 24))
+
+
 def _text_bytes(text) -> np.ndarray:
     return np.frombuffer(text.encode("utf-8", "replace") if isinstance(text, str) else b"", np.uint8)
 
@@ -79,17 +85,32 @@ def _at_anchors(text: np.ndarray, spans) -> tuple[np.ndarray, ...]:
     return runs(text)
 
 
-def _each_string(text: np.ndarray, spans) -> tuple[np.ndarray, ...]:
+def _starts(spans) -> tuple[np.ndarray, np.ndarray]:
+    """Every window start in the spans, in order, and the number of its span."""
+    first, last = np.array(sorted((s["first"], s["last"]) for s in spans)).T
+    sizes = last - first + 1
+    return np.arange(sizes.sum()) + np.repeat(first - (np.cumsum(sizes) - sizes), sizes), np.repeat(np.arange(len(first)), sizes)
+
+
+def _by_groups(text: np.ndarray, spans) -> tuple[np.ndarray, ...]:
+    """The windows in the spans by up to ``GROUP`` neighbours, counted from their
+    anchor; a group's key is what all of its windows share."""
+    short, wide = hashes(text)
+    starts, span = _starts(spans)
+    anchors = np.array([anchor(short, s["first"]) for s in sorted(spans, key=lambda s: (s["first"], s["last"]))])[span]
+    group = (anchors - starts) // GROUP
+    first = np.flatnonzero(np.concatenate([[True], (group[1:] != group[:-1]) | (span[1:] != span[:-1])]))
+    last = np.append(first[1:], len(starts)) - 1
+    latest = anchors[first] - GROUP * group[first]
+    key = stretch(wide, latest, latest - GROUP + 1 + MATCH)
+    return key, covering(wide, starts[first], starts[last], latest), starts[first], starts[last]
+
+
+def _one_by_one(text: np.ndarray, spans) -> tuple[np.ndarray, ...]:
     """Every string of ``MATCH`` bytes that starts in one of the spans."""
-    starts = np.concatenate([np.arange(s["first"], s["last"] + 1) for s in spans])
-    starts.sort()
-    found = [np.zeros((2, 0), np.uint64)]
-    for s in spans:
-        short, whole = windows(text[s["first"] : s["last"] + MATCH])
-        found.append(np.stack([whole, short[: len(whole)]]))
-    order = np.argsort(np.concatenate([np.arange(s["first"], s["last"] + 1) for s in spans]), kind="stable")
-    whole, short = np.concatenate(found, 1)[:, order]
-    return whole, short, starts, starts
+    short, wide = hashes(text)
+    starts, _ = _starts(spans)
+    return stretch(wide, starts, starts + MATCH), short[starts], starts, starts
 
 
 def _merged(entries: DataFrame) -> DataFrame:
@@ -136,7 +157,7 @@ class SuffixIndex:
 def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", batches: int = 2) -> DataFrame:
     """Per document: _id, _mark, n_bytes, n_removed, n_spans and kept_bytes."""
     ship_package(docs.sparkSession)
-    texts = docs.select(F.col(id_col).cast("long").alias("_id"), text_mark(F.col(text_col)).alias("_mark"), F.col(text_col).alias("text"))
+    texts = docs.select(F.col(id_col).cast("long").alias("_id"), _short_mark(F.col(text_col)).alias("_mark"), F.col(text_col).alias("text"))
     shares = [i / batches for i in range(1, batches)]
     ends = texts.agg(F.percentile_approx("_id", shares).alias("ends")).first()["ends"] if shares else []
     index, found, low = SuffixIndex(), None, None
@@ -147,11 +168,14 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         found, low = matches if found is None else found.unionByName(matches), high
 
     span = F.struct("first", "last")
-    unsure = found.where("open AND NOT again").groupBy(*DOC).agg(F.collect_set(span).alias("spans"))
-    same = texts["_id"].eqNullSafe(unsure["_id"]) & (texts["_mark"] == unsure["_mark"])
-    inside = texts.join(unsure, same).select(texts["_id"], texts["_mark"], "text", "spans")
-    strings = _merged(inside.mapInPandas(lambda b: _entries(b, _each_string), ENTRY)).where("again")
-    spans = found.where("again AND NOT old").select(*DOC, "first", "last").unionByName(strings.select(*DOC, "first", "last"))
+    spans = found.where("again AND NOT old").select(*DOC, "first", "last")
+    for split in (_by_groups, _one_by_one):
+        unsure = found.where("open AND NOT again").groupBy(*DOC).agg(F.collect_set(span).alias("spans"))
+        same = texts["_id"].eqNullSafe(unsure["_id"]) & (texts["_mark"] == unsure["_mark"])
+        inside = texts.join(unsure, same).select(texts["_id"], texts["_mark"], "text", "spans")
+        found = _merged(inside.mapInPandas(lambda b, split=split: _entries(b, split), ENTRY))
+        found = materialize(found.where("again OR open"), "closer-look")
+        spans = spans.unionByName(found.where("again").select(*DOC, "first", "last"))
     spans = materialize(spans.groupBy(*DOC).agg(F.collect_list(span).alias("spans")), "repeated-spans")
 
     def cut(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -184,6 +208,6 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
     changed = repeated_spans(docs, id_col, text_col).where("n_removed > 0").dropDuplicates(DOC)
     changed = materialize(changed.select(*DOC, readable("kept_bytes").alias("_kept")), "cut-texts")
-    same = docs[id_col].eqNullSafe(changed["_id"]) & (text_mark(docs[text_col]) == changed["_mark"])
+    same = docs[id_col].eqNullSafe(changed["_id"]) & (_short_mark(docs[text_col]) == changed["_mark"])
     text = F.coalesce(changed["_kept"], docs[text_col]).alias(text_col)
     return docs.join(changed, same, "left").select(*[text if c == text_col else docs[c] for c in docs.columns])
