@@ -26,8 +26,10 @@ from __future__ import annotations
 import codecs
 import json
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate
 
 import pyarrow as pa
 import regex
@@ -86,7 +88,7 @@ class ByteBpe:
         self.specials = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         self.piece = Memory(lambda piece: tuple(self.stream_piece(piece.encode())))
         # What stands between two cuts, with the blank before it.
-        self.chunk = Memory(lambda chunk: tuple(i for piece in self.split(" " + chunk) for i in self.piece[piece]))
+        self.chunk = Memory(lambda chunk: b"".join(array("i", self.piece[p]).tobytes() for p in self.split(" " + chunk)))
 
     def merge(self, piece: bytes) -> list[int]:
         """Apply the merges to one piece, earliest rule first, leftmost first."""
@@ -115,11 +117,11 @@ class ByteBpe:
                 at += size
                 yield token
 
-    def encode(self, text: str) -> Iterator[tuple[int, ...]]:
-        """Token ids in runs, as soon as they are final."""
+    def encode(self, text: str) -> Iterator[bytes]:
+        """Token ids (4 bytes each) in runs, as soon as they are final."""
         for part in self.specials.split(text) if self.specials else [text]:
             if part in self.special:
-                yield (self.special[part],)
+                yield array("i", [self.special[part]]).tobytes()
                 continue
             at, opening = 0, True
             while at < len(part):
@@ -127,7 +129,7 @@ class ByteBpe:
                 end = cut.start() if cut else len(part)
                 chunks = CUT.split(part[at:end])
                 if opening:
-                    yield from map(self.piece.__getitem__, self.split(chunks.pop(0)))
+                    yield from (array("i", self.piece[p]).tobytes() for p in self.split(chunks.pop(0)))
                 yield from map(self.chunk.__getitem__, chunks)
                 at, opening = end + 1, False
 
@@ -167,12 +169,11 @@ def encode(docs: DataFrame, vocabulary_file: str, text_col: str = "text", ids_co
         vocabulary = file.read()
 
     def rows(batch: pa.RecordBatch) -> pa.Array:
-        model, sizes, ids = _model(vocabulary), [0], []
-        for text in batch.column(text_col):
-            for run in model.encode(text.as_py() or ""):
-                ids += run
-            sizes.append(len(ids))
-        return pa.ListArray.from_arrays(pa.array(sizes, pa.int32()), pa.array(ids, pa.int32()))
+        model = _model(vocabulary)
+        coded = [b"".join(model.encode(text.as_py() or "")) for text in batch.column(text_col)]
+        ends = list(accumulate((len(c) // 4 for c in coded), initial=0))
+        ids = pa.Array.from_buffers(pa.int32(), ends[-1], [None, pa.py_buffer(b"".join(coded))])
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids)
 
     return _with_column(docs, ids_col, ArrayType(IntegerType()), rows)
 
@@ -184,6 +185,9 @@ def decode(tokens: DataFrame, vocabulary_file: str, ids_col: str = "ids", text_c
 
     def rows(batch: pa.RecordBatch) -> pa.Array:
         model = _model(vocabulary)
-        return pa.array(["".join(model.decode(ids.as_py() or [])) for ids in batch.column(ids_col)], pa.string())
+        lists = batch.column(ids_col)
+        ends, ids = lists.offsets.to_pylist(), lists.values.to_numpy(zero_copy_only=False)
+        texts = ["".join(model.decode(ids[a:b].tolist())) for a, b in zip(ends, ends[1:])]
+        return pa.array(texts, pa.string())
 
     return _with_column(tokens, text_col, StringType(), rows)
