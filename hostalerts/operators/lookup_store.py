@@ -6,16 +6,16 @@ interface, a bounded number of calls in flight, replies in input order.  This
 module gives them a store to call: Spark writes the lookup table into
 ``buckets`` folders by a hash of the key, and a client opened once per task
 reads only the bucket files its records touch (with Arrow), keeping them for
-the rest of the task.  The table reaches the tasks through the shared folder,
+the rest of the task while there is room.  The table reaches the tasks through the shared folder,
 never through the driver, and each task holds at most the buckets it needs.
 """
 
 from __future__ import annotations
 
-import glob
-import os
+import re
 
-import pyarrow.parquet as pq
+import pyarrow.dataset as ds
+import pyarrow.fs as pafs
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -76,6 +76,11 @@ class LookupStoreClient:
         self.loaded: dict[int, dict] = {}
 
     def __enter__(self):
+        # Spark writes local paths as file:/x, which Arrow does not read as a URI.
+        local = re.sub("^file:/+", "/", self.path)
+        self.files, self.root = (pafs.LocalFileSystem(), local) if local.startswith("/") else pafs.FileSystem.from_uri(self.path)
+        if self.files.get_file_info(self.root).type != pafs.FileType.Directory:
+            raise FileNotFoundError(f"no lookup store at {self.path}")
         return self
 
     def __exit__(self, *exc):
@@ -85,9 +90,12 @@ class LookupStoreClient:
     def _bucket(self, b: int) -> dict:
         if b not in self.loaded:
             entries: dict = {}
-            for f in glob.glob(os.path.join(self.path, f"bucket={b}", "*.parquet")):
-                t = pq.read_table(f, columns=["k", "v"])
+            folder = f"{self.root}/bucket={b}"
+            if self.files.get_file_info(folder).type == pafs.FileType.Directory:
+                t = ds.dataset(folder, filesystem=self.files, format="parquet").to_table(columns=["k", "v"])
                 entries.update(zip(t.column("k").to_pylist(), t.column("v").to_pylist()))
+            while self.loaded and len(entries) + sum(map(len, self.loaded.values())) > MAX_BUCKET_KEYS:
+                del self.loaded[next(iter(self.loaded))]
             self.loaded[b] = entries
         return self.loaded[b]
 

@@ -143,14 +143,16 @@ def silent_hosts(messages: DataFrame, gap_seconds: int = 6 * 3600, spec: AlertSp
         clock="ingest_ts",
     )
     previous = F.col("win")[0]["ingest_ts"]
-    gap = F.unix_micros(F.col("ingest_ts").cast("timestamp")) - F.unix_micros(previous.cast("timestamp"))
+    # Subtracted as wall-clock times, which no session zone's clock change moves.
+    gap = F.col("ingest_ts") - previous
+    seconds = sum(F.extract(F.lit(unit), gap) * n for unit, n in (("DAY", 86400), ("HOUR", 3600), ("MINUTE", 60), ("SECOND", 1)))
     return (
         windowed.where(F.size("win") == F.lit(2))
         .select(
             "hostname",
             previous.alias("last_seen"),
             F.col("ingest_ts").alias("resumed"),
-            (gap / F.lit(1_000_000.0)).alias("silent_seconds"),
+            seconds.cast("double").alias("silent_seconds"),
         )
         .where(F.col("silent_seconds") > F.lit(float(gap_seconds)))
     )

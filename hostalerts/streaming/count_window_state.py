@@ -17,7 +17,7 @@ ship_by_value(__name__)
 
 STATE_SCHEMA = T.StructType(
     [
-        T.StructField("last_order", T.StringType()),
+        T.StructField("last_offsets", T.StringType()),
         T.StructField("count", T.LongType()),
         T.StructField("tail", T.StringType()),
     ]
@@ -43,22 +43,22 @@ def make_window_function(size: int, order: tuple[str, ...], values: tuple[str, .
         frames = list(batches)
         rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
         if state.exists:
-            last_order_text, count, tail_text = state.get
-            stored = json.loads(last_order_text)
-            last_order = tuple(stored) if stored is not None else None
-            tail = json.loads(tail_text)
+            offsets_text, count, tail_text = state.get
+            last_offsets, tail = json.loads(offsets_text), json.loads(tail_text)
         else:
-            last_order, count, tail = None, 0, []
+            last_offsets, count, tail = {}, 0, []
         ords = [_as_int(rows[c]) for c in order]
         idx = np.lexsort(ords[::-1]) if len(rows) > 1 else np.arange(len(rows))
         ordered = list(zip(*[o[idx].tolist() for o in ords]))
         payload = list(zip(*[rows[c].to_numpy()[idx] for c in values]))
         wins, positions, keep = [], [], []
         for j, ov in enumerate(ordered):
-            if last_order is not None and ov <= last_order:
-                # A repeat of a record already placed (same or older position).
+            # Each topic partition is read in offset order, so only a repeat can
+            # be at or below the last offset of its own partition.
+            partition, offset = str(ov[-2]), ov[-1]
+            if offset <= last_offsets.get(partition, -1):
                 continue
-            last_order = ov
+            last_offsets[partition] = offset
             count += 1
             tail.append({c: _plain(x) for c, x in zip(values, payload[j])})
             if len(tail) > size:
@@ -67,7 +67,7 @@ def make_window_function(size: int, order: tuple[str, ...], values: tuple[str, .
             positions.append(count)
             keep.append(idx[j])
         kept_tail = tail[-(size - 1):] if size > 1 else []
-        state.update((json.dumps(list(last_order)) if last_order is not None else "null", count, json.dumps(kept_tail)))
+        state.update((json.dumps(last_offsets), count, json.dumps(kept_tail)))
         if not keep:
             return
         picked = np.asarray(keep)
@@ -92,7 +92,8 @@ def count_windows_stream(
     Output: ``passthrough`` columns, ``win`` (``array<struct<values>>``,
     oldest first) and ``pos`` (position within the key, from 1).  Within a
     micro-batch rows are sorted by ``order``; across micro-batches a later
-    batch counts as newer, so batches must follow arrival order.  ``keys``
+    batch counts as newer.  ``order`` ends in the topic partition and the offset,
+    by which repeated deliveries are told from late ones.  ``keys``
     must be among ``passthrough`` to appear in the output.
     """
     schema = df.schema

@@ -24,10 +24,6 @@ from hostalerts.session import materialize
 from hostalerts.sources.messages import topic_records
 from hostalerts.streaming.count_window_state import count_windows_stream
 
-# Repeats of an offset arrive within this delay of the first delivery; the
-# dedupe state of the stateless jobs keeps offsets for this long.
-REPEAT_DELAY = "10 minutes"
-
 
 def _clock(spec: AlertSpec):
     if spec.clock == "wall":
@@ -80,23 +76,28 @@ def alerts_stream(messages: DataFrame, thresholds: DataFrame, spec: AlertSpec =
     return render_alerts(alert_tuples(full_breach_windows(windowed, size=spec.size, slide=spec.slide)))
 
 
-def _distinct_offsets_stream(records: DataFrame, delay: str) -> DataFrame:
+def _distinct_offsets_stream(records: DataFrame, forget_after: str | None) -> DataFrame:
+    # Without a delay every offset is remembered, and no first delivery is ever
+    # dropped, however late.  With one, the state is bounded, but records that
+    # arrive later than that behind the newest are lost.
+    if forget_after is None:
+        return records.dropDuplicates([*OFFSET_KEY])
     # The arrival time is part of the key so the state can forget offsets
     # older than the watermark; a repeat is an identical row, so it carries the
     # same time.  Watermarks need a zoned timestamp: the stored wall clock is
     # read in the session zone, which only shifts it uniformly.
     timed = records.withColumn("_event_ts", F.col("ingest_ts").cast("timestamp"))
-    deduped = timed.withWatermark("_event_ts", delay).dropDuplicates([*OFFSET_KEY, "_event_ts"])
+    deduped = timed.withWatermark("_event_ts", forget_after).dropDuplicates([*OFFSET_KEY, "_event_ts"])
     return deduped.drop("_event_ts")
 
 
 def enrich_stream(
     messages: DataFrame,
     thresholds: DataFrame,
-    delay: str = REPEAT_DELAY,
+    forget_after: str | None = None,
 ) -> DataFrame:
     """Every arriving host sample, parsed, with its host's threshold."""
-    records = _distinct_offsets_stream(topic_records(messages, HOST_TOPIC), delay)
+    records = _distinct_offsets_stream(topic_records(messages, HOST_TOPIC), forget_after)
     samples = parse_samples(records)
     return _attach_static(samples, static_thresholds(thresholds)).select(*samples.columns)
 
@@ -112,9 +113,9 @@ def person_lookup_batch(person: DataFrame, name: str = "zhe") -> Callable[[DataF
     return lookup
 
 
-def db_records_stream(messages: DataFrame, delay: str = REPEAT_DELAY) -> DataFrame:
+def db_records_stream(messages: DataFrame, forget_after: str | None = None) -> DataFrame:
     """Database-metrics records, each offset once; the body is never read."""
-    return _distinct_offsets_stream(topic_records(messages, DB_TOPIC), delay)
+    return _distinct_offsets_stream(topic_records(messages, DB_TOPIC), forget_after)
 
 
 def run_to_folder(
@@ -158,15 +159,15 @@ def run_to_kafka(
     topic: str,
     checkpoint: str,
     value: str = "alert",
-    key: str | None = "msg_offset",
+    key: tuple[str, ...] = OFFSET_KEY,
 ) -> StreamingQuery:
     """Append ``stream`` to a Kafka topic: ``value`` becomes the message body,
-    ``key`` (if any) its key.  Spark's Kafka sink is at-least-once; consumers
+    the values of ``key``, joined by ``-``, its key.  Spark's Kafka sink is at-least-once; consumers
     that need each alert once deduplicate on the key.  Needs the Kafka
     connector on the classpath."""
     cols = [F.col(value).cast("string").alias("value")]
-    if key is not None:
-        cols.append(F.col(key).cast("string").alias("key"))
+    if key:
+        cols.append(F.concat_ws("-", *[F.col(c).cast("string") for c in key]).alias("key"))
     return (
         stream.select(*cols)
         .writeStream.format("kafka")
@@ -198,7 +199,6 @@ def print_stream(
     df: DataFrame,
     column: str,
     prefix: str | None = None,
-    num_rows: int = 1000,
     checkpoint: str | None = None,
     available_now: bool = False,
 ) -> StreamingQuery:
@@ -211,7 +211,7 @@ def print_stream(
         console_lines(df, column, prefix)
         .writeStream.format("console")
         .option("truncate", "false")
-        .option("numRows", str(num_rows))
+        .option("numRows", str(2**31 - 1))
         .outputMode("append")
     )
     if checkpoint:
@@ -221,9 +221,9 @@ def print_stream(
     return writer.start()
 
 
-def host_records_stream(messages: DataFrame, delay: str = REPEAT_DELAY) -> DataFrame:
+def host_records_stream(messages: DataFrame, forget_after: str | None = None) -> DataFrame:
     """Host-sample records, each offset once."""
-    return _distinct_offsets_stream(topic_records(messages, HOST_TOPIC), delay)
+    return _distinct_offsets_stream(topic_records(messages, HOST_TOPIC), forget_after)
 
 
 def refreshing_enrich_batch(load_thresholds: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame], DataFrame]:

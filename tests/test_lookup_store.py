@@ -1,5 +1,6 @@
 """The bucketed lookup store answers like the table it was written from."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from hostalerts.operators.lookup_store import LookupStoreClient, bucket_of, write_lookup_store
@@ -17,9 +18,12 @@ def test_store_round_trip(spark, tmp_path):
     rows = [(f"h{i}", i) for i in range(300)] + [("H1", 77), ("h1 ", 78), ("zero", None)]
     table = spark.createDataFrame(rows, "hostname string, threshold int")
     path = write_lookup_store(table, "hostname", "threshold", 8, str(tmp_path / "store"))
-    with LookupStoreClient(path, 8, default=85) as client:
-        for name, value in rows:
-            assert client.lookup(name) == value
-        assert client.lookup("missing") == 85
-        assert client.lookup(None) == 85
-        assert len(client.loaded) <= 8
+    for place in (path, f"file:{path}", f"file://{path}"):
+        with LookupStoreClient(place, 8, default=85) as client:
+            for name, value in rows:
+                assert client.lookup(name) == value
+            assert client.lookup("missing") == 85
+            assert client.lookup(None) == 85
+            assert len(client.loaded) <= 8
+    with pytest.raises(FileNotFoundError):
+        LookupStoreClient(f"{path}-gone", 8).__enter__()

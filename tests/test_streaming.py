@@ -9,9 +9,10 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from hostalerts.constants import ARRIVAL_ORDER, SAMPLE_KEY
+from hostalerts.constants import ARRIVAL_ORDER, HOST_TOPIC, OFFSET_KEY, SAMPLE_KEY
+from hostalerts.sources.messages import message_stream, topic_records
 from hostalerts.streaming.count_window_state import count_windows_stream
-from hostalerts.streaming.jobs import read_folder, run_to_folder
+from hostalerts.streaming.jobs import enrich_stream, read_folder, run_to_folder, windows_stream
 
 SCHEMA = "msg_partition int, msg_offset long, ingest_ts timestamp_ntz, oracle_sid string, hostname string, v int"
 
@@ -53,3 +54,24 @@ def test_windows_span_batches_and_restarts(spark):
         run_to_folder(windows, sink, ckpt).awaitTermination()
     got = {(r.msg_partition, r.msg_offset): list(r.win) for r in read_folder(spark, sink).collect()}
     assert got == _model([r for b in batches for r in b])
+
+
+def test_late_partitions_lose_no_record(spark, sf0001, tmp_path):
+    """Topic partitions land one after another, so most records are late."""
+    messages = spark.read.parquet(f"{sf0001}/metric_messages.parquet")
+    thresholds = spark.read.parquet(f"{sf0001}/host_threshold.parquet")
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    jobs = {"enriched": lambda m: enrich_stream(m, thresholds), "windows": lambda m: windows_stream(m, None).drop("win")}
+    for turn in range(4):
+        part = messages.where(F.col("msg_partition") % 4 == turn)
+        part.coalesce(1).write.parquet(str(tmp_path / f"staged{turn}"))
+        file = next((tmp_path / f"staged{turn}").glob("*.parquet"))
+        shutil.copy2(file, landing / f"{turn}.parquet")
+        for name, job in jobs.items():  # each turn restarts from the checkpoint
+            stream = message_stream(spark, str(landing), max_files_per_trigger=1)
+            run_to_folder(job(stream), str(tmp_path / name), str(tmp_path / f"{name}-ckpt")).awaitTermination()
+    sent = topic_records(messages, HOST_TOPIC).select(*OFFSET_KEY).distinct()
+    for name in jobs:
+        found = read_folder(spark, str(tmp_path / name)).select(*OFFSET_KEY)
+        assert found.count() == sent.count() and found.exceptAll(sent).isEmpty()
