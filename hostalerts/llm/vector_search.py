@@ -86,12 +86,13 @@ def nearest(
     if len(pivots):
         pivots = pivots[np.random.default_rng(0).permutation(len(pivots))[:wanted]]
         pivots /= np.linalg.norm(pivots, axis=1)[:, None]
+    asked = asked.where(F.size("vector") == pivots.shape[1])
     ship_package(spark)
     shared = spark.sparkContext.broadcast(pivots)
 
     def order(batches: Iterator[pd.DataFrame], count: int) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            if len(batch):
+            if len(batch) and len(shared.value):
                 yield batch.assign(pivots=list(nearest_pivots(np.stack(batch["vector"]), shared.value, count)))
 
     ordered = "vec_id long, vector array<double>, pivots array<int>"
