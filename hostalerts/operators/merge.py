@@ -40,7 +40,9 @@ def _bucket(buckets: int):
 def _read_existing(spark: SparkSession, table: str) -> DataFrame | None:
     try:
         return spark.read.parquet(table)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
