@@ -4,9 +4,10 @@ Texts are sets of distinct five-word shingles.  Equal sets become one node.  One
 hash per shingle, dealt to bins, gives a node its sketch; bins left empty borrow from
 others.  Nodes that agree in a band of bins meet in a bucket, where all are compared
 with one hub, not with each other.  A pair is linked only if the full sets are as
-similar as asked.  Then each bucket gets another hub, for nodes not yet in its
-component, until a round finds no new link.  Two sets at the limit of 0.85 share no
-bucket once in about two million cases.
+similar as asked.  The hub then leaves its bucket, and further hubs, more each round
+and from different components, meet the nodes not yet in their component, until every
+bucket is down to one component.  So no link between nodes of a bucket is lost.  Two
+sets at the limit of 0.85 share no bucket once in about two million cases.
 
 Components come from repeated passing on of the least id between neighbours and
 their neighbours, in tables, never on the driver.
@@ -107,18 +108,26 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     texts = docs.select(F.col(id_col).cast("long").alias("node"), F.col(text_col).alias("text")).join(wanted, "node", "left_semi")
     texts = materialize(texts.mapInPandas(sets, "node long, shingles binary").dropDuplicates(["node"]), "shingle-sets")
 
-    links, label, turn = None, None, 0
+    links, label, tried, turn = None, None, None, 0
     while True:
-        members = posted if label is None else posted.join(label, "node", "left")
-        members = members.withColumn("component", F.coalesce("component", "node") if label is not None else F.col("node"))
-        lot = F.struct(F.xxhash64("node", F.lit(turn)) if turn else F.lit(0).alias("lot"), "node", "component")
-        hubs = members.groupBy("bucket").agg(F.min(lot).alias("first")).select("bucket", F.col("first.node").alias("hub"), F.col("first.component").alias("hub_component"))
-        pairs = members.join(hubs, "bucket").where("component <> hub_component").select("node", "hub").distinct()
-        found = materialize(confirmed(pairs, texts, percent), "confirmed")
-        if found.isEmpty():
+        members = posted if label is None else posted.join(label, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        members = members if label is not None else members.withColumn("component", F.col("node"))
+        lot = F.pmod(F.xxhash64("component", F.lit(turn)), F.lit(4**turn))
+        first = F.min(F.struct("node", "component")).alias("first")
+        hubs = members.groupBy("bucket", lot.alias("lot")).agg(first).select("bucket", F.col("first.node").alias("hub"), F.col("first.component").alias("hub_component"))
+        met = materialize(members.join(hubs, "bucket").where("component <> hub_component").select("bucket", F.least("node", "hub").alias("node"), F.greatest("node", "hub").alias("hub")), "met")
+        if met.isEmpty():
             break
-        links = found if links is None else links.union(found)
-        label, turn = components(links), turn + 1
+        pairs = met.select("node", "hub").distinct()
+        found = materialize(confirmed(pairs if tried is None else pairs.join(tried, ["node", "hub"], "left_anti"), texts, percent), "confirmed")
+        # A hub has met every other member, so it leaves; so do buckets of one component.
+        left = members.join(met.select("bucket").distinct(), "bucket", "left_semi").select("bucket", "node")
+        posted = materialize(left.join(hubs.select("bucket", F.col("hub").alias("node")), ["bucket", "node"], "left_anti"), "buckets")
+        tried = pairs if tried is None else tried.union(pairs)
+        if not found.isEmpty():
+            links = found if links is None else links.union(found)
+            label = components(links)
+        turn += 1
 
     named = nodes.select(*SET, "node")
     if label is not None:

@@ -77,6 +77,21 @@ def test_near_groups_equal_components_of_all_pairs(spark, rows):
     assert found == {d: (len(sets[d]), home[d], home[d] == d) for d in sets}
 
 
+def test_links_between_nodes_that_are_never_first_are_found(spark):
+    """Made-up texts, each close to the first but linked only with a later one."""
+    base = [f"w{i}" for i in range(400)]
+
+    def changed(places):
+        return " ".join(f"x{i}" if i in places else w for i, w in enumerate(base))
+
+    rows = [(0, " ".join(base), "x", None)]
+    for group in range(12):
+        places = {group * 7 + 30 * step for step in range(10)}  # 0.77 of the first text's shingles
+        rows += [(2 * group + 1, changed(places), "x", None), (2 * group + 2, changed(places | {399 - group}), "x", None)]
+    found = {r["_id"]: r["component_id"] for r in near_groups(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found == {i: i - (i > 0 and i % 2 == 0) for i in range(25)}
+
+
 def cut_by_hand(rows, size=100):
     seen, want = set(), {}
     for doc, text, *_ in sorted(rows):
