@@ -15,6 +15,11 @@ precisely (parsed again with each field as a typed variant) only when one of
 its fields reads as null, ``true``, ``false``, or starts with ``{`` or ``[``.
 Such bodies are a small minority, and ``CASE`` runs the second parse only for
 them.
+
+The JSON reader stops after the first value and ignores what follows.  So the body
+is parsed as the only element of an array inside another object: text after its
+closing brace breaks that object.  The reader also rewrites numbers (``90.10`` to
+``90.1``), so fields that look rewritten take their text from the raw body.
 """
 
 from __future__ import annotations
@@ -24,7 +29,9 @@ from pyspark.sql import functions as F
 
 from hostalerts.constants import SAMPLE_FIELDS
 
-_STRICT = {"allowSingleQuotes": "false"}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# A number as the JSON reader writes it when it may have been spelt otherwise.
+_REWRITTEN = r"^(-?[0-9]+[.][0-9]+(E-?[0-9]+)?|0)$"
 
 
 def _schema(fields: tuple[str, ...], kind: str) -> str:
@@ -44,6 +51,12 @@ def _ambiguous(text: Column) -> Column:
     )
 
 
+def _as_written(text: Column, raw: Column, field: str) -> Column:
+    number = F.regexp_extract(raw, rf'"{field}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+    same = number.try_cast("double") == text.try_cast("double")
+    return F.when(text.rlike(_REWRITTEN) & same, number).otherwise(text)
+
+
 def _typed_check(raw: Column, fields: tuple[str, ...]) -> Column:
     """Precise validity: every key present and holding a string, number or null."""
 
@@ -71,9 +84,14 @@ def parse_sample_body(
     object or array value all give ``False``.
     """
     cols = list(keep) + [raw]
-    parsed = df.select(*cols, F.from_json(F.col(raw), _schema(fields, "STRING"), _STRICT).alias("_t"))
+    only = F.concat(F.lit('{"body":['), F.col(raw), F.lit('],"end":1}'))
+    wrapped = F.from_json(only, f"STRUCT<body: ARRAY<{_schema(fields, 'STRING')}>, end: INT>", _STRICT)
+    parsed = df.select(*cols, wrapped.alias("_w")).select(
+        *cols, F.get("_w.body", F.lit(0)).alias("_t"), ((F.size("_w.body") == 1) & F.col("_w.end").isNotNull()).alias("_only")
+    )
     ambiguous = F.lit(False)
     for n in fields:
         ambiguous = ambiguous | _ambiguous(F.col(f"_t.{n}"))
     valid = F.when(~ambiguous, F.lit(True)).otherwise(F.coalesce(_typed_check(F.col(raw), fields), F.lit(False)))
-    return parsed.select(*cols, valid.alias("valid"), *[F.col(f"_t.{n}").alias(n) for n in fields])
+    valid = F.coalesce(F.col("_only"), F.lit(False)) & valid
+    return parsed.select(*cols, valid.alias("valid"), *[_as_written(F.col(f"_t.{n}"), F.col(raw), n).alias(n) for n in fields])

@@ -157,28 +157,32 @@ def count_windows(
         group = list(keys) + ["_cw_seg"]
 
     w = Window.partitionBy(*group).orderBy(*order)
-    if dedupe_on:
-        repeat = F.lit(True)
-        for c in dedupe_on:
-            repeat = repeat & (F.lag(F.col(c)).over(w) == F.col(c))
-        base = base.withColumn("_cw_repeat", F.coalesce(repeat, F.lit(False)))
-        base = base.where(~F.col("_cw_repeat")).drop("_cw_repeat")
-
-    windowed = base.withColumn(out, F.collect_list(payload).over(w.rowsBetween(-(size - 1), 0)))
+
+    def plain(rows: DataFrame) -> DataFrame:
+        if dedupe_on:
+            repeat = F.lit(True)
+            for c in dedupe_on:
+                repeat = repeat & (F.lag(F.col(c)).over(w) == F.col(c))
+            rows = rows.withColumn("_cw_repeat", F.coalesce(repeat, F.lit(False)))
+            rows = rows.where(~F.col("_cw_repeat")).drop("_cw_repeat")
+        return rows.withColumn(out, F.collect_list(payload).over(w.rowsBetween(-(size - 1), 0)))
+
+    def numbered(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("pos", F.row_number().over(w).cast("long")) if with_position else rows
+
     if bounds is None:
-        if with_position:
-            windowed = windowed.withColumn("pos", F.row_number().over(w).cast("long"))
-        return windowed
+        return numbered(plain(base))
 
     # The tail: the last size - 1 rows of the segment, and at least its last
     # row, which carries the segment's row count.
-    windowed = windowed.withColumn("_cw_rn", F.row_number().over(w)).withColumn(
+    hot = plain(base.where("_cw_hot")).withColumn("_cw_rn", F.row_number().over(w)).withColumn(
         "_cw_tail", F.lead(F.lit(1), max(size - 1, 1)).over(w).isNull()
     )
-    # Three consumers read these rows; write them once to the shared scratch
+    # Three consumers read the hot keys' rows; write those once to the shared scratch
     # folder instead of recomputing the scan, parse, shuffle and sort each time.
-    windowed = materialize(windowed, "count-windows")
-    return _repair_segments(windowed, keys, order, values, size, with_position, out)
+    hot = _repair_segments(materialize(hot, "count-windows"), keys, order, values, size, with_position, out)
+    cold = numbered(plain(base.where(~F.col("_cw_hot"))))
+    return cold.drop("_cw_seg", "_cw_hot").unionByName(hot)
 
 
 def _repair_segments(
@@ -193,7 +197,7 @@ def _repair_segments(
     seg_keys = [F.col(k) for k in keys] + [F.col("_cw_seg")]
     item = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)], F.struct(*[F.col(c) for c in values]).alias("_p"))
     tails = (
-        windowed.where(F.col("_cw_hot") & F.col("_cw_tail"))
+        windowed.where("_cw_tail")
         .groupBy(*seg_keys)
         .agg(F.collect_list(item).alias("_items"), F.max("_cw_rn").alias("_rows"))
     )
@@ -213,19 +217,18 @@ def _repair_segments(
         F.coalesce(F.col("_before"), F.lit(0)).alias("_before"),
     )
     join_on = _null_safe_on(keys, "_h_") & (F.col("_cw_seg") == F.col("_h_seg"))
-    is_head = F.col("_cw_hot") & (F.col("_cw_rn") < F.lit(size))
+    is_head = F.col("_cw_rn") < F.lit(size)
     helper = [f"_h_{k}" for k in keys] + ["_h_seg", "_halo", "_before"]
 
     if with_position:
         # Every row of a hot key needs the row count of the segments before it:
         # a small table (one row per segment) joined by broadcast.
-        hot_rows = windowed.where(F.col("_cw_hot")).join(F.broadcast(halo), join_on, "left")
-        hot_rows = hot_rows.withColumn(
+        rows = windowed.join(F.broadcast(halo), join_on, "left")
+        rows = rows.withColumn(
             out,
             F.when(F.col("_cw_rn") < F.lit(size), _last_n(F.concat(F.coalesce(F.col("_halo"), F.array()), F.col(out)), size)).otherwise(F.col(out)),
         ).withColumn("pos", (F.coalesce(F.col("_before"), F.lit(0)) + F.col("_cw_rn")).cast("long"))
-        cold_rows = windowed.where(~F.col("_cw_hot")).withColumn("pos", F.col("_cw_rn").cast("long"))
-        result = cold_rows.unionByName(hot_rows.drop(*helper))
+        result = rows.drop(*helper)
     else:
         heads = windowed.where(is_head).join(halo, join_on, "left")
         heads = heads.withColumn(out, _last_n(F.concat(F.coalesce(F.col("_halo"), F.array()), F.col(out)), size))

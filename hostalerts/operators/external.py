@@ -63,11 +63,19 @@ def _calls(
     fallback,
 ) -> Iterator[tuple[int, object, str]]:
     """Yield ``(index, result, status)`` with at most ``capacity`` calls pending."""
-    pool = cf.ThreadPoolExecutor(max_workers=capacity)
+    # Threads are started only as needed, so every call starts when it is submitted
+    # and has its whole deadline.  Calls that overran count as in flight until they
+    # end, but never keep the last call waiting.
+    pool = cf.ThreadPoolExecutor(max_workers=capacity + len(requests))
     try:
         pending: deque = deque()
+        stuck: list = []
         it = iter(enumerate(requests))
 
+        def room() -> bool:
+            stuck[:] = [f for f in stuck if not f.done()]
+            return not pending or len(pending) + len(stuck) < capacity
+
         def submit_next() -> bool:
             try:
                 i, req = next(it)
@@ -77,7 +85,7 @@ def _calls(
             pending.append((i, deadline, pool.submit(client.lookup, req, deadline)))
             return True
 
-        while len(pending) < capacity and submit_next():
+        while room() and submit_next():
             pass
         while pending:
             if ordered:
@@ -96,8 +104,10 @@ def _calls(
             except cf.TimeoutError:
                 if on_timeout == "fail":
                     raise TimeoutError(f"lookup of record {i} overran {timeout} s") from None
+                stuck.append(fut)
                 yield i, fallback, STATUS_TIMEOUT
-            submit_next()
+            while room() and submit_next():
+                pass
     finally:
         # Do not wait for calls that overran: they are answered already (or
         # failed the task).  Queued calls are cancelled.

@@ -124,6 +124,7 @@ def attach_threshold_as_of(
     bound_rows: int | None = None,
     out: str = "threshold",
     bounds: DataFrame | None = None,
+    ordered: bool | None = None,
 ) -> DataFrame:
     """Attach the threshold in force for the sample's host at ``clock``.
 
@@ -133,9 +134,11 @@ def attach_threshold_as_of(
     a broadcast equi-join on hostname with the interval test as the join
     condition; intervals are disjoint, so each sample matches at most one row.
     Otherwise it is :func:`attach_threshold_as_of_ordered` (``bounds`` splits
-    hot hosts there).
+    hot hosts there).  ``ordered`` passes on a choice already made.
     """
-    if as_of_needs_ordered_pass(thresholds, max_broadcast_rows, bound_rows, key):
+    if ordered is None:
+        ordered = as_of_needs_ordered_pass(thresholds, max_broadcast_rows, bound_rows, key)
+    if ordered:
         # A long history on one host, or a table too large to broadcast: one
         # ordered pass per host instead of probing every interval.
         return attach_threshold_as_of_ordered(samples, thresholds, clock, key, default, null_value, bounds=bounds, out=out)
@@ -258,7 +261,7 @@ def attach_threshold_as_of_ordered(
             F.col(key).alias("_c_key"),
             F.col("_asof_seg").alias("_c_seg"),
             F.last("_seg_last", ignorenulls=True).over(before).alias("_asof_carry"),
-        )
+        ).where(F.col("_c_seg") > 0)  # hot hosts only: no more rows than there are cuts
         result = result.join(
             F.broadcast(carry), (F.col(key) == F.col("_c_key")) & (F.col("_asof_seg") == F.col("_c_seg")), "left"
         )

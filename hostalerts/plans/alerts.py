@@ -162,10 +162,9 @@ def with_thresholds(
     samples: DataFrame, thresholds: DataFrame, spec: AlertSpec, messages: DataFrame | None = None
 ) -> DataFrame:
     if spec.thresholds == "as_of":
-        bounds = None
-        if messages is not None and as_of_needs_ordered_pass(thresholds, spec.max_broadcast_rows):
-            bounds = host_bounds(messages, thresholds, spec)
-        return attach_threshold_as_of(samples, thresholds, max_broadcast_rows=spec.max_broadcast_rows, bounds=bounds)
+        ordered = as_of_needs_ordered_pass(thresholds, spec.max_broadcast_rows)
+        bounds = host_bounds(messages, thresholds, spec) if ordered and messages is not None else None
+        return attach_threshold_as_of(samples, thresholds, bounds=bounds, ordered=ordered)
     if spec.thresholds == "latest":
         return attach_threshold(samples, thresholds, max_broadcast_rows=spec.max_broadcast_rows)
     raise ValueError(f"unknown threshold mode {spec.thresholds!r}")
@@ -392,6 +391,7 @@ def threshold_edit_effect(
     merged = alerts.unionByName(queries)
     bounds = host_bounds(messages, thresholds, spec)
     if bounds is not None:
+        merged = materialize(merged, "alerts-and-edits")  # read for counts and for totals
         merged = merged.join(F.broadcast(bounds), F.col("hostname").eqNullSafe(F.col("_b_hostname")), "left")
         seg = F.coalesce(F.size(F.filter(F.col("_bounds"), lambda b: b <= F.col("_t"))), F.lit(0))
         merged = merged.withColumn("_seg", seg).drop("_bounds", "_b_hostname")
@@ -407,7 +407,7 @@ def threshold_edit_effect(
         offsets = totals.select(
             F.col("hostname").alias("_o_host"), F.col("_seg").alias("_o_seg"),
             F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_o_before"),
-        )
+        ).where(F.col("_o_seg") > 0)  # hot hosts only: no more rows than there are cuts
         points = points.join(
             F.broadcast(offsets), (F.col("hostname") == F.col("_o_host")) & (F.col("_seg") == F.col("_o_seg")), "left"
         ).withColumn("_run", F.col("_run") + F.coalesce(F.col("_o_before"), F.lit(0)))
@@ -469,6 +469,8 @@ def daily_increment(
     give exactly the full job's alerts, each in the day its newest sample
     arrived.
     """
+    if spec.slide != 1:
+        raise ValueError("the carry holds values, not positions, so daily runs need a slide of 1")
     start, end = day_bounds(day)
     day_spec = replace(spec, since=start, until=end)
     extra = _carried_rows(carry, start) if carry is not None else None
@@ -492,10 +494,16 @@ def daily_alerts(
     This is the first run of a daily chain: later runs take the carry the
     previous run wrote (:func:`daily_increment`).  Adds column ``day``.
     """
+    return first_increment(messages, thresholds, day, spec)[0]
+
+
+def first_increment(
+    messages: DataFrame, thresholds: DataFrame, day: date | str, spec: AlertSpec = AlertSpec()
+) -> tuple[DataFrame, DataFrame]:
+    """:func:`daily_increment` with the carry built from all earlier days."""
     start, _ = day_bounds(day)
     history = windowed_samples(messages, thresholds, replace(spec, until=start))
-    alerts, _ = daily_increment(messages, thresholds, day, key_carry(history, spec.size), spec)
-    return alerts
+    return daily_increment(messages, thresholds, day, key_carry(history, spec.size), spec)
 
 
 def write_day(alerts: DataFrame, carry: DataFrame, root: str, day: date | str) -> None:

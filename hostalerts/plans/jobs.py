@@ -11,7 +11,7 @@ from hostalerts.constants import ARRIVAL_ORDER, DB_TOPIC, DEFAULT_THRESHOLD, HOS
 from hostalerts.functions.values import effective_limit, safe_int, value_delta as _value_delta
 from hostalerts.functions.render import alert_json as _alert_json
 from hostalerts.operators import alerts as AL
-from hostalerts.operators.lookup import attach_threshold, attach_threshold_as_of, constant_lookup
+from hostalerts.operators.lookup import MAX_BROADCAST_ROWS, attach_threshold, constant_lookup, size_checked
 from hostalerts.operators.lookup import last_match as _last_match
 from hostalerts.operators.merge import merge_in_batches
 from hostalerts.operators.parse import malformed_messages as _malformed
@@ -19,6 +19,7 @@ from hostalerts.operators.parse import parse_samples as _parse
 from hostalerts.operators.ranking import with_global_position
 from hostalerts.operators import words as W
 from hostalerts.plans import alerts as A
+from hostalerts.session import materialize, scratch_path
 from hostalerts.sources.jdbc import select_where_equal
 from hostalerts.sources.lines import line_values as _line_values
 from hostalerts.sources.messages import distinct_offsets, spread_small_input, topic_records
@@ -67,8 +68,10 @@ def parse_samples(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def malformed_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """Host-sample messages that cannot be read as a sample, raw body kept."""
-    return distinct_offsets(_malformed(spread_small_input(topic_records(_messages(spark, folder)))))
+    """Host-sample messages that cannot be read as a sample, raw body kept, as
+    written to a quarantine table."""
+    found = distinct_offsets(_malformed(spread_small_input(topic_records(_messages(spark, folder)))))
+    return materialize(found, "quarantine")
 
 
 def safe_int_values(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,8 +91,6 @@ def last_match_thresholds(spark: SparkSession, folder: str) -> DataFrame:
 def current_thresholds(spark: SparkSession, folder: str) -> DataFrame:
     """The current-threshold table after merging every threshold row, in
     batches and once more as a re-run."""
-    from hostalerts.session import scratch_path
-
     return merge_in_batches(spark, _thresholds(spark, folder), scratch_path(spark, "current-thresholds"))
 
 
@@ -102,8 +103,8 @@ def enrich_samples(spark: SparkSession, folder: str) -> DataFrame:
 
 def threshold_as_of(spark: SparkSession, folder: str) -> DataFrame:
     """Every host sample with the threshold in force when it arrived."""
-    s = distinct_samples(_messages(spark, folder))
-    out = attach_threshold_as_of(s, _thresholds(spark, folder))
+    messages = _messages(spark, folder)
+    out = A.with_thresholds(distinct_samples(messages), _thresholds(spark, folder), A.AlertSpec(thresholds="as_of"), messages)
     return out.select("msg_partition", "msg_offset", "ingest_ts", "hostname", "threshold")
 
 
@@ -125,10 +126,10 @@ def breach_flags(spark: SparkSession, folder: str) -> DataFrame:
     return s.select("msg_partition", "msg_offset", "v", "lim", (F.col("v") >= F.col("lim")).alias("breach"))
 
 
-def _threshold_store(spark: SparkSession, folder: str):
+def threshold_store(thresholds: DataFrame):
+    """Write the current thresholds as a lookup store; return what opens a client."""
     from hostalerts.operators.lookup_store import LookupStoreClient, buckets_for, write_lookup_store
 
-    thresholds = _thresholds(spark, folder)
     # The raw row count bounds the number of hosts in the store.
     buckets = buckets_for(thresholds.count())
     path = write_lookup_store(_last_match(thresholds), "hostname", "threshold", buckets)
@@ -151,7 +152,7 @@ def ordered_lookup(spark: SparkSession, folder: str, capacity: int = 20) -> Data
     samples = distinct_samples(_messages(spark, folder)).select(*ARRIVAL_ORDER, "hostname")
     ranked = with_global_position(samples, [F.col(c).asc() for c in ARRIVAL_ORDER]).orderBy("pos")
     looked = external_lookup(
-        ranked, _threshold_store(spark, folder), "hostname", T.StructField("threshold", T.IntegerType()),
+        ranked, threshold_store(_thresholds(spark, folder)), "hostname", T.StructField("threshold", T.IntegerType()),
         capacity=capacity, ordered=True,
     )
     return looked.select("pos", "msg_partition", "msg_offset", "hostname", "threshold")
@@ -166,12 +167,50 @@ def unordered_lookup(spark: SparkSession, folder: str, capacity: int = 100) -> D
 
     samples = distinct_samples(_messages(spark, folder)).select("msg_partition", "msg_offset", "hostname")
     looked = external_lookup(
-        samples, _threshold_store(spark, folder), "hostname", T.StructField("threshold", T.IntegerType()),
+        samples, threshold_store(_thresholds(spark, folder)), "hostname", T.StructField("threshold", T.IntegerType()),
         capacity=capacity, ordered=False,
     )
     return looked.select("msg_partition", "msg_offset", "hostname", "threshold")
 
 
+def line_thresholds(lines: DataFrame, thresholds: DataFrame, **call) -> DataFrame:
+    """Per line number, the first word of the line that is a known host, and that
+    host's threshold (the default if there is none) from a per-record call.
+
+    Hosts are found by a join, so a task's calls ask for hosts only.  ``call`` holds
+    options of :func:`hostalerts.operators.external.external_lookup`."""
+    from pyspark.sql import types as T
+
+    from hostalerts.operators.external import external_lookup
+
+    words = lines.select("line_no", F.posexplode_outer(F.split("line", "[ \t]+")).alias("at", "word"))
+    hosts = thresholds.where("hostname <> ''").select(F.col("hostname").alias("word"), F.lit(True).alias("known")).distinct()
+    found = words.join(size_checked(hosts, MAX_BROADCAST_ROWS, thresholds.count()), "word", "left")
+    first = F.min(F.when(F.col("known"), F.struct("at", "word")))["word"]
+    named = found.groupBy("line_no").agg(first.alias("hostname"))
+    return external_lookup(named, threshold_store(thresholds), "hostname", T.StructField("threshold", T.IntegerType()), **call)
+
+
+def line_call_unordered(spark: SparkSession, folder: str) -> DataFrame:
+    """The threshold of the host each agent line names, replies as they come."""
+    return line_thresholds(read_table(spark, folder, "agent_lines"), _thresholds(spark, folder), capacity=100, ordered=False)
+
+
+def lookup_timeout(spark: SparkSession, folder: str) -> DataFrame:
+    """The same with five seconds a call; the reply is ``timeout`` where one overruns."""
+    looked = line_thresholds(
+        read_table(spark, folder, "agent_lines"), _thresholds(spark, folder), timeout=5.0, on_timeout="fallback"
+    )
+    late = F.col("lookup_status") == F.lit("timeout")
+    return looked.select("line_no", "hostname", F.when(late, F.lit("timeout")).otherwise(F.col("threshold").cast("string")).alias("reply"))
+
+
+def lookup_with_resource(spark: SparkSession, folder: str) -> DataFrame:
+    """The same through one client a task, opened before its first record and closed
+    after its last."""
+    return line_thresholds(read_table(spark, folder, "agent_lines"), _thresholds(spark, folder), timeout=None)
+
+
 # ---------------------------------------------------------------- windows
 
 
@@ -231,7 +270,9 @@ def cpu_alerts_asof(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cpu_alerts_drop_malformed(spark: SparkSession, folder: str) -> DataFrame:
-    """The alert job with unreadable messages removed before keying."""
+    """The alert job with unreadable messages removed before keying and written
+    to a quarantine table."""
+    malformed_messages(spark, folder)
     return A.cpu_alerts(_messages(spark, folder), _thresholds(spark, folder), A.AlertSpec(drop_malformed=True))
 
 
@@ -246,8 +287,14 @@ def cpu_alerts_custom_window(spark: SparkSession, folder: str, size: int = 5, sl
 
 
 def cpu_alerts_daily_increment(spark: SparkSession, folder: str, day: str = "2026-03-05") -> DataFrame:
-    """Alerts raised by samples arriving on ``day``; windows reach into earlier days."""
-    return A.daily_alerts(_messages(spark, folder), _thresholds(spark, folder), day).drop("day")
+    """Alerts raised by samples arriving on ``day``; windows reach into earlier days.
+
+    The day's alerts and the carry for the next day are written to their date
+    partitions, and the alerts read back from there."""
+    alerts, carry = A.first_increment(_messages(spark, folder), _thresholds(spark, folder), day)
+    root = scratch_path(spark, "daily-alerts")
+    A.write_day(alerts, carry, root, day)
+    return spark.read.parquet(f"{root}/alerts/day={day}")
 
 
 def cpu_alerts_live_clock(spark: SparkSession, folder: str) -> DataFrame:

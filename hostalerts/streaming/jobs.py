@@ -17,7 +17,13 @@ from pyspark.sql.streaming import StreamingQuery
 from hostalerts.constants import ARRIVAL_ORDER, DB_TOPIC, HOST_TOPIC, OFFSET_KEY, SAMPLE_KEY
 from hostalerts.functions.values import effective_limit, safe_int
 from hostalerts.operators.alerts import alert_tuples, full_breach_windows, render_alerts
-from hostalerts.operators.lookup import MAX_BROADCAST_ROWS, attach_threshold, constant_lookup, last_match
+from hostalerts.operators.lookup import (
+    MAX_BROADCAST_ROWS,
+    attach_threshold,
+    attach_threshold_as_of,
+    constant_lookup,
+    last_match,
+)
 from hostalerts.operators.parse import parse_samples
 from hostalerts.plans.alerts import AlertSpec
 from hostalerts.session import materialize
@@ -46,22 +52,23 @@ def _attach_static(samples: DataFrame, collapsed: DataFrame, spec: AlertSpec | N
 def windows_stream(messages: DataFrame, thresholds: DataFrame | None, spec: AlertSpec = AlertSpec()) -> DataFrame:
     """Samples with ``v`` (and ``lim`` when thresholds are given) and their
     count windows, kept across micro-batches in per-key state.  The threshold
-    table is static for the run (see ``threshold_refresh_stream`` style
-    enrichment, :func:`refreshing_enrich_batch`, for a table being edited)."""
+    table is static for the run; for one being edited, see
+    :func:`refreshing_alerts_batch`."""
     samples = parse_samples(topic_records(messages, spec.topic))
     if spec.drop_malformed:
         samples = samples.where(~F.col("malformed"))
     if spec.metric_type is not None:
         samples = samples.where(F.col("metric_type") == F.lit(spec.metric_type))
-    # ingest_ts orders rows inside the state function; the outputs never need it.
     passthrough = ["msg_partition", "msg_offset", "oracle_sid", "hostname", "metric_tm", "v"]
-    if thresholds is not None:
+    if thresholds is None:
+        passthrough.append("ingest_ts")
+    else:
         samples = _attach_static(samples, static_thresholds(thresholds), spec)
         samples = samples.withColumn("lim", effective_limit(F.col("threshold"), _clock(spec)))
         passthrough.append("lim")
     samples = samples.withColumn("v", safe_int(F.col("metric_value")))
     return count_windows_stream(
-        samples.select(*passthrough, "ingest_ts"),
+        samples.select(*dict.fromkeys([*passthrough, "ingest_ts"])),
         keys=SAMPLE_KEY,
         order=ARRIVAL_ORDER,
         values=("v",),
@@ -226,16 +233,34 @@ def host_records_stream(messages: DataFrame, forget_after: str | None = None) ->
     return _distinct_offsets_stream(topic_records(messages, HOST_TOPIC), forget_after)
 
 
-def refreshing_enrich_batch(load_thresholds: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame], DataFrame]:
+def refreshing_alerts_batch(
+    load_thresholds: Callable[[], DataFrame], spec: AlertSpec = AlertSpec()
+) -> Callable[[DataFrame], DataFrame]:
+    """Per micro-batch of :func:`windows_stream` (without thresholds), its alerts
+    against a threshold table that is being edited.
+
+    Only the newest sample's threshold decides a window, so thresholds are looked up
+    after windowing, from the table as ``load_thresholds()`` reads it for this batch
+    (Parquet or JDBC).  Each sample takes the row in force when it arrived."""
+
+    def alerts(batch: DataFrame) -> DataFrame:
+        limited = attach_threshold_as_of(batch, load_thresholds())
+        limited = limited.withColumn("lim", effective_limit(F.col("threshold"), _clock(spec)))
+        return render_alerts(alert_tuples(full_breach_windows(limited, size=spec.size, slide=spec.slide)))
+
+    return alerts
+
+
+def refreshing_enrich_batch(load_thresholds: Callable[[], DataFrame]) -> Callable[[DataFrame], DataFrame]:
     """Per micro-batch enrichment against a threshold table that is being edited.
 
-    ``load_thresholds(batch)`` returns the table as it stands when the batch
-    runs (for a database, a fresh JDBC read; nothing is cached), so an edit
-    applies to every record of later batches and to none before it.
+    ``load_thresholds()`` returns the table as it stands when the batch runs (for a
+    database, a fresh JDBC read; nothing is cached).  Each record takes the row in
+    force when it arrived, so an edit never reaches back, in its own batch either.
     """
 
     def enrich(batch: DataFrame) -> DataFrame:
         samples = parse_samples(batch)
-        return attach_threshold(samples, load_thresholds(batch)).select(*samples.columns)
+        return attach_threshold_as_of(samples, load_thresholds()).select(*samples.columns)
 
     return enrich

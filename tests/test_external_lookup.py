@@ -4,11 +4,12 @@ made up for the test."""
 
 import threading
 import time
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import types as T
 
-from hostalerts.operators.external import external_lookup
+from hostalerts.operators.external import _calls, external_lookup
 
 
 class CountingClient:
@@ -78,6 +79,17 @@ def test_timeout_fallback(spark):
     assert got[7] == (49, "ok")
 
 
+def test_stuck_calls_leave_the_others_their_time():
+    """Four made-up calls outlast the whole run; every other one is answered."""
+
+    def answer(req, deadline):
+        time.sleep(3 if req < 4 else 0)
+        return req
+
+    calls = _calls(SimpleNamespace(lookup=answer), list(range(24)), 4, True, 0.2, "fallback", -1)
+    assert sorted(calls) == [(i, -1, "timeout") if i < 4 else (i, i, "ok") for i in range(24)]
+
+
 def test_timeout_fails_job(spark):
     def factory():
         return CountingClient(slow_every=50, slow=0.5)

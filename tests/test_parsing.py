@@ -34,6 +34,10 @@ def test_valid_and_invalid_bodies(spark):
         "",
         None,
         GOOD[:20],
+        GOOD + " trailing",
+        GOOD + GOOD,
+        GOOD + "," + GOOD,
+        GOOD.replace('"90"', "NaN"),
         "agent h restarted, buffer flushed",
     ]
     out = parse_samples(_records(spark, bodies)).orderBy("msg_offset").collect()
@@ -52,6 +56,13 @@ def test_valid_and_invalid_bodies(spark):
     assert bad == set(range(6, len(bodies)))
 
 
+def test_numbers_keep_their_spelling(spark):
+    written = ["90.10", "1e2", "-0", "0", "1E+2", "12345678901234567890", '"90.10"', '"0"', " 7.50 "]
+    bodies = [GOOD.replace('"90"', w) for w in written]
+    got = [r.metric_value for r in parse_samples(_records(spark, bodies)).orderBy("msg_offset").collect()]
+    assert got == [w.strip(' "') for w in written]
+
+
 def test_safe_int(spark):
     cases = {
         "90": 90, " 90 ": 90, "+90": 90, "090": 90, "-5": -5, "+00": 0,
