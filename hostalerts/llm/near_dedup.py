@@ -112,7 +112,7 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     while True:
         members = posted if label is None else posted.join(label, "node", "left").withColumn("component", F.coalesce("component", "node"))
         members = members if label is not None else members.withColumn("component", F.col("node"))
-        lot = F.pmod(F.xxhash64("component", F.lit(turn)), F.lit(4**turn))
+        lot = F.pmod(F.xxhash64("component", F.lit(turn)), F.lit(16 ** min(turn, 8)))
         first = F.min(F.struct("node", "component")).alias("first")
         hubs = members.groupBy("bucket", lot.alias("lot")).agg(first).select("bucket", F.col("first.node").alias("hub"), F.col("first.component").alias("hub_component"))
         met = materialize(members.join(hubs, "bucket").where("component <> hub_component").select("bucket", F.least("node", "hub").alias("node"), F.greatest("node", "hub").alias("hub")), "met")
