@@ -4,10 +4,16 @@ Texts are sets of distinct five-word shingles.  Equal sets become one node.  One
 hash per shingle, dealt to bins, gives a node its sketch; bins left empty borrow from
 others.  Nodes that agree in a band of bins meet in a bucket, where all are compared
 with one hub, not with each other.  A pair is linked only if the full sets are as
-similar as asked.  The hub then leaves its bucket, and further hubs, more each round
-and from different components, meet the nodes not yet in their component, until every
-bucket is down to one component.  So no link between nodes of a bucket is lost.  Two
-sets at the limit of 0.85 share no bucket once in about two million cases.
+similar as asked.  The hub then leaves its bucket.
+
+A passage that many texts share can fill a bucket with nodes that are not similar
+enough.  So nodes of buckets that still hold several components are dealt anew, by
+their rarest shingles: two sets that are similar enough must share one of those (see
+``rare_postings``), while texts with only a common passage between them do not.  There
+further hubs, more each round and from different components, meet the nodes not yet in
+their component, until every bucket is down to one component.  So no link between nodes
+of a bucket is lost.  Two sets at the limit of 0.85 share no bucket once in about two
+million cases.
 
 Components come from repeated passing on of the least id between neighbours and
 their neighbours, in tables, never on the driver.
@@ -21,11 +27,12 @@ columns are ignored.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hostalerts.llm.rows import keep_rows, text_mark
@@ -34,6 +41,8 @@ from hostalerts.session import materialize
 from hostalerts.shipping import ship_package
 
 SET = ["n_shingles", "set_a", "set_b"]
+#: Sets of one size class differ in size by less than this factor.
+SIZE_STEP = 1.02
 
 
 def sketches(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -71,6 +80,51 @@ def confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     return pairs.join(texts, "node").join(hubs, "hub").where(similar("shingles", "others")).select("node", "hub")
 
 
+def rare_postings(texts: DataFrame, percent: int) -> DataFrame:
+    """(bucket, node, side): every node under its rarest shingles that others have too.
+
+    Sets of n and m shingles with ``percent`` of their union in common share at least
+    percent / (100 + percent) of n + m.  Whichever order all sets use for their shingles,
+    one of the first n - least + 1 is shared.  To know m, sets are dealt into classes of
+    nearly equal size, and each pair of classes has buckets of its own.  There the
+    smaller sets are on side 0 and the larger on side 1; within a class all are on 2."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for node, held in zip(batch["node"], batch["shingles"]):
+                found = np.frombuffer(held, np.int64)
+                yield pd.DataFrame({"node": node, "n": len(found), "shingle": found})
+
+    held = materialize(texts.mapInPandas(run, "node long, n long, shingle long"), "shingles")
+    shared = held.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
+    # Shingles without a second holder come first in the order and need no bucket.
+    of_node = Window.partitionBy("node")
+    place = F.col("n") - F.count("*").over(of_node) + F.row_number().over(of_node.orderBy("holders", "shingle"))
+    ranked = held.join(shared, "shingle").select("shingle", "node", "n", place.alias("place")).where(f"place <= n - ({percent} * n + 99) div 100 + 1")
+
+    reach = math.ceil(math.log(100 / percent) / math.log(SIZE_STEP)) + 1
+    own = F.floor(F.log("n") / math.log(SIZE_STEP) + 1e-9)
+    met = ranked.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.col("own") - reach, F.col("own") + reach)))
+    smallest = F.ceil(F.pow(F.lit(SIZE_STEP), F.col("other")) - 0.001)
+    met = met.withColumn("smallest", smallest).where(f"place <= n - ({percent} * (n + smallest) + {99 + percent}) div {100 + percent} + 1")
+    side = F.when(F.col("own") == F.col("other"), 2).when(F.col("own") < F.col("other"), 0).otherwise(1)
+    return met.select(F.xxhash64("shingle", F.least("own", "other"), F.greatest("own", "other")).alias("bucket"), "node", side.alias("side"))
+
+
+def with_components(posted: DataFrame, label: DataFrame | None) -> DataFrame:
+    """``posted`` with each node's component so far, at first the node itself."""
+    if label is None:
+        return posted.withColumn("component", F.col("node"))
+    return posted.join(label, "node", "left").withColumn("component", F.coalesce("component", "node"))
+
+
+def undecided(members: DataFrame) -> DataFrame:
+    """The members of buckets in which nodes of different components can still meet."""
+    held = members.groupBy("bucket").agg(*[f(c).alias(f"{n}_{c}") for c in ("component", "side") for n, f in (("least", F.min), ("most", F.max))])
+    several = held.where("least_component <> most_component AND (least_side <> most_side OR most_side = 2)")
+    return members.join(several, "bucket", "left_semi")
+
+
 def components(links: DataFrame) -> DataFrame:
     """(node, component) for every linked node; a component is its least node."""
     edges = materialize(links.select(F.col("node").alias("a"), F.col("hub").alias("b")).where("a <> b").distinct(), "links")
@@ -95,7 +149,7 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     ship_package(docs.sparkSession)
     rows = materialize(sketches(docs, id_col, text_col), "sketches")
     nodes = rows.where("n_shingles > 0 AND _id IS NOT NULL").groupBy(*SET).agg(F.min("_id").alias("node"), F.first("bands").alias("bands"))
-    posted = nodes.select("node", F.explode("bands").alias("bucket"))
+    posted = nodes.select("node", F.explode("bands").alias("bucket"), F.lit(2).alias("side"))
     shared = posted.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     posted = materialize(posted.join(shared, "bucket"), "buckets")
 
@@ -109,24 +163,25 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     texts = materialize(texts.mapInPandas(sets, "node long, shingles binary").dropDuplicates(["node"]), "shingle-sets")
 
     links, label, tried, turn = None, None, None, 0
-    while True:
-        members = posted if label is None else posted.join(label, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        members = members if label is not None else members.withColumn("component", F.col("node"))
+    while not posted.isEmpty():
+        members = with_components(posted, label)
         lot = F.pmod(F.xxhash64("component", F.lit(turn)), F.lit(16 ** min(turn, 8)))
         first = F.min(F.struct("node", "component")).alias("first")
-        hubs = members.groupBy("bucket", lot.alias("lot")).agg(first).select("bucket", F.col("first.node").alias("hub"), F.col("first.component").alias("hub_component"))
-        met = materialize(members.join(hubs, "bucket").where("component <> hub_component").select("bucket", F.least("node", "hub").alias("node"), F.greatest("node", "hub").alias("hub")), "met")
-        if met.isEmpty():
-            break
-        pairs = met.select("node", "hub").distinct()
-        found = materialize(confirmed(pairs if tried is None else pairs.join(tried, ["node", "hub"], "left_anti"), texts, percent), "confirmed")
-        # A hub has met every other member, so it leaves; so do buckets of one component.
-        left = members.join(met.select("bucket").distinct(), "bucket", "left_semi").select("bucket", "node")
-        posted = materialize(left.join(hubs.select("bucket", F.col("hub").alias("node")), ["bucket", "node"], "left_anti"), "buckets")
+        hubs = members.where("side <> 1").groupBy("bucket", lot.alias("lot")).agg(first).select("bucket", F.col("first.node").alias("hub"), F.col("first.component").alias("hub_component"))
+        met = members.where("side <> 0").join(hubs, "bucket").where("component <> hub_component")
+        pairs = met.select(F.least("node", "hub").alias("node"), F.greatest("node", "hub").alias("hub")).distinct()
+        pairs = materialize(pairs if tried is None else pairs.join(tried, ["node", "hub"], "left_anti"), "met")
         tried = pairs if tried is None else tried.union(pairs)
+        found = materialize(confirmed(pairs, texts, percent), "confirmed")
         if not found.isEmpty():
             links = found if links is None else links.union(found)
             label = components(links)
+        # A hub has met every other member, so it leaves.
+        left = undecided(with_components(posted.join(hubs.select("bucket", F.col("hub").alias("node")), ["bucket", "node"], "left_anti"), label))
+        if turn == 0:
+            rest = texts.join(left.select("node").distinct(), "node", "left_semi")
+            left = undecided(with_components(rare_postings(rest, percent), label))
+        posted = materialize(left.select("bucket", "node", "side"), "buckets")
         turn += 1
 
     named = nodes.select(*SET, "node")
