@@ -93,18 +93,24 @@ def _features(text: str | None) -> np.ndarray:
 
 
 def fit_grades(rated: DataFrame, text_col: str = "text", grade_col: str = "grade", sample: int = 8000) -> GradeModel:
-    """Learn from about ``sample`` rated documents, drawn by the hash of their text;
-    only their features, at most 5,000 each, come to the driver."""
+    """Learn from at most ``sample`` rated documents, drawn by the hash of their whole
+    row, so documents of one text, or of none, enter one by one where the rows carry an
+    id.  Equal rows count once.  Only features, at most 5,000 a document, come to the
+    driver."""
     ship_package(rated.sparkSession)
-    rated = rated.where(F.col(grade_col).isNotNull()).select(F.col(text_col).alias("text"), F.col(grade_col).cast("long").alias("grade"))
+    lot = F.xxhash64(*rated.drop(grade_col).columns)
+    rated = rated.where(F.col(grade_col).isNotNull()).select(
+        lot.alias("lot"), F.col(text_col).alias("text"), F.col(grade_col).cast("long").alias("grade")
+    )
     share = min(1.0, sample / max(1, rated.count()))
-    drawn = rated.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < share * 1_000_003)
+    drawn = rated.where(F.pmod("lot", F.lit(1_000_003)) < share * 1_000_003).distinct()
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"features": [_features(t)[:5000] for t in batch["text"]], "grade": batch["grade"]})
+            yield batch.assign(features=[_features(t)[:5000] for t in batch["text"]]).drop(columns="text")
 
-    rows = drawn.mapInPandas(run, StructType().add("features", ArrayType(LongType())).add("grade", LongType())).toPandas()
+    schema = StructType().add("lot", LongType()).add("grade", LongType()).add("features", ArrayType(LongType()))
+    rows = drawn.mapInPandas(run, schema).orderBy("lot", "grade").limit(sample).toPandas()
     return GradeModel([np.asarray(f) for f in rows["features"]], rows["grade"].to_numpy(np.int64))
 
 
@@ -142,4 +148,4 @@ def rated_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     rating = labels.where("doc_id IS NOT NULL AND (quality IS NOT NULL OR toxic IS NOT NULL)").select(
         "doc_id", F.expr("CASE WHEN toxic = 1 THEN 0 WHEN quality = 0 THEN 1 ELSE 2 END").alias("grade")
     )
-    return docs.select("doc_id", "text").join(rating, "doc_id").select("text", "grade")
+    return docs.select("doc_id", "text").join(rating, "doc_id")

@@ -58,6 +58,25 @@ def test_models_take_odd_rows(spark):
         assert quality.grade(docs, model).where("p_good = 1").count() == docs.count()
 
 
+def fitted_on(monkeypatch, rated, **settings):
+    """The features and grades a model is fitted on."""
+    taken = []
+    monkeypatch.setattr(quality, "GradeModel", lambda *found: taken.extend(found))
+    quality.fit_grades(rated, **settings)
+    return taken
+
+
+def test_documents_without_text_do_not_fill_the_sample(spark, monkeypatch):
+    # Made-up documents: half have no text, a quarter are copies of one text.
+    text = F.expr("CASE WHEN id % 2 = 0 THEN NULL WHEN id % 4 = 1 THEN 'copy' ELSE concat('some words ', id) END")
+    docs = spark.range(20_000).select(F.col("id").alias("doc_id"), text.alias("text"))
+    labels = docs.select("doc_id", F.lit(1).alias("quality"), F.lit(0).alias("toxic"))
+    features, grades = fitted_on(monkeypatch, quality.rated_documents(docs, labels), sample=400)
+    assert 300 < len(features) == len(grades) <= 400
+    empty = sum(np.array_equal(f, quality._features(None)) for f in features)
+    assert 0.4 < empty / len(features) < 0.6
+
+
 def test_url_rules(spark):
     rules = [Rule("net", "/", "block"), Rule("example.net", "/en/", "allow")]
     urls = ["http://A.example.NET/en/1?q#f", "https://example.net/de/", "x://net", "ftp://notexample.net/en/", None, "no host"]
