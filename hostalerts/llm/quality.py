@@ -95,8 +95,7 @@ def _features(text: str | None) -> np.ndarray:
 def fit_grades(rated: DataFrame, text_col: str = "text", grade_col: str = "grade", sample: int = 8000) -> GradeModel:
     """Learn from at most ``sample`` rated documents, drawn by the hash of their whole
     row, so documents of one text, or of none, enter one by one where the rows carry an
-    id.  Equal rows count once.  Only features, at most 5,000 a document, come to the
-    driver."""
+    id.  Equal rows count once.  Only their features come to the driver."""
     ship_package(rated.sparkSession)
     lot = F.xxhash64(*rated.drop(grade_col).columns)
     rated = rated.where(F.col(grade_col).isNotNull()).select(
@@ -107,7 +106,7 @@ def fit_grades(rated: DataFrame, text_col: str = "text", grade_col: str = "grade
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield batch.assign(features=[_features(t)[:5000] for t in batch["text"]]).drop(columns="text")
+            yield batch.assign(features=[_features(t) for t in batch["text"]]).drop(columns="text")
 
     schema = StructType().add("lot", LongType()).add("grade", LongType()).add("features", ArrayType(LongType()))
     rows = drawn.mapInPandas(run, schema).orderBy("lot", "grade").limit(sample).toPandas()

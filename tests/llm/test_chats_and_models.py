@@ -77,6 +77,12 @@ def test_documents_without_text_do_not_fill_the_sample(spark, monkeypatch):
     assert 0.4 < empty / len(features) < 0.6
 
 
+def test_long_documents_teach_all_their_words(spark, monkeypatch):
+    text = " ".join(f"word{i}" for i in range(9000))
+    features, _ = fitted_on(monkeypatch, spark.createDataFrame([(1, text, 2)], "doc_id long, text string, grade int"))
+    assert np.array_equal(features[0], quality._features(text)) and len(features[0]) > 8900
+
+
 def test_url_rules(spark):
     rules = [Rule("net", "/", "block"), Rule("example.net", "/en/", "allow")]
     urls = ["http://A.example.NET/en/1?q#f", "https://example.net/de/", "x://net", "ftp://notexample.net/en/", None, "no host"]
