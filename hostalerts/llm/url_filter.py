@@ -4,7 +4,9 @@ Two variable-order Markov models learn the characters of accepted and of rejecte
 URLs.  A character's probability mixes every context length up to ``ORDER``, the
 longer the more often its context was seen.  A URL is blocked when its rejected
 model explains it better than its accepted one by more than a threshold, per
-character.  The threshold is set on URLs held back from training.
+character.  The threshold is set on URLs held back from training.  Characters are
+counted over all ruled URLs, and the counts are joined to the URLs to be judged, so
+neither has to fit one machine.
 
 Defined cases: null and odd URLs have an empty host and path and fit no rule; they
 are allowed, as is everything unruled when either model has nothing to learn from;
@@ -15,18 +17,17 @@ wins.
 from __future__ import annotations
 
 import math
-from collections import Counter
-from collections.abc import Iterator
 from dataclasses import dataclass
 from string import ascii_lowercase, ascii_uppercase
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hostalerts.shipping import ship_package
+from hostalerts.session import materialize
 
 ORDER = 4
+VERDICTS = ("allow", "block")
+UNIT = 1 << 32
 
 
 @dataclass(frozen=True)
@@ -56,59 +57,58 @@ def matching_rule(host: Column, path: Column, rules: list[Rule]) -> Column:
     return found
 
 
-class CharModel:
-    """Counts of characters after contexts of 0 to ``ORDER`` characters."""
-
-    def __init__(self, urls: list[str]):
-        self.seen: Counter[str] = Counter()
-        self.context: Counter[str] = Counter()
-        for url in urls:
-            text = "\n" * ORDER + url + "\n"
-            for at in range(ORDER, len(text)):
-                for size in range(ORDER + 1):
-                    self.context[text[at - size : at]] += 1
-                    self.seen[text[at - size : at + 1]] += 1
-
-    def log_likelihood(self, url: str) -> float:
-        text, total = "\n" * ORDER + url + "\n", 0.0
-        for at in range(ORDER, len(text)):
-            chance = 1 / 256
-            for size in range(ORDER + 1):
-                context = self.context.get(text[at - size : at], 0)
-                if not context:
-                    break
-                chance = (self.seen.get(text[at - size : at + 1], 0) + 2 * chance) / (context + 2)
-            total += math.log(chance)
-        return total
-
-
-@dataclass
-class UrlModel:
-    accepted: CharModel
-    rejected: CharModel
-    threshold: float = 0.0
-
-    def score(self, url: str) -> float:
-        """How much better the rejected model explains a URL, per character."""
-        return (self.rejected.log_likelihood(url) - self.accepted.log_likelihood(url)) / (len(url) + 1)
-
-
-def fit_urls(labelled: DataFrame, sample: int = 4000, false_blocks: float = 0.01) -> UrlModel:
-    """Learn from ``labelled`` (url, verdict): at most ``sample`` URLs a verdict, in
-    order of their hash.  The threshold blocks ``false_blocks`` of accepted URLs that
-    were held back."""
-    urls = {}
-    for verdict in ("allow", "block"):
-        rows = labelled.where((F.col("verdict") == verdict) & F.col("url").isNotNull()).select("url", F.xxhash64("url").alias("lot"))
-        urls[verdict] = [r["url"][:2000] for r in rows.orderBy("lot", "url").limit(sample).collect()]
-    held = urls["allow"][::5]
-    model = UrlModel(CharModel([u for i, u in enumerate(urls["allow"]) if i % 5]), CharModel(urls["block"]))
-    if not (held and model.accepted.seen and model.rejected.seen):
-        model.threshold = math.inf
-        return model
-    scores = sorted(map(model.score, held))
-    model.threshold = max(0.0, scores[min(len(scores) - 1, int(len(scores) * (1 - false_blocks)))])
-    return model
+def next_characters(urls: DataFrame) -> DataFrame:
+    """A row for each character of ``url`` and its end: ``chars`` is the character
+    behind the ``ORDER`` ones before it.  Other columns stay."""
+    edge = F.lit("\n")
+    split = urls.withColumn("_all", F.split(F.concat(F.lit("\n" * ORDER), "url", edge), "")).drop("url")
+    steps = [F.slice("_all", at + 1, F.size("_all") - ORDER) for at in range(ORDER + 1)]
+    each = split.withColumn("_step", F.explode(F.arrays_zip(*steps))).drop("_all")
+    return each.withColumn("chars", F.concat(*[F.col("_step")[str(at)] for at in range(ORDER + 1)])).drop("_step")
+
+
+def character_weights(counts: DataFrame) -> DataFrame:
+    """How much likelier rejected URLs make each of ``chars`` than accepted ones, as
+    the logarithm in units of 1 / ``UNIT``: whole numbers add up alike in any order."""
+    chances = None
+    for size in range(ORDER + 1):
+        level = counts.groupBy(F.substring("chars", ORDER + 1 - size, size + 1).alias("chars")).agg(
+            F.sum("allow").alias("allow"), F.sum("block").alias("block")
+        )
+        context = Window.partitionBy(F.substring("chars", 1, size))
+        level = level.withColumns({f"{v}_context": F.sum(v).over(context) for v in VERDICTS})
+        if chances is None:
+            level = level.withColumns({f"{v}_shorter": F.lit(1 / 256) for v in VERDICTS})
+        else:
+            shorter = chances.select(F.col("chars").alias("_end"), *[F.col(f"{v}_chance").alias(f"{v}_shorter") for v in VERDICTS])
+            level = level.join(shorter, F.substring("chars", 2, size) == F.col("_end"))
+        mixed = {
+            v: (F.col(v) + 2 * F.col(f"{v}_shorter")) / (F.col(f"{v}_context") + 2) for v in VERDICTS
+        }
+        chances = level.select(
+            "chars", *[F.when(F.col(f"{v}_context") > 0, mixed[v]).otherwise(F.col(f"{v}_shorter")).alias(f"{v}_chance") for v in VERDICTS]
+        )
+    ratio = F.log("block_chance") - F.log("allow_chance")
+    return chances.select("chars", F.round(ratio * UNIT).cast("long").alias("weight"))
+
+
+def score_urls(urls: DataFrame, false_blocks: float = 0.01) -> tuple[DataFrame, float]:
+    """Learn from every ruled URL of ``urls`` (url, verdict), each counted once, and
+    score the others: (_url, score) and the threshold.  It blocks ``false_blocks`` of
+    the accepted URLs that were held back, a fifth."""
+    lot = F.xxhash64("url")
+    held = F.coalesce((F.col("verdict") == "allow") & (F.pmod(lot, F.lit(5)) == 0), F.lit(False))
+    urls = materialize(urls.distinct().select("url", "verdict", lot.alias("_url"), held.alias("held")), "urls")
+    learnt = {v: F.sum(F.when((F.col("verdict") == v) & ~F.col("held"), 1).otherwise(0)).alias(v) for v in VERDICTS}
+    counts = materialize(next_characters(urls).groupBy("chars").agg(*learnt.values()), "url-characters")
+    weights = materialize(character_weights(counts), "url-weights")
+    judged = next_characters(urls.where("held OR verdict IS NULL").select("url", "_url", "held"))
+    scores = judged.join(weights, "chars").groupBy("_url", "held").agg((F.sum("weight") / F.count("*") / UNIT).alias("score"))
+    scores = materialize(scores, "url-scores")
+    seen = counts.agg(*[F.sum(v).alias(v) for v in VERDICTS]).first()
+    limit = scores.where("held").agg(F.percentile_approx("score", 1 - false_blocks).alias("limit")).first()["limit"]
+    threshold = max(0.0, limit) if limit is not None and seen["allow"] and seen["block"] else math.inf
+    return scores.where("NOT held").select("_url", "score"), threshold
 
 
 def filter_urls(pages: DataFrame, rules: list[Rule], url_col: str = "url") -> DataFrame:
@@ -117,18 +117,12 @@ def filter_urls(pages: DataFrame, rules: list[Rule], url_col: str = "url") -> Da
         pages.withColumn("host", host_of(F.col(url_col)))
         .withColumn("path", path_of(F.col(url_col)))
         .withColumn("_found", matching_rule(F.col("host"), F.col("path"), rules))
+        .withColumn("_url", F.xxhash64(url_col))
     )
-    model = fit_urls(ruled.select(F.col(url_col).alias("url"), F.col("_found.verdict").alias("verdict")))
-    ship_package(pages.sparkSession)
-    shared = pages.sparkSession.sparkContext.broadcast(model)
-
-    @F.pandas_udf("double")
-    def score(urls: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for batch in urls:
-            yield batch.map(lambda u: None if u is None else shared.value.score(u)).astype("float64")
-
-    judged = ruled.withColumn("score", score(F.when(F.col("_found").isNull() & (F.col("host") != ""), F.col(url_col))))
-    by_model = F.when(F.col("score") > F.lit(model.threshold), "block").otherwise("allow")
+    known = ruled.where(F.col("_found").isNotNull() | (F.col("host") != ""))
+    scores, threshold = score_urls(known.select(F.col(url_col).alias("url"), F.col("_found.verdict").alias("verdict")))
+    judged = ruled.join(scores, "_url", "left").drop("_url")
+    by_model = F.when(F.col("score") > F.lit(threshold), "block").otherwise("allow")
     return judged.withColumns(
         {"rule": F.col("_found.rule"), "verdict": F.coalesce("_found.verdict", by_model)}
     ).drop("_found")

@@ -93,6 +93,16 @@ def test_url_rules(spark):
     ]
 
 
+def test_every_rejected_url_is_learnt(spark):
+    # Made-up URLs: one rejected pattern in a hundred is rare, and its unruled pages are alike.
+    rules = [Rule("bad.org", "/", "block"), Rule("good.org", "/", "allow")]
+    rare = F.expr("CASE WHEN id % 2 = 0 THEN concat('http://good.org/news/', id) WHEN id < 29970 THEN concat('http://bad.org/ads/', id) "
+                  "ELSE concat('http://bad.org/', repeat('x', 2100), '/zqzqzq/', id) END")
+    urls = spark.range(30_000).select(rare.alias("url")).unionByName(spark.createDataFrame([("http://else.com/zqzqzq/zqzqzq/zqzqzq",)], "url string"))
+    found = filter_urls(urls, rules).where("host = 'else.com'").collect()
+    assert [r["verdict"] for r in found] == ["block"]
+
+
 def test_nearest_vectors_recall(spark, sf001):
     vectors = spark.read.parquet(os.path.join(sf001, "embeddings.parquet"))
     found = nearest(vectors, vectors.where("vec_id % 20 = 0")).toPandas()
