@@ -17,9 +17,12 @@ Such bodies are a small minority, and ``CASE`` runs the second parse only for
 them.
 
 The JSON reader stops after the first value and ignores what follows.  So the body
-is parsed as the only element of an array inside another object: text after its
-closing brace breaks that object.  The reader also rewrites numbers (``90.10`` to
-``90.1``), so fields that look rewritten take their text from the raw body.
+is parsed as the only element of an array inside another object, where text after its
+closing brace breaks that object.  Only a body that itself holds ``]`` could close the
+array early; such a body must also stand as a field's value, where ``]`` closes nothing.
+
+The reader also rewrites numbers (``90.10`` to ``90.1``).  A body with a field that
+looks rewritten is read once more with all its numbers in quotes, as they were written.
 """
 
 from __future__ import annotations
@@ -31,7 +34,9 @@ from hostalerts.constants import SAMPLE_FIELDS
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # A number as the JSON reader writes it when it may have been spelt otherwise.
-_REWRITTEN = r"^(-?[0-9]+[.][0-9]+(E-?[0-9]+)?|0)$"
+_REWRITTEN = r'^(0|-?[0-9]+[.][0-9]+(E-?[0-9]+)?|"?-?Infinity"?)$'
+# What stands before the next number outside strings, and that number.
+_NEXT_NUMBER = r'\G((?:[^"0-9\-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+-]*+)'
 
 
 def _schema(fields: tuple[str, ...], kind: str) -> str:
@@ -51,10 +56,18 @@ def _ambiguous(text: Column) -> Column:
     )
 
 
-def _as_written(text: Column, raw: Column, field: str) -> Column:
-    number = F.regexp_extract(raw, rf'"{field}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
-    same = number.try_cast("double") == text.try_cast("double")
-    return F.when(text.rlike(_REWRITTEN) & same, number).otherwise(text)
+def single_object(raw: Column, schema: str) -> Column:
+    """``raw`` read as ``schema``, as ``struct<body: array<schema>, end: int>``."""
+    wrapped = F.concat(F.lit('{"body":['), raw, F.lit('],"end":1}'))
+    return F.from_json(wrapped, f"STRUCT<body: ARRAY<{schema}>, end: INT>", _STRICT)
+
+
+def is_single(parsed: Column, raw: Column) -> Column:
+    """Whether ``raw``, read by :func:`single_object`, is one object and nothing else."""
+    alone = (F.size(parsed["body"]) == 1) & parsed["end"].isNotNull()
+    as_value = F.from_json(F.concat(F.lit('{"body":'), raw, F.lit(',"end":1}')), "STRUCT<end: INT>", _STRICT)
+    alone = alone & F.when(raw.contains("]"), as_value["end"].isNotNull()).otherwise(F.lit(True))
+    return F.coalesce(alone, F.lit(False))
 
 
 def _typed_check(raw: Column, fields: tuple[str, ...]) -> Column:
@@ -84,14 +97,15 @@ def parse_sample_body(
     object or array value all give ``False``.
     """
     cols = list(keep) + [raw]
-    only = F.concat(F.lit('{"body":['), F.col(raw), F.lit('],"end":1}'))
-    wrapped = F.from_json(only, f"STRUCT<body: ARRAY<{_schema(fields, 'STRING')}>, end: INT>", _STRICT)
-    parsed = df.select(*cols, wrapped.alias("_w")).select(
-        *cols, F.get("_w.body", F.lit(0)).alias("_t"), ((F.size("_w.body") == 1) & F.col("_w.end").isNotNull()).alias("_only")
+    body = F.col(raw)
+    parsed = df.select(*cols, single_object(body, _schema(fields, "STRING")).alias("_w")).select(
+        *cols, F.get("_w.body", F.lit(0)).alias("_t"), is_single(F.col("_w"), body).alias("_only")
     )
-    ambiguous = F.lit(False)
+    ambiguous = rewritten = F.lit(False)
     for n in fields:
         ambiguous = ambiguous | _ambiguous(F.col(f"_t.{n}"))
-    valid = F.when(~ambiguous, F.lit(True)).otherwise(F.coalesce(_typed_check(F.col(raw), fields), F.lit(False)))
-    valid = F.coalesce(F.col("_only"), F.lit(False)) & valid
-    return parsed.select(*cols, valid.alias("valid"), *[_as_written(F.col(f"_t.{n}"), F.col(raw), n).alias(n) for n in fields])
+        rewritten = rewritten | F.coalesce(F.col(f"_t.{n}").rlike(_REWRITTEN), F.lit(False))
+    valid = F.when(~ambiguous, F.lit(True)).otherwise(F.coalesce(_typed_check(body, fields), F.lit(False)))
+    quoted = F.from_json(F.regexp_replace(body, _NEXT_NUMBER, '$1"$2"'), _schema(fields, "STRING"), _STRICT)
+    found = parsed.select(*cols, "_t", (F.col("_only") & valid).alias("valid"), F.when(rewritten, quoted).alias("_q"))
+    return found.select(*cols, "valid", *[F.coalesce(F.col(f"_q.{n}"), F.col(f"_t.{n}")).alias(n) for n in fields])

@@ -13,3 +13,8 @@ def split_words(line: Column) -> Column:
     line gives one empty word, and tabs stay inside words.
     """
     return F.split(line, " ", -1)
+
+
+def words(line: Column) -> Column:
+    """The longest runs of characters other than space and tab."""
+    return F.filter(F.split(line, "[ \t]+"), lambda word: word != F.lit(""))

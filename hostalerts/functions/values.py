@@ -8,16 +8,23 @@ from pyspark.sql import functions as F
 from hostalerts.constants import BAD_VALUE, DAY_START_HOUR, NIGHT_START_HOUR
 
 
-def safe_int(text: Column, default: int = BAD_VALUE) -> Column:
-    """Read ``text`` as a 32-bit integer, or ``default``.
+PLAIN_INT = r"^[ \t\n\x0B\f\r]*[+-]?[0-9]+[ \t\n\x0B\f\r]*\z"
+
+
+def plain_int(text: Column) -> Column:
+    """``text`` as a 32-bit integer; NULL if it is not written as one.
 
     Leading and trailing white space is ignored; the rest must be an optional
-    sign and ASCII digits within the 32-bit range.  Decimals (``85.5``,
-    ``90.0``), exponents, words, empty text, NULL and overflow give
-    ``default``.  ``try_cast`` to INT has exactly these rules and never
-    raises.
+    sign and ASCII digits within the 32-bit range.  The pattern comes first, as
+    a cast also trims control characters.
     """
-    return F.coalesce(text.try_cast("int"), F.lit(default))
+    return F.when(text.rlike(PLAIN_INT), text.try_cast("int"))
+
+
+def safe_int(text: Column, default: int = BAD_VALUE) -> Column:
+    """``text`` as a 32-bit integer, or ``default``: for decimals (``85.5``,
+    ``90.0``), exponents, words, empty text, NULL and overflow."""
+    return F.coalesce(plain_int(text), F.lit(default))
 
 
 def is_night(clock: Column, night_start: int = NIGHT_START_HOUR, day_start: int = DAY_START_HOUR) -> Column:

@@ -17,6 +17,7 @@ over every core before parsing.
 
 from __future__ import annotations
 
+import re
 import zlib
 from dataclasses import dataclass, field, replace
 from datetime import date, datetime, timedelta
@@ -102,22 +103,24 @@ def _records(messages: DataFrame, spec: AlertSpec) -> DataFrame:
     return records
 
 
-def host_bounds(messages: DataFrame, thresholds: DataFrame | None, spec: AlertSpec) -> DataFrame | None:
-    """Cut points of hosts that dominate the samples (or the threshold
-    history, when given), keyed ``_b_hostname`` on the clock ``_t``; None
-    when no host can be hot."""
+def host_bounds(
+    messages: DataFrame, thresholds: DataFrame | None, spec: AlertSpec, keys: tuple[str, ...] = ("hostname",)
+) -> DataFrame | None:
+    """Cut points of ``keys`` that dominate the samples (or the threshold
+    history, when given), keyed ``_b_<key>`` on the clock ``_t``; None
+    when none can be hot."""
     if spec.skew is None:
         return None
     rows = messages.count() + (thresholds.count() if thresholds is not None else 0)
     if rows <= spec.skew.max_group_rows:
         return None
     sampled, fraction = _sampled_records(messages, spec)
-    keyed = _samples(sampled, spec).select("hostname", F.col("ingest_ts").alias("_t"))
+    keyed = _samples(sampled, spec).select(*keys, F.col("ingest_ts").alias("_t"))
     if thresholds is not None:
         from_edits = thresholds.sample(fraction, spec.skew.seed).select("hostname", F.col("updated_at").alias("_t"))
         keyed = keyed.unionByName(from_edits)
     keyed = materialize(keyed, "host-sample")
-    return segment_bounds(keyed, ("hostname",), "_t", replace(spec.skew, sample_fraction=fraction))
+    return segment_bounds(keyed, keys, "_t", replace(spec.skew, sample_fraction=fraction))
 
 
 def silent_hosts(messages: DataFrame, gap_seconds: int = 6 * 3600, spec: AlertSpec = AlertSpec()) -> DataFrame:
@@ -214,7 +217,11 @@ def _sampled_records(messages: DataFrame, spec: AlertSpec) -> tuple[DataFrame, f
         if chosen:
             share = len(chosen) / len(files)
             within = min(1.0, split.sample_fraction / share)
-            subset = messages.sparkSession.read.schema(messages.schema).parquet(*chosen)
+            reader = messages.sparkSession.read.schema(messages.schema)
+            if partitioned := re.match(r"(.*?)/[^/=]+=[^/]*/", chosen[0]):
+                # Columns kept in folder names are read relative to the table's folder.
+                reader = reader.option("basePath", partitioned[1])
+            subset = reader.parquet(*chosen)
             return _records(subset, spec).sample(within, split.seed), share * within
     return _records(messages, spec).sample(split.sample_fraction, split.seed), split.sample_fraction
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hostalerts.constants import ARRIVAL_ORDER, DB_TOPIC, DEFAULT_THRESHOLD, HOST_TOPIC
-from hostalerts.functions.values import effective_limit, safe_int, value_delta as _value_delta
+from hostalerts.functions.values import effective_limit, plain_int, safe_int, value_delta as _value_delta
 from hostalerts.functions.render import alert_json as _alert_json
 from hostalerts.operators import alerts as AL
 from hostalerts.operators.lookup import MAX_BROADCAST_ROWS, attach_threshold, constant_lookup, size_checked
@@ -19,6 +19,7 @@ from hostalerts.operators.parse import parse_samples as _parse
 from hostalerts.operators.ranking import with_global_position
 from hostalerts.operators import words as W
 from hostalerts.plans import alerts as A
+from hostalerts.plans import context, databases, usage
 from hostalerts.session import materialize, scratch_path
 from hostalerts.sources.jdbc import select_where_equal
 from hostalerts.sources.lines import line_values as _line_values
@@ -419,7 +420,7 @@ def threshold_suggestions(
     hot host costs no more than any other.
     """
     samples = distinct_samples(_messages(spark, folder))
-    value = F.col("metric_value").try_cast("int")
+    value = plain_int(F.col("metric_value"))
     per_host = (
         samples.where(~F.col("malformed") & value.isNotNull() & F.col("hostname").isNotNull())
         .groupBy("hostname")
@@ -454,3 +455,35 @@ def threshold_edit_effect(spark: SparkSession, folder: str) -> DataFrame:
     """Per threshold edit: the host's alerts in the day before and the day
     after it, to show whether edits quiet or flood the alert stream."""
     return A.threshold_edit_effect(_messages(spark, folder), _thresholds(spark, folder))
+
+
+def usage_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    """The hourly usage table per host and metric, as written to its output table."""
+    table = scratch_path(spark, "usage-hourly")
+    usage.refresh_usage(_messages(spark, folder), table)
+    return spark.read.parquet(table).drop("hour_part")
+
+
+def usage_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings far above or below the 20 before them in their own series."""
+    return usage.usage_anomalies(_messages(spark, folder))
+
+
+def threshold_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Alerts each host would have raised under every threshold from 50 to 100."""
+    return usage.threshold_backtest(_messages(spark, folder))
+
+
+def threshold_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Reporting hosts reconciled with the threshold table."""
+    return usage.threshold_coverage(_messages(spark, folder), _thresholds(spark, folder))
+
+
+def db_stats_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest value of each database statistic, one row per database and hour."""
+    return databases.db_stats_hourly(_messages(spark, folder))
+
+
+def alert_context(spark: SparkSession, folder: str) -> DataFrame:
+    """Each alert with the newest agent line that names its host."""
+    return context.alert_context(_messages(spark, folder), _thresholds(spark, folder), read_table(spark, folder, "agent_lines"))

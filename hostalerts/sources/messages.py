@@ -15,33 +15,35 @@ from hostalerts.constants import HOST_TOPIC
 from hostalerts.schemas import MESSAGE_SCHEMA
 
 RECORD_COLUMNS = ("msg_partition", "msg_offset", "ingest_ts", "value")
+# An input of more scan tasks than this (128 MB each, by Spark's default) is not spread.
+MAX_SPREAD_TASKS = 32
 
 
-def topic_records(messages: DataFrame, topic: str = HOST_TOPIC) -> DataFrame:
+def topic_records(
+    messages: DataFrame, topic: str = HOST_TOPIC, columns: tuple[str, ...] = RECORD_COLUMNS
+) -> DataFrame:
     """Rows of one topic with the columns the jobs use; the message key is dropped.
 
     The topic predicate and the column list reach the Parquet scan, so only
-    four columns of the matching row groups are read.  Repeats are *not*
+    those columns of the matching row groups are read.  Repeats are *not*
     removed here: the window jobs drop them inside their own sort, which saves
     a shuffle; the others call :func:`distinct_offsets`.
     """
-    return messages.where(F.col("topic") == F.lit(topic)).select(*RECORD_COLUMNS)
+    return messages.where(F.col("topic") == F.lit(topic)).select(*columns)
 
 
 def spread_small_input(df: DataFrame) -> DataFrame:
     """Spread a small batch input over every core before CPU-heavy parsing.
 
     Large inputs split into many more scan tasks than there are cores, and
-    are returned unchanged.  An input that yields fewer scan tasks than the
-    cluster's parallelism is small, yet one file may hold a single row group
-    that one task must then parse alone; a round-robin repartition of such an
-    input costs little and lets every core parse.  Streams are left as they
-    are.
+    are returned unchanged.  A small one may be a single row group that one
+    task must then parse alone; a round-robin repartition of a few gigabytes at
+    most costs little and lets every core parse.  Streams are left as they are.
     """
     if df.isStreaming:
         return df
     parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
+    if df.rdd.getNumPartitions() < min(parallelism, MAX_SPREAD_TASKS):
         return df.repartition(parallelism)
     return df
 

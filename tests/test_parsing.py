@@ -38,6 +38,9 @@ def test_valid_and_invalid_bodies(spark):
         GOOD + GOOD,
         GOOD + "," + GOOD,
         GOOD.replace('"90"', "NaN"),
+        GOOD + '],"x":[1',
+        GOOD + '],"body":[' + GOOD,
+        GOOD + '}],"end":[{"a":1',
         "agent h restarted, buffer flushed",
     ]
     out = parse_samples(_records(spark, bodies)).orderBy("msg_offset").collect()
@@ -57,17 +60,24 @@ def test_valid_and_invalid_bodies(spark):
 
 
 def test_numbers_keep_their_spelling(spark):
-    written = ["90.10", "1e2", "-0", "0", "1E+2", "12345678901234567890", '"90.10"', '"0"', " 7.50 "]
+    written = ["90.10", "1e2", "-0", "0", "1E+2", "12345678901234567890", '"90.10"', '"0"', " 7.50 ", "1e400", "-1e400", '"Infinity"']
     bodies = [GOOD.replace('"90"', w) for w in written]
     got = [r.metric_value for r in parse_samples(_records(spark, bodies)).orderBy("msg_offset").collect()]
     assert got == [w.strip(' "') for w in written]
 
 
+def test_numbers_are_read_from_their_own_key(spark):
+    nested = '{"x":{"metric_value":90.10},"s":"metric_value\\": 7.0","l":[1.50],' + GOOD[1:].replace('"90"', "90.1")
+    (found,) = parse_samples(_records(spark, [nested])).collect()
+    assert (found.malformed, found.metric_value, found.hostname) == (False, "90.1", "h")
+
+
 def test_safe_int(spark):
     cases = {
         "90": 90, " 90 ": 90, "+90": 90, "090": 90, "-5": -5, "+00": 0,
         "85.5": 120, "90.0": 120, "1e2": 120, "abc": 120, "": 120, "n/a": 120,
         "2147483648": 120, "2147483647": 2147483647, "-2147483648": -2147483648, None: 120,
+        "0\b": 120, "5\x7f": 120, "5\0": 120, "5\u0085": 120, "\t5\n": 5, "٥": 120,
     }
     df = spark.createDataFrame([(k,) for k in cases], "t string")
     got = {r.t: r.v for r in df.select("t", safe_int(F.col("t")).alias("v")).collect()}

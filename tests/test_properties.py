@@ -15,7 +15,7 @@ PLAIN_INT = re.compile(r"[+-]?[0-9]+")
 def model_int(text):
     if text is None:
         return 120
-    t = text.strip(" \t\n\r")
+    t = text.strip(" \t\n\r\v\f")
     if not PLAIN_INT.fullmatch(t):
         return 120
     n = int(t)
