@@ -13,9 +13,10 @@ The live alert job:
     python -m hostalerts stream_alerts --input FOLDER --landing DIR --output SINK --checkpoint CKPT
 
 reads message files arriving in ``DIR`` (or ``--kafka SERVERS`` with
-``--topic``), takes thresholds from ``FOLDER`` and appends alerts to ``SINK``
-(or ``--to-topic`` on the same Kafka servers).  ``--available-now`` drains
-what has arrived and stops.
+``--topic``) and appends alerts to ``SINK`` (or ``--to-topic`` on the same Kafka
+servers).  ``--available-now`` drains what has arrived and stops.  Thresholds come
+from ``FOLDER``, or from the table ``host_threshold`` of ``--thresholds-url``, a JDBC
+URL.  They are read anew for each micro-batch, so edits need no restart.
 """
 
 from __future__ import annotations
@@ -51,6 +52,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--kafka", help="Kafka bootstrap servers (stream_alerts)")
     parser.add_argument("--topic", default="osmonitor", help="message topic (stream_alerts)")
     parser.add_argument("--to-topic", help="write alerts to this Kafka topic (stream_alerts)")
+    parser.add_argument("--thresholds-url", help="JDBC URL of the database with the thresholds (stream_alerts)")
     parser.add_argument("--checkpoint", help="checkpoint folder (stream_alerts)")
     parser.add_argument("--available-now", action="store_true", help="drain and stop (stream_alerts)")
     args = parser.parse_args(argv)
@@ -80,23 +82,29 @@ def main(argv: list[str] | None = None) -> int:
 
 def _stream_alerts(parser: argparse.ArgumentParser, args) -> int:
     from hostalerts.sources.messages import kafka_records, message_stream
-    from hostalerts.streaming.jobs import alerts_stream, run_to_folder, run_to_kafka
+    from hostalerts.streaming.jobs import refreshing_alerts_batch, run_to_folder, run_to_kafka, windows_stream
 
-    if not args.input or not args.checkpoint or not (args.landing or args.kafka):
-        parser.error("stream_alerts needs --input, --checkpoint and --landing or --kafka")
+    if not args.checkpoint or not (args.input or args.thresholds_url) or not (args.landing or args.kafka):
+        parser.error("stream_alerts needs --checkpoint, --input or --thresholds-url, and --landing or --kafka")
     if not (args.output or args.to_topic):
         parser.error("stream_alerts needs --output or --to-topic")
     spark = build_session("hostalerts-stream-alerts")
-    thresholds = read_table(spark, args.input, "host_threshold")
+
+    def thresholds():
+        if args.thresholds_url:
+            return spark.read.jdbc(args.thresholds_url, "host_threshold")
+        return read_table(spark, args.input, "host_threshold")
+
     if args.kafka:
         messages = kafka_records(spark, args.kafka, args.topic)
     else:
         messages = message_stream(spark, args.landing, max_files_per_trigger=None)
-    alerts = alerts_stream(messages, thresholds, A.AlertSpec(topic=args.topic))
+    spec = A.AlertSpec(topic=args.topic)
+    windows, alerts = windows_stream(messages, None, spec), refreshing_alerts_batch(thresholds, spec)
     if args.to_topic:
-        query = run_to_kafka(alerts, args.kafka, args.to_topic, args.checkpoint)
+        query = run_to_kafka(windows, args.kafka, args.to_topic, args.checkpoint, alerts)
     else:
-        query = run_to_folder(alerts, args.output, args.checkpoint, available_now=args.available_now)
+        query = run_to_folder(windows, args.output, args.checkpoint, per_batch=alerts, available_now=args.available_now)
     query.awaitTermination()
     return 0
 

@@ -12,7 +12,9 @@ When it is a service, ``external_lookup`` calls it from ``mapInPandas``:
 * a call that overruns ``timeout`` seconds fails the task
   (``on_timeout="fail"``) or yields ``fallback`` with status ``timeout``.
   Python cannot stop a running thread, so the deadline is also passed to the
-  client, which should give up on its own.
+  client, which should give up on its own.  A call that does not is still in
+  flight and keeps its place; when such calls hold every place for
+  ``PATIENCE`` seconds, the task fails.
 
 Every input row yields exactly one output row.  Calls are repeated when a task
 is retried, so lookups must be read-only.
@@ -34,6 +36,8 @@ from hostalerts.shipping import ship_by_value
 
 ship_by_value(__name__)
 
+#: Seconds to wait for a place when calls that overran hold all of them.
+PATIENCE = 60.0
 STATUS_OK = "ok"
 STATUS_TIMEOUT = "timeout"
 
@@ -62,52 +66,35 @@ def _calls(
     on_timeout: str,
     fallback,
 ) -> Iterator[tuple[int, object, str]]:
-    """Yield ``(index, result, status)`` with at most ``capacity`` calls pending."""
-    # Threads are started only as needed, so every call starts when it is submitted
-    # and has its whole deadline.  Calls that overran count as in flight until they
-    # end, but never keep the last call waiting.
-    pool = cf.ThreadPoolExecutor(max_workers=capacity + len(requests))
+    """Yield ``(index, result, status)`` with at most ``capacity`` calls in flight."""
+    pool = cf.ThreadPoolExecutor(max_workers=capacity)
+    waiting = deque(enumerate(requests))
+    pending: deque = deque()  # (index, deadline, call)
+    late: set = set()  # calls that overran and have not ended yet
     try:
-        pending: deque = deque()
-        stuck: list = []
-        it = iter(enumerate(requests))
-
-        def room() -> bool:
-            stuck[:] = [f for f in stuck if not f.done()]
-            return not pending or len(pending) + len(stuck) < capacity
-
-        def submit_next() -> bool:
-            try:
-                i, req = next(it)
-            except StopIteration:
-                return False
-            deadline = None if timeout is None else time.monotonic() + timeout
-            pending.append((i, deadline, pool.submit(client.lookup, req, deadline)))
-            return True
-
-        while room() and submit_next():
-            pass
-        while pending:
-            if ordered:
-                i, deadline, fut = pending.popleft()
+        while waiting or pending:
+            late = {call for call in late if not call.done()}
+            while waiting and len(pending) + len(late) < capacity:
+                i, request = waiting.popleft()
+                deadline = None if timeout is None else time.monotonic() + timeout
+                pending.append((i, deadline, pool.submit(client.lookup, request, deadline)))
+            if not pending:
+                if not cf.wait(late, PATIENCE, cf.FIRST_COMPLETED).done:
+                    raise TimeoutError(f"{len(late)} lookups overran {timeout} s and still hold every place")
+                continue
+            # All calls have the same time, so the oldest one's deadline comes first.
+            if not ordered and (done := cf.wait([p[2] for p in pending], _remaining(pending[0][1]), cf.FIRST_COMPLETED).done):
+                i, deadline, call = next(p for p in pending if p[2] in done)
+                pending.remove((i, deadline, call))
             else:
-                done, _ = cf.wait([p[2] for p in pending], return_when=cf.FIRST_COMPLETED,
-                                  timeout=_remaining(min((p[1] for p in pending if p[1] is not None), default=None)))
-                if done:
-                    idx = next(k for k, p in enumerate(pending) if p[2] in done)
-                else:
-                    idx = min(range(len(pending)), key=lambda k: pending[k][1])
-                i, deadline, fut = pending[idx]
-                del pending[idx]
+                i, deadline, call = pending.popleft()
             try:
-                yield i, fut.result(timeout=_remaining(deadline)), STATUS_OK
+                yield i, call.result(timeout=_remaining(deadline)), STATUS_OK
             except cf.TimeoutError:
                 if on_timeout == "fail":
                     raise TimeoutError(f"lookup of record {i} overran {timeout} s") from None
-                stuck.append(fut)
+                late.add(call)
                 yield i, fallback, STATUS_TIMEOUT
-            while room() and submit_next():
-                pass
     finally:
         # Do not wait for calls that overran: they are answered already (or
         # failed the task).  Queued calls are cancelled.

@@ -7,11 +7,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hostalerts.constants import ARRIVAL_ORDER, DB_TOPIC, DEFAULT_THRESHOLD, HOST_TOPIC
+from hostalerts.constants import ARRIVAL_ORDER, DB_TOPIC, HOST_TOPIC
 from hostalerts.functions.values import effective_limit, plain_int, safe_int, value_delta as _value_delta
 from hostalerts.functions.render import alert_json as _alert_json
 from hostalerts.operators import alerts as AL
-from hostalerts.operators.lookup import MAX_BROADCAST_ROWS, attach_threshold, constant_lookup, size_checked
+from hostalerts.operators.lookup import attach_threshold, constant_lookup
 from hostalerts.operators.lookup import last_match as _last_match
 from hostalerts.operators.merge import merge_in_batches
 from hostalerts.operators.parse import malformed_messages as _malformed
@@ -20,6 +20,7 @@ from hostalerts.operators.ranking import with_global_position
 from hostalerts.operators import words as W
 from hostalerts.plans import alerts as A
 from hostalerts.plans import context, databases, usage
+from hostalerts.plans.lines import line_thresholds, threshold_store
 from hostalerts.session import materialize, scratch_path
 from hostalerts.sources.jdbc import select_where_equal
 from hostalerts.sources.lines import line_values as _line_values
@@ -127,16 +128,6 @@ def breach_flags(spark: SparkSession, folder: str) -> DataFrame:
     return s.select("msg_partition", "msg_offset", "v", "lim", (F.col("v") >= F.col("lim")).alias("breach"))
 
 
-def threshold_store(thresholds: DataFrame):
-    """Write the current thresholds as a lookup store; return what opens a client."""
-    from hostalerts.operators.lookup_store import LookupStoreClient, buckets_for, write_lookup_store
-
-    # The raw row count bounds the number of hosts in the store.
-    buckets = buckets_for(thresholds.count())
-    path = write_lookup_store(_last_match(thresholds), "hostname", "threshold", buckets)
-    return lambda: LookupStoreClient(path, buckets, default=DEFAULT_THRESHOLD)
-
-
 def ordered_lookup(spark: SparkSession, folder: str, capacity: int = 20) -> DataFrame:
     """Every sample's threshold through a per-record lookup call, at most
     ``capacity`` calls in flight per task, delivered in arrival order with
@@ -153,7 +144,7 @@ def ordered_lookup(spark: SparkSession, folder: str, capacity: int = 20) -> Data
     samples = distinct_samples(_messages(spark, folder)).select(*ARRIVAL_ORDER, "hostname")
     ranked = with_global_position(samples, [F.col(c).asc() for c in ARRIVAL_ORDER]).orderBy("pos")
     looked = external_lookup(
-        ranked, threshold_store(_thresholds(spark, folder)), "hostname", T.StructField("threshold", T.IntegerType()),
+        ranked, threshold_store(_last_match(_thresholds(spark, folder))), "hostname", T.StructField("threshold", T.IntegerType()),
         capacity=capacity, ordered=True,
     )
     return looked.select("pos", "msg_partition", "msg_offset", "hostname", "threshold")
@@ -168,40 +159,25 @@ def unordered_lookup(spark: SparkSession, folder: str, capacity: int = 100) -> D
 
     samples = distinct_samples(_messages(spark, folder)).select("msg_partition", "msg_offset", "hostname")
     looked = external_lookup(
-        samples, threshold_store(_thresholds(spark, folder)), "hostname", T.StructField("threshold", T.IntegerType()),
+        samples, threshold_store(_last_match(_thresholds(spark, folder))), "hostname", T.StructField("threshold", T.IntegerType()),
         capacity=capacity, ordered=False,
     )
     return looked.select("msg_partition", "msg_offset", "hostname", "threshold")
 
 
-def line_thresholds(lines: DataFrame, thresholds: DataFrame, **call) -> DataFrame:
-    """Per line number, the first word of the line that is a known host, and that
-    host's threshold (the default if there is none) from a per-record call.
-
-    Hosts are found by a join, so a task's calls ask for hosts only.  ``call`` holds
-    options of :func:`hostalerts.operators.external.external_lookup`."""
-    from pyspark.sql import types as T
-
-    from hostalerts.operators.external import external_lookup
-
-    words = lines.select("line_no", F.posexplode_outer(F.split("line", "[ \t]+")).alias("at", "word"))
-    hosts = thresholds.where("hostname <> ''").select(F.col("hostname").alias("word"), F.lit(True).alias("known")).distinct()
-    found = words.join(size_checked(hosts, MAX_BROADCAST_ROWS, thresholds.count()), "word", "left")
-    first = F.min(F.when(F.col("known"), F.struct("at", "word")))["word"]
-    named = found.groupBy("line_no").agg(first.alias("hostname"))
-    return external_lookup(named, threshold_store(thresholds), "hostname", T.StructField("threshold", T.IntegerType()), **call)
+def _line_thresholds(spark: SparkSession, folder: str, **call) -> DataFrame:
+    known = _last_match(_thresholds(spark, folder))
+    return line_thresholds(read_table(spark, folder, "agent_lines"), known, threshold_store(known), **call)
 
 
 def line_call_unordered(spark: SparkSession, folder: str) -> DataFrame:
     """The threshold of the host each agent line names, replies as they come."""
-    return line_thresholds(read_table(spark, folder, "agent_lines"), _thresholds(spark, folder), capacity=100, ordered=False)
+    return _line_thresholds(spark, folder, capacity=100, ordered=False)
 
 
 def lookup_timeout(spark: SparkSession, folder: str) -> DataFrame:
     """The same with five seconds a call; the reply is ``timeout`` where one overruns."""
-    looked = line_thresholds(
-        read_table(spark, folder, "agent_lines"), _thresholds(spark, folder), timeout=5.0, on_timeout="fallback"
-    )
+    looked = _line_thresholds(spark, folder, timeout=5.0, on_timeout="fallback")
     late = F.col("lookup_status") == F.lit("timeout")
     return looked.select("line_no", "hostname", F.when(late, F.lit("timeout")).otherwise(F.col("threshold").cast("string")).alias("reply"))
 
@@ -209,7 +185,7 @@ def lookup_timeout(spark: SparkSession, folder: str) -> DataFrame:
 def lookup_with_resource(spark: SparkSession, folder: str) -> DataFrame:
     """The same through one client a task, opened before its first record and closed
     after its last."""
-    return line_thresholds(read_table(spark, folder, "agent_lines"), _thresholds(spark, folder), timeout=None)
+    return _line_thresholds(spark, folder, timeout=None)
 
 
 # ---------------------------------------------------------------- windows

@@ -36,6 +36,20 @@ def _plain(v):
     return v.item() if hasattr(v, "item") else v
 
 
+def new_arrivals(rows: pd.DataFrame, order: tuple[str, ...], last_offsets: dict[str, int]) -> Iterator[int]:
+    """Places of the rows not seen before, in arrival order; notes their offsets.
+
+    Each topic partition is read in offset order, so only a repeat can be at or
+    below the last offset of its own partition."""
+    ords = [_as_int(rows[c]) for c in order]
+    partitions, offsets = rows[order[-2]].tolist(), rows[order[-1]].tolist()
+    for i in np.lexsort(ords[::-1]).tolist():
+        partition, offset = str(partitions[i]), offsets[i]
+        if offset > last_offsets.get(partition, -1):
+            last_offsets[partition] = offset
+            yield i
+
+
 def make_window_function(size: int, order: tuple[str, ...], values: tuple[str, ...], passthrough: tuple[str, ...]):
     """The per-key state function for :func:`count_windows_stream`."""
 
@@ -47,25 +61,16 @@ def make_window_function(size: int, order: tuple[str, ...], values: tuple[str, .
             last_offsets, tail = json.loads(offsets_text), json.loads(tail_text)
         else:
             last_offsets, count, tail = {}, 0, []
-        ords = [_as_int(rows[c]) for c in order]
-        idx = np.lexsort(ords[::-1]) if len(rows) > 1 else np.arange(len(rows))
-        ordered = list(zip(*[o[idx].tolist() for o in ords]))
-        payload = list(zip(*[rows[c].to_numpy()[idx] for c in values]))
+        payload = list(zip(*[rows[c].to_numpy() for c in values]))
         wins, positions, keep = [], [], []
-        for j, ov in enumerate(ordered):
-            # Each topic partition is read in offset order, so only a repeat can
-            # be at or below the last offset of its own partition.
-            partition, offset = str(ov[-2]), ov[-1]
-            if offset <= last_offsets.get(partition, -1):
-                continue
-            last_offsets[partition] = offset
+        for i in new_arrivals(rows, order, last_offsets):
             count += 1
-            tail.append({c: _plain(x) for c, x in zip(values, payload[j])})
+            tail.append({c: _plain(x) for c, x in zip(values, payload[i])})
             if len(tail) > size:
                 del tail[0]
             wins.append(list(tail))
             positions.append(count)
-            keep.append(idx[j])
+            keep.append(i)
         kept_tail = tail[-(size - 1):] if size > 1 else []
         state.update((json.dumps(last_offsets), count, json.dumps(kept_tail)))
         if not keep:

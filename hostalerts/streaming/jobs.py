@@ -26,8 +26,10 @@ from hostalerts.operators.lookup import (
 )
 from hostalerts.operators.parse import parse_samples
 from hostalerts.plans.alerts import AlertSpec
+from hostalerts.plans.lines import line_thresholds, threshold_store
 from hostalerts.session import materialize
 from hostalerts.sources.messages import topic_records
+from hostalerts.streaming.alert_run_state import breach_runs_stream
 from hostalerts.streaming.count_window_state import count_windows_stream
 
 
@@ -49,31 +51,33 @@ def _attach_static(samples: DataFrame, collapsed: DataFrame, spec: AlertSpec | N
     return attach_threshold(samples, collapsed, collapsed=True, bound_rows=collapsed.count(), max_broadcast_rows=limit)
 
 
-def windows_stream(messages: DataFrame, thresholds: DataFrame | None, spec: AlertSpec = AlertSpec()) -> DataFrame:
-    """Samples with ``v`` (and ``lim`` when thresholds are given) and their
-    count windows, kept across micro-batches in per-key state.  The threshold
-    table is static for the run; for one being edited, see
-    :func:`refreshing_alerts_batch`."""
+def _limited_samples(messages: DataFrame, thresholds: DataFrame | None, spec: AlertSpec) -> DataFrame:
+    """Arriving samples with ``v`` and, given thresholds, ``lim``."""
     samples = parse_samples(topic_records(messages, spec.topic))
     if spec.drop_malformed:
         samples = samples.where(~F.col("malformed"))
     if spec.metric_type is not None:
         samples = samples.where(F.col("metric_type") == F.lit(spec.metric_type))
-    passthrough = ["msg_partition", "msg_offset", "oracle_sid", "hostname", "metric_tm", "v"]
-    if thresholds is None:
-        passthrough.append("ingest_ts")
-    else:
+    if thresholds is not None:
         samples = _attach_static(samples, static_thresholds(thresholds), spec)
         samples = samples.withColumn("lim", effective_limit(F.col("threshold"), _clock(spec)))
-        passthrough.append("lim")
-    samples = samples.withColumn("v", safe_int(F.col("metric_value")))
+    return samples.withColumn("v", safe_int(F.col("metric_value")))
+
+
+def windows_stream(messages: DataFrame, thresholds: DataFrame | None, spec: AlertSpec = AlertSpec()) -> DataFrame:
+    """Samples with ``v`` (and ``lim`` when thresholds are given) and their
+    count windows, kept across micro-batches in per-key state.  The threshold
+    table is static for the run; for one being edited, see
+    :func:`refreshing_alerts_batch`."""
+    passthrough = ("msg_partition", "msg_offset", "oracle_sid", "hostname", "metric_tm", "v")
+    passthrough += ("ingest_ts",) if thresholds is None else ("lim",)
     return count_windows_stream(
-        samples.select(*dict.fromkeys([*passthrough, "ingest_ts"])),
+        _limited_samples(messages, thresholds, spec).select(*dict.fromkeys([*passthrough, "ingest_ts"])),
         keys=SAMPLE_KEY,
         order=ARRIVAL_ORDER,
         values=("v",),
         size=spec.size,
-        passthrough=tuple(passthrough),
+        passthrough=passthrough,
     )
 
 
@@ -83,6 +87,13 @@ def alerts_stream(messages: DataFrame, thresholds: DataFrame, spec: AlertSpec =
     return render_alerts(alert_tuples(full_breach_windows(windowed, size=spec.size, slide=spec.slide)))
 
 
+def alert_runs_stream(messages: DataFrame, thresholds: DataFrame, spec: AlertSpec = AlertSpec()) -> DataFrame:
+    """One row per incident, a run of consecutive alerting samples of a key, appended
+    when the key's next sample does not alert."""
+    samples = _limited_samples(messages, thresholds, spec)
+    return breach_runs_stream(samples.select(*SAMPLE_KEY, *ARRIVAL_ORDER, "v", "lim"), SAMPLE_KEY, size=spec.size)
+
+
 def _distinct_offsets_stream(records: DataFrame, forget_after: str | None) -> DataFrame:
     # Without a delay every offset is remembered, and no first delivery is ever
     # dropped, however late.  With one, the state is bounded, but records that
@@ -125,6 +136,22 @@ def db_records_stream(messages: DataFrame, forget_after: str | None = None) -> D
     return _distinct_offsets_stream(topic_records(messages, DB_TOPIC), forget_after)
 
 
+def line_threshold_batch(
+    thresholds: DataFrame, capacity: int = 100, timeout: float = 8.0
+) -> Callable[[DataFrame], DataFrame]:
+    """Per micro-batch of agent lines: the host each line names and its threshold,
+    asked for line by line, at most ``capacity`` calls at once in a task.  A call that
+    takes more than ``timeout`` seconds fails the stream, which resumes at its batch."""
+    known = static_thresholds(thresholds)
+    store = threshold_store(known)
+
+    def lookup(batch: DataFrame) -> DataFrame:
+        found = line_thresholds(batch, known, store, capacity=capacity, ordered=False, timeout=timeout)
+        return found.select("line_no", "hostname", "threshold")
+
+    return lookup
+
+
 def run_to_folder(
     stream: DataFrame,
     sink: str,
@@ -165,24 +192,22 @@ def run_to_kafka(
     bootstrap_servers: str,
     topic: str,
     checkpoint: str,
+    per_batch: Callable[[DataFrame], DataFrame],
     value: str = "alert",
     key: tuple[str, ...] = OFFSET_KEY,
 ) -> StreamingQuery:
-    """Append ``stream`` to a Kafka topic: ``value`` becomes the message body,
-    the values of ``key``, joined by ``-``, its key.  Spark's Kafka sink is at-least-once; consumers
-    that need each alert once deduplicate on the key.  Needs the Kafka
-    connector on the classpath."""
-    cols = [F.col(value).cast("string").alias("value")]
-    if key:
-        cols.append(F.concat_ws("-", *[F.col(c).cast("string") for c in key]).alias("key"))
-    return (
-        stream.select(*cols)
-        .writeStream.format("kafka")
-        .option("kafka.bootstrap.servers", bootstrap_servers)
-        .option("topic", topic)
-        .option("checkpointLocation", checkpoint)
-        .start()
-    )
+    """Append what ``per_batch`` makes of each micro-batch to a Kafka topic: ``value``
+    becomes the message body, the values of ``key``, joined by ``-``, its key.  Spark
+    writes to Kafka at least once; consumers that need each alert once deduplicate on
+    the key.  Needs the Kafka connector on the classpath."""
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        made = per_batch(batch)
+        named = F.concat_ws("-", *[F.col(c).cast("string") for c in key])
+        messages = made.select(F.col(value).cast("string").alias("value"), named.alias("key"))
+        messages.write.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers).option("topic", topic).save()
+
+    return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch).start()
 
 
 def read_folder(spark: SparkSession, sink: str, like: DataFrame | None = None) -> DataFrame:

@@ -38,3 +38,19 @@ def test_daily_chain_from_the_command_line(spark, sf0001, tmp_path):
     offsets = read_table(spark, sf0001, "metric_messages").where(F.col("ingest_ts") < F.lit(cut.isoformat(sep=" ")).cast("timestamp_ntz"))
     expected = full.join(offsets.select("msg_partition", "msg_offset").distinct(), ["msg_partition", "msg_offset"])
     assert got == sorted(tuple(r) for r in expected.select("msg_partition", "msg_offset", "alert").collect())
+
+
+def test_live_alerts_follow_the_threshold_table(spark, sf0001, tmp_path):
+    """Thresholds written between two runs apply to the samples that arrive after them."""
+    messages, thresholds = (read_table(spark, sf0001, n) for n in ("metric_messages", "host_threshold"))
+    noon = F.lit("2026-03-05 12:00:00").cast("timestamp_ntz")
+    folders = {n: str(tmp_path / n) for n in ("in", "landing", "out", "ckpt")}
+    for early in (True, False):
+        part = lambda clock: (F.col(clock) < noon) if early else (F.col(clock) >= noon)
+        thresholds.where(part("updated_at")).write.mode("append").parquet(f"{folders['in']}/host_threshold.parquet")
+        messages.where(part("ingest_ts")).coalesce(1).write.mode("append").parquet(folders["landing"])
+        args = ["--input", folders["in"], "--landing", folders["landing"], "--output", folders["out"], "--checkpoint", folders["ckpt"]]
+        assert main(["stream_alerts", *args, "--available-now"]) == 0
+    found = sorted(tuple(r) for r in spark.read.parquet(folders["out"]).drop("batch").collect())
+    assert found == sorted(tuple(r) for r in jobs.cpu_alerts_asof(spark, sf0001).collect())
+    assert found != sorted(tuple(r) for r in jobs.cpu_alerts(spark, sf0001).collect())

@@ -4,11 +4,11 @@ made up for the test."""
 
 import threading
 import time
-from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import types as T
 
+from hostalerts.operators import external
 from hostalerts.operators.external import _calls, external_lookup
 
 
@@ -79,15 +79,22 @@ def test_timeout_fallback(spark):
     assert got[7] == (49, "ok")
 
 
-def test_stuck_calls_leave_the_others_their_time():
-    """Four made-up calls outlast the whole run; every other one is answered."""
+@pytest.mark.parametrize("ordered", [True, False])
+def test_calls_that_hang_keep_their_place(ordered):
+    """Made-up calls outlast their deadline and hold every place for a while; the
+    others wait for one, and never are more than four calls in flight."""
+    client = CountingClient(delay=0, slow_every=5, slow=0.6)
+    calls = list(_calls(client, list(range(24)), 4, ordered, 0.2, "fallback", -1))
+    assert sorted(calls) == [(i, -1, "timeout") if i % 5 == 0 else (i, i * i, "ok") for i in range(24)]
+    assert client.peak <= 4
 
-    def answer(req, deadline):
-        time.sleep(3 if req < 4 else 0)
-        return req
 
-    calls = _calls(SimpleNamespace(lookup=answer), list(range(24)), 4, True, 0.2, "fallback", -1)
-    assert sorted(calls) == [(i, -1, "timeout") if i < 4 else (i, i, "ok") for i in range(24)]
+def test_a_service_that_never_answers_fails(monkeypatch):
+    monkeypatch.setattr(external, "PATIENCE", 0.2)
+    client = CountingClient(slow_every=1, slow=1.5)
+    with pytest.raises(TimeoutError, match="hold every place"):
+        list(_calls(client, list(range(24)), 4, True, 0.1, "fallback", -1))
+    assert client.peak == 4
 
 
 def test_timeout_fails_job(spark):

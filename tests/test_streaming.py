@@ -6,13 +6,27 @@ import datetime as dt
 import os
 import shutil
 import tempfile
+import time
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from hostalerts.constants import ARRIVAL_ORDER, HOST_TOPIC, OFFSET_KEY, SAMPLE_KEY
+from hostalerts.schemas import LINE_SCHEMA
+from hostalerts.sources.lines import line_stream
 from hostalerts.sources.messages import message_stream, topic_records
+from hostalerts.streaming import jobs
 from hostalerts.streaming.count_window_state import count_windows_stream
-from hostalerts.streaming.jobs import enrich_stream, read_folder, run_to_folder, windows_stream
+from hostalerts.streaming.jobs import (
+    alert_runs_stream,
+    enrich_stream,
+    line_threshold_batch,
+    read_folder,
+    run_to_folder,
+    windows_stream,
+)
+from tests import model
 
 SCHEMA = "msg_partition int, msg_offset long, ingest_ts timestamp_ntz, oracle_sid string, hostname string, v int"
 
@@ -75,3 +89,91 @@ def test_late_partitions_lose_no_record(spark, sf0001, tmp_path):
     for name in jobs:
         found = read_folder(spark, str(tmp_path / name)).select(*OFFSET_KEY)
         assert found.count() == sent.count() and found.exceptAll(sent).isEmpty()
+
+
+def replay(spark, folder, table, order, pieces, start):
+    """Land ``table`` as ``pieces`` files in ``order``, one after another, and run the
+    query that ``start`` gives anew for each, so that every file follows a restart."""
+    staged, landing = folder / "staged", folder / "landing"
+    landing.mkdir(parents=True)
+    table.repartitionByRange(pieces, *order).write.parquet(str(staged))
+    for n, file in enumerate(sorted(staged.glob("part-*.parquet"))):
+        shutil.copy(file, landing / f"{n}.parquet")
+        start(str(landing), str(folder / "sink"), str(folder / "ckpt")).awaitTermination()
+    return read_folder(spark, str(folder / "sink"))
+
+
+def ended_runs(folder):
+    """Runs of alerting samples that a later sample of their key has ended."""
+    open_runs, ended = {}, {}
+    for s in model.alerting(folder):
+        key = s["oracle_sid"], s["hostname"]
+        if s["alerts"]:
+            open_runs.setdefault(key, []).append(s)
+        elif run := open_runs.pop(key, None):
+            a, z = run[0], run[-1]
+            ends = (z["msg_partition"], z["msg_offset"], a["ingest_ts"], z["ingest_ts"])
+            ended[a["msg_partition"], a["msg_offset"]] = (*key, *ends, len(run), max(s["v"] for s in run))
+    return ended
+
+
+@pytest.mark.parametrize("pieces", [2, 5])
+def test_alert_runs_end_once_across_batches_and_restarts(spark, odd, tmp_path, pieces):
+    thresholds = spark.read.parquet(f"{odd}/host_threshold.parquet")
+
+    def start(landing, sink, ckpt):
+        return run_to_folder(alert_runs_stream(message_stream(spark, landing), thresholds), sink, ckpt)
+
+    found = replay(spark, tmp_path, spark.read.parquet(f"{odd}/metric_messages.parquet"), ARRIVAL_ORDER, pieces, start).collect()
+    got = {
+        (r.first_partition, r.first_offset): (
+            r.oracle_sid, r.hostname, r.last_partition, r.last_offset, r.first_ts, r.last_ts, r.alerts, r.peak
+        )
+        for r in found
+    }
+    assert got == ended_runs(odd) and len(found) == len(got) > 10
+
+
+def test_lines_get_their_hosts_threshold_once(spark, odd, tmp_path):
+    thresholds = spark.read.parquet(f"{odd}/host_threshold.parquet")
+
+    def start(landing, sink, ckpt):
+        return run_to_folder(line_stream(spark, landing), sink, ckpt, per_batch=line_threshold_batch(thresholds))
+
+    found = replay(spark, tmp_path, spark.read.parquet(f"{odd}/agent_lines.parquet"), ["line_no"], 3, start).collect()
+    known, want = model.thresholds(odd), {}
+    for line in model.rows(odd, "agent_lines"):
+        words = line["line"].replace("\t", " ").split(" ")
+        host = next((w for w in words if w and w in known), None)
+        want[line["line_no"]] = (host, known.get(host, 85))
+    assert {r.line_no: (r.hostname, r.threshold) for r in found} == want and len(found) == len(want)
+
+
+def test_a_slow_call_fails_the_stream_which_then_resumes(spark, tmp_path, monkeypatch):
+    """A made-up client hangs in the first run only; no line is lost or doubled."""
+    lines = spark.createDataFrame([(i, dt.datetime(2026, 3, 2), f"load h{i % 3}") for i in range(30)], LINE_SCHEMA)
+    lines.coalesce(1).write.parquet(str(tmp_path / "landing"))
+    thresholds = spark.createDataFrame([(1, "h1", 70, dt.datetime(2026, 3, 1))], "threshold_id long, hostname string, threshold int, updated_at timestamp_ntz")
+
+    def start():
+        stream = line_stream(spark, str(tmp_path / "landing"))
+        return run_to_folder(stream, str(tmp_path / "sink"), str(tmp_path / "ckpt"), per_batch=line_threshold_batch(thresholds, timeout=0.3))
+
+    with monkeypatch.context() as patch:
+        patch.setattr(jobs, "threshold_store", lambda known: SleepingClient)
+        with pytest.raises(StreamingQueryException, match="overran"):
+            start().awaitTermination()
+    start().awaitTermination()
+    found = read_folder(spark, str(tmp_path / "sink")).collect()
+    assert sorted((r.line_no, r.threshold) for r in found) == [(i, 70 if i % 3 == 1 else 85) for i in range(30)]
+
+
+class SleepingClient:
+    def __enter__(self):
+        return self
+
+    def __exit__(self, *exc):
+        return False
+
+    def lookup(self, host, deadline):
+        time.sleep(1)

@@ -197,3 +197,15 @@ def test_threshold_edit_effect_split_equals_plain(spark, sf001):
     assert A.host_bounds(m, t, spec) is not None
     assert sorted(tuple(r) for r in A.threshold_edit_effect(m, t, spec).collect()) == plain
     assert any(r[4] or r[5] for r in plain)
+
+
+def test_hot_keys_are_found_in_a_table_partitioned_by_topic(spark, sf001, tmp_path):
+    path = str(tmp_path / "messages")
+    messages = read_table(spark, sf001, "metric_messages")
+    messages.repartition(A.MIN_FILES_FOR_FILE_SAMPLING).write.partitionBy("topic").parquet(path)
+    parted = spark.read.parquet(path)
+    assert len(parted.inputFiles()) > A.MIN_FILES_FOR_FILE_SAMPLING
+    spec = A.AlertSpec(skew=SkewSplit(max_group_rows=900, sample_fraction=0.05, seed=4))
+    hot = {r["_b_hostname"]: len(r["_bounds"]) for r in A.hot_key_bounds(parted, spec).collect()}
+    assert hot.get("dbcore-hot-01.dc0.example", 0) >= 1
+    assert sorted(A.cpu_alerts(parted, read_table(spark, sf001, "host_threshold"), spec).collect()) == sorted(jobs.cpu_alerts(spark, sf001).collect())
