@@ -15,9 +15,12 @@ from hostalerts.llm import bpe, packing, quality
 from hostalerts.llm.chat_format import as_events, format_chats, loss_text, parse_turns
 from hostalerts.llm.exact_dedup import exact_groups
 from hostalerts.llm.language_id import fit_languages, predict_language
+from hostalerts.llm.lexical_search import search
 from hostalerts.llm.near_dedup import near_groups
 from hostalerts.llm.repeated_spans import repeated_spans
 from hostalerts.llm.rows import digest, table
+from hostalerts.llm.source_audit import audit_sources
+from hostalerts.llm.source_mix import mix_sources
 from hostalerts.llm.url_filter import Rule, filter_urls
 from hostalerts.llm.vector_search import nearest
 
@@ -115,3 +118,19 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Documents packed into sequences of at most 4,096 tokens."""
     return packing.pack(table(spark, folder, "documents"), vocabulary("word_bpe_49k.json"), END_OF_DOCUMENT)
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ, and in which terms."""
+    return audit_sources(table(spark, folder, "documents"))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each document is taken for sources to reach their target weights."""
+    mixed = mix_sources(table(spark, folder, "documents"))
+    return mixed.select(F.col("_id").alias("doc_id"), "size", "source_size", "target", "taken", "copies")
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return search(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
