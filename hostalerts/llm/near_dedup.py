@@ -12,11 +12,12 @@ their rarest shingles: two sets that are similar enough must share one of those
 ``rare_postings``), while texts with only a common passage between them do not.  There
 further hubs, more each round and from different components, meet the nodes not yet in
 their component, until every bucket is down to one component.  So no link between nodes
-of a bucket is lost.  Two sets at the limit of 0.85 share no bucket once in about two
-million cases.
+of a bucket is lost.  Bands are as long as the limit allows: two sets that are just similar
+enough share no bucket once in a million cases at most.
 
-Components come from repeated passing on of the least id between neighbours and
-their neighbours, in tables, never on the driver.
+One table holds each linked node's component.  New links join components, so only those
+are solved, by repeated passing on of the least id between neighbours and their neighbours,
+in tables, never on the driver.
 
 Defined cases: words are split at ASCII white space and only A to Z are lowered;
 texts of fewer words than a shingle are one shingle; null and empty texts have no
@@ -32,11 +33,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hostalerts.llm.rows import keep_rows, text_mark
-from hostalerts.llm.shingles import Shingler, bands
+from hostalerts.llm.shingles import Shingler, band_rows, bands
 from hostalerts.session import materialize
 from hostalerts.shipping import ship_package
 
@@ -45,22 +47,27 @@ SET = ["n_shingles", "set_a", "set_b"]
 SIZE_STEP = 1.02
 
 
-def sketches(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+def sketches(docs: DataFrame, id_col: str, text_col: str, rows: int) -> DataFrame:
     """Per row: _id, _mark, the size and 128-bit digest of its shingle set, its bands."""
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = Shingler()
         for batch in batches:
-            rows = []
-            for text in batch["text"]:
-                found = shingler(text)
+            made = []
+            for text in batch.column("text"):
+                found = shingler(text.as_py())
                 a, b = int(found.sum(dtype=np.uint64)), int(np.bitwise_xor.reduce(found * (found | np.uint64(1)))) if len(found) else 0
-                rows.append((len(found), a - (1 << 63), b - (1 << 63), bands(found) if len(found) else None))
-            part = pd.DataFrame(rows, columns=[*SET, "bands"], index=batch.index)
-            yield pd.concat([batch[["_id", "_mark"]], part], axis=1)
+                made.append((len(found), a - (1 << 63), b - (1 << 63), bands(found, rows) if len(found) else None))
+            columns = zip(*made) if made else [[]] * 4
+            kinds = [pa.int64()] * 3 + [pa.list_(pa.int64())]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("_id"), batch.column("_mark"), *map(pa.array, columns, kinds)], ["_id", "_mark", *SET, "bands"]
+            )
 
-    slim = docs.select(F.col(id_col).cast("long").alias("_id"), text_mark(F.col(text_col)).alias("_mark"), F.col(text_col).alias("text"))
-    return slim.mapInPandas(run, "_id long, _mark long, n_shingles long, set_a long, set_b long, bands array<long>")
+    slim = docs.select(
+        F.col(id_col).cast("long").alias("_id"), text_mark(F.col(text_col)).alias("_mark"), F.col(text_col).cast("binary").alias("text")
+    )
+    return slim.mapInArrow(run, "_id long, _mark long, n_shingles long, set_a long, set_b long, bands array<long>")
 
 
 def confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
@@ -91,9 +98,10 @@ def rare_postings(texts: DataFrame, percent: int) -> DataFrame:
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for node, held in zip(batch["node"], batch["shingles"]):
-                found = np.frombuffer(held, np.int64)
-                yield pd.DataFrame({"node": node, "n": len(found), "shingle": found})
+            sizes = batch["shingles"].map(len).to_numpy() // 8
+            of_row = np.repeat(np.arange(len(batch)), sizes)
+            found = np.frombuffer(b"".join(batch["shingles"]), np.int64)
+            yield pd.DataFrame({"node": batch["node"].to_numpy()[of_row], "n": sizes[of_row], "shingle": found})
 
     held = materialize(texts.mapInPandas(run, "node long, n long, shingle long"), "shingles")
     shared = held.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
@@ -125,9 +133,8 @@ def undecided(members: DataFrame) -> DataFrame:
     return members.join(several, "bucket", "left_semi")
 
 
-def components(links: DataFrame) -> DataFrame:
-    """(node, component) for every linked node; a component is its least node."""
-    edges = materialize(links.select(F.col("node").alias("a"), F.col("hub").alias("b")).where("a <> b").distinct(), "links")
+def components(edges: DataFrame) -> DataFrame:
+    """(node, component) for every node of an edge (a, b); a component is its least node."""
     both = edges.union(edges.select("b", "a"))
     label = materialize(both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("component")).withColumnRenamed("a", "node"), "labels")
     while True:
@@ -143,40 +150,51 @@ def components(links: DataFrame) -> DataFrame:
             return label
 
 
+def joined(label: DataFrame | None, links: DataFrame) -> DataFrame:
+    """``label`` after new links between nodes (a, b) of different components."""
+    for end in ("a", "b"):
+        named = with_components(links.withColumnRenamed(end, "node"), label)
+        links = named.drop("node").withColumnRenamed("component", end)
+    step = components(materialize(links.select("a", "b").distinct(), "links"))
+    if label is None:
+        return step
+    onward = step.select(F.col("node").alias("component"), F.col("component").alias("onward"))
+    moved = label.join(onward, "component", "left").select("node", F.coalesce("onward", "component").alias("component"))
+    return materialize(moved.union(step.join(label, "node", "left_anti").select("node", "component")), "labels")
+
+
 def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 85) -> DataFrame:
     """Per document: _id, _mark, n_shingles, component_id (the least id that links
     reach) and kept (whether that is its own)."""
     ship_package(docs.sparkSession)
-    rows = materialize(sketches(docs, id_col, text_col), "sketches")
+    rows = materialize(sketches(docs, id_col, text_col, band_rows(percent)), "sketches")
     nodes = rows.where("n_shingles > 0 AND _id IS NOT NULL").groupBy(*SET).agg(F.min("_id").alias("node"), F.first("bands").alias("bands"))
     posted = nodes.select("node", F.explode("bands").alias("bucket"), F.lit(2).alias("side"))
     shared = posted.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     posted = materialize(posted.join(shared, "bucket"), "buckets")
 
-    def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = Shingler()
         for batch in batches:
-            yield pd.DataFrame({"node": batch["node"], "shingles": [shingler(t).tobytes() for t in batch["text"]]})
+            held = [shingler(text.as_py()).tobytes() for text in batch.column("text")]
+            yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(held, pa.binary())], ["node", "shingles"])
 
     wanted = posted.select("node").distinct()
-    texts = docs.select(F.col(id_col).cast("long").alias("node"), F.col(text_col).alias("text")).join(wanted, "node", "left_semi")
-    texts = materialize(texts.mapInPandas(sets, "node long, shingles binary").dropDuplicates(["node"]), "shingle-sets")
+    texts = docs.select(F.col(id_col).cast("long").alias("node"), F.col(text_col).cast("binary").alias("text")).join(wanted, "node", "left_semi")
+    texts = materialize(texts.mapInArrow(sets, "node long, shingles binary").dropDuplicates(["node"]), "shingle-sets")
 
-    links, label, tried, turn = None, None, None, 0
+    label, turn = None, 0
     while not posted.isEmpty():
         members = with_components(posted, label)
         lot = F.pmod(F.xxhash64("component", F.lit(turn)), F.lit(16 ** min(turn, 8)))
-        first = F.min(F.struct("node", "component")).alias("first")
-        hubs = members.where("side <> 1").groupBy("bucket", lot.alias("lot")).agg(first).select("bucket", F.col("first.node").alias("hub"), F.col("first.component").alias("hub_component"))
-        met = members.where("side <> 0").join(hubs, "bucket").where("component <> hub_component")
+        hubs = members.groupBy("bucket", "side", lot.alias("lot")).agg(F.min(F.struct("node", "component")).alias("first"))
+        hubs = materialize(hubs.select("bucket", F.col("side").alias("hub_side"), F.col("first.node").alias("hub"), F.col("first.component").alias("hub_component")), "hubs")
+        met = members.join(hubs, "bucket").where("component <> hub_component AND (side <> hub_side OR side = 2)")
         pairs = met.select(F.least("node", "hub").alias("node"), F.greatest("node", "hub").alias("hub")).distinct()
-        pairs = materialize(pairs if tried is None else pairs.join(tried, ["node", "hub"], "left_anti"), "met")
-        tried = pairs if tried is None else tried.union(pairs)
         found = materialize(confirmed(pairs, texts, percent), "confirmed")
         if not found.isEmpty():
-            links = found if links is None else links.union(found)
-            label = components(links)
-        # A hub has met every other member, so it leaves.
+            label = joined(label, found.select(F.col("node").alias("a"), F.col("hub").alias("b")))
+        # A hub has met every other member that it could be linked with, so it leaves.
         left = undecided(with_components(posted.join(hubs.select("bucket", F.col("hub").alias("node")), ["bucket", "node"], "left_anti"), label))
         if turn == 0:
             rest = texts.join(left.select("node").distinct(), "node", "left_semi")

@@ -9,7 +9,8 @@ from hostalerts.llm.memory import Memory
 
 SIZE = 5
 BINS = 128
-BANDS, ROWS = 25, 5
+#: A pair as similar as asked may share no band in at most this share of cases.
+MISSED = 1e-6
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -21,20 +22,28 @@ def mixed(x: np.ndarray) -> np.ndarray:
 
 _rng = np.random.default_rng(5)
 PLACES = _rng.integers(0, 1 << 63, SIZE, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-BAND_PLACES = _rng.integers(0, 1 << 63, ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+BAND_PLACES = _rng.integers(0, 1 << 63, BINS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 #: Where an empty bin looks for a value, attempt by attempt.
 DONORS = _rng.integers(0, BINS, (4 * BINS, BINS))
 
 
+def band_rows(percent: int) -> int:
+    """The most bins a band can have, so that pairs ``percent`` similar still meet."""
+    for rows in range(BINS, 1, -1):
+        if (1 - (percent / 100) ** rows) ** (BINS // rows) < MISSED:
+            return rows
+    return 1
+
+
 class Shingler:
-    """Turns texts into sorted arrays of distinct shingle hashes."""
+    """Turns UTF-8 texts into sorted arrays of distinct shingle hashes."""
 
     def __init__(self):
-        self.word = Memory(lambda word: xxhash.xxh3_64_intdigest(word), limit=300_000)
+        self.word = Memory(lambda word: xxhash.xxh3_64_intdigest(word), limit=100_000)
 
-    def __call__(self, text: str | None) -> np.ndarray:
+    def __call__(self, text: bytes | None) -> np.ndarray:
         # On bytes, lower() changes A to Z only and split() knows ASCII white space only.
-        words = (text or "").encode("utf-8", "replace").lower().split()
+        words = (text or b"").lower().split()
         hashes = np.fromiter(map(self.word.__getitem__, words), np.uint64, len(words))
         if len(words) < SIZE:
             if not words:
@@ -47,9 +56,9 @@ class Shingler:
         return np.unique(mixed(total))
 
 
-def bands(shingles: np.ndarray) -> np.ndarray:
+def bands(shingles: np.ndarray, rows: int) -> np.ndarray:
     """Band keys of a set: the least hash in each of ``BINS`` bins, empty bins filled
-    from others by a fixed random search, and the bins hashed in groups of ``ROWS``."""
+    from others by a fixed random search, and the bins hashed in groups of ``rows``."""
     bins = (shingles >> np.uint64(57)).astype(np.int64)
     filled, first = np.unique(bins, return_index=True)
     values = np.zeros(BINS, np.uint64)
@@ -66,5 +75,6 @@ def bands(shingles: np.ndarray) -> np.ndarray:
         missing = missing[~found]
     if len(missing):
         values[missing] = shingles[0]
-    groups = mixed(values[: BANDS * ROWS].reshape(BANDS, ROWS)) * BAND_PLACES
-    return mixed(groups.sum(1) + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
+    count = BINS // rows
+    groups = mixed(values[: count * rows].reshape(count, rows)) * BAND_PLACES[:rows]
+    return mixed(groups.sum(1) + np.arange(count, dtype=np.uint64)).view(np.int64)
