@@ -31,21 +31,26 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
+from hostalerts.llm.bpe import byte_alphabet
 from hostalerts.llm.memory import Memory
 from hostalerts.shipping import ship_package
 
 SHORTEST_TIER = 256
 POOL_TOKENS = 4_000_000
-#: The vocabulary's split rule (lower case, white space dropped) on plain ASCII.
-PLAIN = re.compile(r"[!-~\n]*")
-PLAIN_SPLIT = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\na-z0-9]+")
+#: Texts of these characters need no Unicode normalising: ASCII, the Latin letters that
+#: lower to one of themselves, and common punctuation.
+PLAIN = re.compile("[ \\n\\t!-~¡¿«»–—‘’“”„…À-ÖØ-öø-įı-ſ]*")
+#: The vocabulary's split rule (lower case, white space dropped) on such texts.
+LETTER = "a-zß-öø-ſ"
+PLAIN_SPLIT = re.compile(rf"[{LETTER}]+|'s|'t|'re|'ve|'m|'ll|'d|[0-9]|[^\s{LETTER}0-9]+")
 PIECE = "start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, window long, step_group long"
 
 
 class WordEncoder:
-    """Ids of a text as little-endian bytes.  The vocabulary's split rule never
-    joins across a blank, so words are encoded once and remembered.  Words of plain
-    ASCII need no Unicode normalising and go straight to the merges."""
+    """Ids of a text as little-endian bytes.  Plain texts are split here, and only their
+    distinct pieces go to the merges.  The split rule never joins across a blank, so the
+    words of other texts are encoded one by one, those that are not plain by the library.
+    Pieces and words are remembered."""
 
     def __init__(self, vocabulary: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -55,17 +60,27 @@ class WordEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.merge = self.tokenizer.model.tokenize
-        self.piece = Memory(lambda piece: array("I", [t.id for t in self.merge(piece)]).tobytes())
+        self.written = {b: c for c, b in byte_alphabet().items()}
+        self.piece = Memory(self._piece)
         self.word = Memory(self._word)
 
+    def _piece(self, piece: str) -> bytes:
+        if not piece.isascii():
+            piece = piece.encode().decode("latin-1").translate(self.written)
+        return array("I", [t.id for t in self.tokenizer.model.tokenize(piece)]).tobytes()
+
+    def _plain(self, text: str) -> bytes | None:
+        if PLAIN.fullmatch(text) and not any(s in text for s in self.special):
+            return b"".join(map(self.piece.__getitem__, PLAIN_SPLIT.findall(text.lower())))
+        return None
+
     def _word(self, word: str) -> bytes:
-        if PLAIN.fullmatch(word) and not any(s in word for s in self.special):
-            return b"".join(map(self.piece.__getitem__, PLAIN_SPLIT.findall(word.lower())))
-        return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        found = self._plain(word)
+        return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes() if found is None else found
 
     def encode(self, text: str) -> bytes:
-        return b"".join(map(self.word.__getitem__, text.split(" ")))
+        found = self._plain(text)
+        return b"".join(map(self.word.__getitem__, text.split(" "))) if found is None else found
 
 
 @lru_cache(2)

@@ -33,8 +33,9 @@ WORD = r"[^\x20\x09-\x0D]+"
 BINS = 1024
 #: Newton steps end when every band is this close to its words, or after so many.
 CLOSE, MOST_STEPS = 1e-6, 20
-#: Documents of a source that change their copies last.
-LAST_MOVES = 5
+#: A source is close to its target within this share of it.  Until then, up to so many
+#: of its documents change their copies.
+NEAR, LAST_MOVES = 0.001, 20
 
 
 def source_targets(sources: DataFrame, weights: tuple[int, ...], share: float, most: int) -> DataFrame:
@@ -140,7 +141,8 @@ def as_copies(rated: DataFrame, most: int) -> DataFrame:
 
     more, less = F.when(F.col("copies") < most, moved(1)), F.when(F.col("copies") > 0, moved(-1))
     for _ in range(LAST_MOVES):
-        gaps = drawn.groupBy("place").agg((F.first("target") - F.sum(F.col("copies") * F.col("size"))).alias("gap"))
+        gaps = drawn.groupBy("place").agg((F.first("target") - F.sum(F.col("copies") * F.col("size"))).alias("gap"), F.first("target").alias("goal"))
+        gaps = gaps.where(F.abs("gap") > NEAR * F.col("goal")).drop("goal")
         near = drawn.join(size_checked(gaps, MAX_BROADCAST_ROWS), "place")
         best = near.groupBy("place", "gap").agg(F.min(F.least(more, less)).alias("best")).where("best.off < abs(gap)")
         best = materialize(best.select(F.col("best.row").alias("row"), F.col("best.change").alias("change")), "moves")
