@@ -54,7 +54,7 @@ def form(text: str, words: list[str], distinct: int) -> list[int]:
 class GradeModel:
     """Weights by bucket and the thresholds between grades."""
 
-    def __init__(self, features: list[np.ndarray], grades: np.ndarray, rounds: int = 150, decay: float = 2e-4):
+    def __init__(self, features: list[np.ndarray], grades: np.ndarray, rounds: int = 150, decay: float = 2e-4, shrink: float = 3e-3):
         sizes = np.array([len(f) for f in features], np.int64)
         buckets, at, seen = np.unique(np.concatenate(features or [np.zeros(0, np.int64)]), return_inverse=True, return_counts=True)
         rows = np.repeat(np.arange(len(features)), sizes)
@@ -74,6 +74,8 @@ class GradeModel:
             mt, vt = 0.9 * mt + 0.1 * tilt, 0.99 * vt + 0.01 * tilt**2
             fair, fair2 = 1 - 0.9**step, 1 - 0.99**step
             w -= 0.05 * (m / fair) / (np.sqrt(v / fair2) + 1e-6)
+            # Words that tell little lose their weight, or many of them outweigh a telling one.
+            w = np.sign(w) * np.maximum(np.abs(w) - shrink, 0)
             theta = np.sort(theta - 0.05 * (mt / fair) / (np.sqrt(vt / fair2) + 1e-6))
         weighty = (seen >= 3) & (np.abs(w) > 1e-4)
         self.weights = dict(zip(buckets[weighty].tolist(), w[weighty].tolist()))

@@ -33,7 +33,7 @@ URL_RULES = [
 ]
 END_OF_DOCUMENT = 2
 #: Least chance of a good grade with which a document stays.
-GOOD_ENOUGH = 0.5
+GOOD_ENOUGH = 0.6
 
 
 def vocabulary(name: str) -> str:

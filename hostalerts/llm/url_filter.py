@@ -112,9 +112,12 @@ def score_urls(urls: DataFrame, false_blocks: float = 0.01) -> tuple[DataFrame,
 
 
 def filter_urls(pages: DataFrame, rules: list[Rule], url_col: str = "url") -> DataFrame:
-    """``pages`` with host, path, rule, verdict and, where the model judged, score."""
+    """``pages`` with host, path, rule, verdict and, where the model judged, score.
+    Columns that already have these names are replaced."""
+    made = {"host", "path", "rule", "verdict", "score"} - {url_col}
     ruled = (
-        pages.withColumn("host", host_of(F.col(url_col)))
+        pages.drop(*made)
+        .withColumn("host", host_of(F.col(url_col)))
         .withColumn("path", path_of(F.col(url_col)))
         .withColumn("_found", matching_rule(F.col("host"), F.col("path"), rules))
         .withColumn("_url", F.xxhash64(url_col))

@@ -1,6 +1,7 @@
 """Chat formatting by round trip; the learnt operators by held-out accuracy."""
 
 import os
+import random
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from hostalerts.llm import quality
 from hostalerts.llm.chat_format import as_events, fold_events, format_chats, loss_text, parse_turns
 from hostalerts.llm.language_id import fit_languages, predict_language
+from hostalerts.llm.queries import GOOD_ENOUGH
 from hostalerts.llm.url_filter import Rule, filter_urls
 from hostalerts.llm.vector_search import nearest
 
@@ -50,6 +52,22 @@ def test_languages_and_grades_of_held_out_documents(spark, sf001):
     assert clean.where("kept").count() > 0.95 * clean.count()
 
 
+def test_toxic_documents_are_caught_whatever_their_length(spark):
+    """Made-up words; a toxic document holds three of ten marked ones among up to 600 others."""
+    draw = random.Random(8)
+    rows = []
+    for doc in range(2400):
+        words = [f"w{int(draw.paretovariate(0.5)) % 5000}" for _ in range(draw.choice([30, 100, 600]))]
+        toxic = doc % 8 == 0
+        rows.append((doc, " ".join(words + [f"bad{i}" for i in draw.sample(range(10), 3 * toxic)]), 0 if toxic else 2))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, grade int")
+    model = quality.fit_grades(docs.where("doc_id % 3 <> 0"))
+    kept = quality.grade(docs.where("doc_id % 3 = 0"), model).withColumn("kept", F.col("p_good") >= GOOD_ENOUGH)
+    toxic, clean = kept.where("grade = 0"), kept.where("grade = 2")
+    assert toxic.where("kept").count() <= 0.05 * toxic.count()
+    assert clean.where("kept").count() >= 0.98 * clean.count()
+
+
 def test_models_take_odd_rows(spark):
     odd = spark.createDataFrame([(1, None, None), (2, "", "en"), (3, "123", "en"), (4, "abc", None)], "doc_id long, text string, lang string")
     for docs in (odd, odd.limit(0)):
@@ -83,6 +101,14 @@ def test_long_documents_teach_all_their_words(spark, monkeypatch):
     assert np.array_equal(features[0], quality._features(text)) and len(features[0]) > 8900
 
 
+def test_url_verdicts_replace_columns_of_their_names(spark):
+    pages = spark.createDataFrame([(1, "http://a.net/x", 5.0, "old", "h")], "page_id int, url string, score double, verdict string, host string")
+    for table in (pages, pages.limit(0)):
+        found = filter_urls(table, [Rule("net", "/", "block")])
+        assert sorted(found.columns) == ["host", "page_id", "path", "rule", "score", "url", "verdict"]
+        assert [(r["host"], r["verdict"], r["score"]) for r in found.collect()] == [("a.net", "block", None)][: table.count()]
+
+
 def test_url_rules(spark):
     rules = [Rule("net", "/", "block"), Rule("example.net", "/en/", "allow")]
     urls = ["http://A.example.NET/en/1?q#f", "https://example.net/de/", "x://net", "ftp://notexample.net/en/", None, "no host"]
