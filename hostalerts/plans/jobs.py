@@ -237,8 +237,9 @@ def alert_json(spark: SparkSession, folder: str) -> DataFrame:
 
 def cpu_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """The alert job: one JSON alert per sample that closes three consecutive
-    breaches of its host's threshold, per ``(oracle_sid, hostname)``."""
-    return A.cpu_alerts(_messages(spark, folder), _thresholds(spark, folder))
+    breaches of its host's threshold, per ``(oracle_sid, hostname)``, as written to
+    an output table."""
+    return materialize(A.cpu_alerts(_messages(spark, folder), _thresholds(spark, folder)), "alerts")
 
 
 def cpu_alerts_asof(spark: SparkSession, folder: str) -> DataFrame:
@@ -344,10 +345,12 @@ def window_apply(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def alert_console(spark: SparkSession, folder: str, prefix: str = "cpu alert") -> DataFrame:
-    """The lines the console sink prints for the alert job, behind ``prefix``."""
+    """Print every alert behind ``prefix``; returns the printed lines."""
     from hostalerts.streaming.jobs import console_lines
 
-    return console_lines(cpu_alerts(spark, folder), "alert", prefix)
+    lines = console_lines(cpu_alerts(spark, folder), "alert", prefix)
+    lines.write.format("console").option("truncate", "false").option("numRows", str(2**31 - 1)).mode("append").save()
+    return lines
 
 
 # ---------------------------------------------------------------- reports
