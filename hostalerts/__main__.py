@@ -82,7 +82,7 @@ def main(argv: list[str] | None = None) -> int:
 
 def _stream_alerts(parser: argparse.ArgumentParser, args) -> int:
     from hostalerts.sources.messages import kafka_records, message_stream
-    from hostalerts.streaming.jobs import refreshing_alerts_batch, run_to_folder, run_to_kafka, windows_stream
+    from hostalerts.streaming.jobs import refreshing_alerts_batch, run_to_folder, run_to_kafka, topic_stream
 
     if not args.checkpoint or not (args.input or args.thresholds_url) or not (args.landing or args.kafka):
         parser.error("stream_alerts needs --checkpoint, --input or --thresholds-url, and --landing or --kafka")
@@ -100,11 +100,11 @@ def _stream_alerts(parser: argparse.ArgumentParser, args) -> int:
     else:
         messages = message_stream(spark, args.landing, max_files_per_trigger=None)
     spec = A.AlertSpec(topic=args.topic)
-    windows, alerts = windows_stream(messages, None, spec), refreshing_alerts_batch(thresholds, spec)
+    records, alerts = topic_stream(messages, args.topic), refreshing_alerts_batch(thresholds, spec)
     if args.to_topic:
-        query = run_to_kafka(windows, args.kafka, args.to_topic, args.checkpoint, alerts)
+        query = run_to_kafka(records, args.kafka, args.to_topic, args.checkpoint, alerts)
     else:
-        query = run_to_folder(windows, args.output, args.checkpoint, per_batch=alerts, available_now=args.available_now)
+        query = run_to_folder(records, args.output, args.checkpoint, per_batch=alerts, available_now=args.available_now)
     query.awaitTermination()
     return 0
 

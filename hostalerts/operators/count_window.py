@@ -115,7 +115,8 @@ def segment_bounds(
     )
 
 
-def _last_n(arr: Column, n: int) -> Column:
+def last_items(arr: Column, n: int) -> Column:
+    """The last ``n`` items of an array, or all it has."""
     if n <= 0:
         return F.slice(arr, 1, 0)
     return F.when(F.size(arr) > F.lit(n), F.slice(arr, F.size(arr) - F.lit(n - 1), n)).otherwise(arr)
@@ -213,7 +214,7 @@ def _repair_segments(
     ).select(
         *[F.col(k).alias(f"_h_{k}") for k in keys],
         F.col("_cw_seg").alias("_h_seg"),
-        F.transform(_last_n(F.array_sort(F.coalesce(F.col("_prev"), F.array())), size - 1), lambda x: x["_p"]).alias("_halo"),
+        F.transform(last_items(F.array_sort(F.coalesce(F.col("_prev"), F.array())), size - 1), lambda x: x["_p"]).alias("_halo"),
         F.coalesce(F.col("_before"), F.lit(0)).alias("_before"),
     )
     join_on = _null_safe_on(keys, "_h_") & (F.col("_cw_seg") == F.col("_h_seg"))
@@ -226,11 +227,11 @@ def _repair_segments(
         rows = windowed.join(F.broadcast(halo), join_on, "left")
         rows = rows.withColumn(
             out,
-            F.when(F.col("_cw_rn") < F.lit(size), _last_n(F.concat(F.coalesce(F.col("_halo"), F.array()), F.col(out)), size)).otherwise(F.col(out)),
+            F.when(F.col("_cw_rn") < F.lit(size), last_items(F.concat(F.coalesce(F.col("_halo"), F.array()), F.col(out)), size)).otherwise(F.col(out)),
         ).withColumn("pos", (F.coalesce(F.col("_before"), F.lit(0)) + F.col("_cw_rn")).cast("long"))
         result = rows.drop(*helper)
     else:
         heads = windowed.where(is_head).join(halo, join_on, "left")
-        heads = heads.withColumn(out, _last_n(F.concat(F.coalesce(F.col("_halo"), F.array()), F.col(out)), size))
+        heads = heads.withColumn(out, last_items(F.concat(F.coalesce(F.col("_halo"), F.array()), F.col(out)), size))
         result = windowed.where(~is_head).unionByName(heads.drop(*helper))
     return result.drop("_cw_seg", "_cw_hot", "_cw_rn", "_cw_tail")

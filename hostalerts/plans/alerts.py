@@ -22,7 +22,7 @@ import zlib
 from dataclasses import dataclass, field, replace
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hostalerts.constants import (
@@ -35,7 +35,7 @@ from hostalerts.constants import (
 )
 from hostalerts.functions.values import effective_limit, safe_int
 from hostalerts.operators.alerts import alert_tuples, full_breach_windows, render_alerts
-from hostalerts.operators.count_window import SkewSplit, count_windows, segment_bounds
+from hostalerts.operators.count_window import SkewSplit, count_windows, last_items, segment_bounds
 from hostalerts.operators.lookup import (
     MAX_BROADCAST_ROWS,
     as_of_needs_ordered_pass,
@@ -433,18 +433,17 @@ def threshold_edit_effect(
     )
 
 
-def key_carry(windowed: DataFrame, size: int = WINDOW_SIZE) -> DataFrame:
-    """Per key, the values of its last ``size - 1`` samples, oldest first:
-    what a later run needs to continue the key's windows.
+def key_carry(windowed: DataFrame, size: int = WINDOW_SIZE, *more: Column) -> DataFrame:
+    """Per key, the values of its last ``size - 1`` samples, oldest first (all it has,
+    if fewer): what a later run needs to continue the key's windows.  ``more`` are
+    further aggregates of the key's samples.
 
     The last row of a key holds the newest window, so this is one partial
     aggregate per key (``max_by`` on arrival order), never a window over the
     key's history.
     """
     newest = F.max_by(F.col("win"), F.struct(*[F.col(c) for c in ARRIVAL_ORDER]))
-    return windowed.groupBy(*SAMPLE_KEY).agg(
-        F.slice(newest, -1 * (size - 1), size - 1).alias("tail") if size > 1 else F.array().alias("tail")
-    )
+    return windowed.groupBy(*SAMPLE_KEY).agg(last_items(newest, size - 1).alias("tail"), *more)
 
 
 def _carried_rows(carry: DataFrame, before: datetime) -> DataFrame:
@@ -461,6 +460,33 @@ def _carried_rows(carry: DataFrame, before: datetime) -> DataFrame:
     )
 
 
+#: Per key, its newest values, and the samples seen before them (jobs with a slide only).
+WINDOW_TAILS = "oracle_sid string, hostname string, tail array<struct<v: int>>, skipped long"
+
+
+def continued_windows(messages: DataFrame, tails: DataFrame, spec: AlertSpec = AlertSpec()) -> DataFrame:
+    """The samples of ``messages`` with windows that go on from ``tails``, whatever times
+    the samples carry.  Rows that stand for the tails are marked ``carried``."""
+    earliest = datetime(1, 1, 2)
+    windowed = windowed_samples(messages, None, spec, extra_rows=_carried_rows(tails, earliest))
+    windowed = windowed.withColumn("carried", F.coalesce("_carried", F.lit(False))).drop("_carried")
+    if spec.slide > 1:
+        before = tails.select(*[F.col(k).alias(f"_{k}") for k in SAMPLE_KEY], "skipped")
+        same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in SAMPLE_KEY]
+        windowed = windowed.join(before, same[0] & same[1], "left").drop(*before.columns[:-1])
+        windowed = windowed.withColumn("pos", F.col("pos") + F.coalesce("skipped", F.lit(0))).drop("skipped")
+    return windowed
+
+
+def window_tails(windowed: DataFrame, spec: AlertSpec = AlertSpec()) -> DataFrame:
+    """What :func:`continued_windows` needs to go on from ``windowed``."""
+    if spec.slide == 1:
+        return key_carry(windowed, spec.size).withColumn("skipped", F.lit(0).cast("long"))
+    return key_carry(windowed, spec.size, F.max("pos").alias("seen")).select(
+        *SAMPLE_KEY, "tail", (F.col("seen") - F.size("tail")).alias("skipped")
+    )
+
+
 def daily_increment(
     messages: DataFrame,
     thresholds: DataFrame,

@@ -1,10 +1,9 @@
 """The jobs on Structured Streaming.
 
-The alert job keeps, per ``(oracle_sid, hostname)``, the last ``size - 1``
-window values and the position of the newest record seen, in the state store
-of ``applyInPandasWithState``.  Windows therefore span micro-batches, state
-survives restarts through the query checkpoint, and a repeated delivery of a
-record already seen (its arrival position is not newer than the key's last)
-is dropped without keeping every offset ever read.  State never expires, as
-the windows must not forget a key; for many keys use the RocksDB state store.
+Most jobs handle each micro-batch with the operators of the stored-table jobs.  What
+one micro-batch must know of earlier ones, such as each key's newest values and each
+topic partition's last offset, is a small table that it is handed (``handover``).
+Windows therefore span micro-batches and restarts, and a repeated delivery is left
+out without keeping every offset ever read.  Incidents are kept open per key in the
+state store of ``applyInPandasWithState``; for many keys use the RocksDB state store.
 """

@@ -1,9 +1,10 @@
 """The jobs on a live message stream.
 
-Each ``*_stream`` function turns a stream of message rows (the capture's
-columns, from files or Kafka) into the job's result stream; ``run_to_folder``
-runs such a stream into an append-only Parquet folder with a checkpoint, so a
-stopped query resumes where it stopped with no lost or repeated rows.
+``topic_stream`` takes one topic's records from a stream of message rows (the
+capture's columns, from files or Kafka).  Each ``*_batch`` function gives what a job
+does with a micro-batch of them and with what earlier ones left (``handover.Past``).
+``run_to_folder`` runs a stream into an append-only Parquet folder with a checkpoint,
+so a stopped query resumes where it stopped with no lost or repeated rows.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hostalerts.constants import ARRIVAL_ORDER, DB_TOPIC, HOST_TOPIC, OFFSET_KEY, SAMPLE_KEY
+from hostalerts.constants import ARRIVAL_ORDER, HOST_TOPIC, OFFSET_KEY, SAMPLE_KEY
 from hostalerts.functions.values import effective_limit, safe_int
 from hostalerts.operators.alerts import alert_tuples, full_breach_windows, render_alerts
 from hostalerts.operators.lookup import (
@@ -25,12 +26,15 @@ from hostalerts.operators.lookup import (
     last_match,
 )
 from hostalerts.operators.parse import parse_samples
-from hostalerts.plans.alerts import AlertSpec
+from hostalerts.plans.alerts import WINDOW_TAILS, AlertSpec, continued_windows, window_tails
 from hostalerts.plans.lines import line_thresholds, threshold_store
 from hostalerts.session import materialize
-from hostalerts.sources.messages import topic_records
+from hostalerts.sources.messages import RECORD_COLUMNS, distinct_offsets, topic_records
 from hostalerts.streaming.alert_run_state import breach_runs_stream
-from hostalerts.streaming.count_window_state import count_windows_stream
+from hostalerts.streaming.handover import Past
+
+#: What a job does with a micro-batch and what earlier ones left.
+BatchStep = Callable[[DataFrame, Past], DataFrame]
 
 
 def _clock(spec: AlertSpec):
@@ -51,101 +55,91 @@ def _attach_static(samples: DataFrame, collapsed: DataFrame, spec: AlertSpec | N
     return attach_threshold(samples, collapsed, collapsed=True, bound_rows=collapsed.count(), max_broadcast_rows=limit)
 
 
-def _limited_samples(messages: DataFrame, thresholds: DataFrame | None, spec: AlertSpec) -> DataFrame:
-    """Arriving samples with ``v`` and, given thresholds, ``lim``."""
+def topic_stream(messages: DataFrame, topic: str = HOST_TOPIC) -> DataFrame:
+    """One topic's records as they arrive, repeats included."""
+    return topic_records(messages, topic, ("topic", *RECORD_COLUMNS))
+
+
+def windows_batch(spec: AlertSpec = AlertSpec()) -> BatchStep:
+    """Per micro-batch of :func:`topic_stream`, its new samples with ``v`` and their count
+    windows, which reach back into earlier micro-batches.
+
+    The windows are those of the stored-table job, so a hot key is split and no row passes
+    through Python.  Each key's newest values are left to the next micro-batch."""
+
+    def windows(batch: DataFrame, past: Past) -> DataFrame:
+        tails = past.taken("window-tails", WINDOW_TAILS)
+        windowed = continued_windows(past.unseen(batch), tails, spec)
+        past.leave("window-tails", window_tails(past.held(windowed), spec))
+        return windowed.where("NOT carried").drop("carried")
+
+    return windows
+
+
+def _alerts(windowed: DataFrame, spec: AlertSpec) -> DataFrame:
+    limited = windowed.withColumn("lim", effective_limit(F.col("threshold"), _clock(spec)))
+    return render_alerts(alert_tuples(full_breach_windows(limited, size=spec.size, slide=spec.slide)))
+
+
+def alerts_batch(thresholds: DataFrame, spec: AlertSpec = AlertSpec()) -> BatchStep:
+    """Per micro-batch of :func:`topic_stream`, its alerts: ``msg_partition, msg_offset,
+    alert``.  The threshold table is static for the run; for one being edited, see
+    :func:`refreshing_alerts_batch`."""
+    known, windows = static_thresholds(thresholds), windows_batch(spec)
+    return lambda batch, past: _alerts(_attach_static(windows(batch, past), known, spec), spec)
+
+
+def alert_runs_stream(messages: DataFrame, thresholds: DataFrame, spec: AlertSpec = AlertSpec()) -> DataFrame:
+    """One row per incident, a run of consecutive alerting samples of a key, appended
+    when the key's next sample does not alert."""
     samples = parse_samples(topic_records(messages, spec.topic))
     if spec.drop_malformed:
         samples = samples.where(~F.col("malformed"))
     if spec.metric_type is not None:
         samples = samples.where(F.col("metric_type") == F.lit(spec.metric_type))
-    if thresholds is not None:
-        samples = _attach_static(samples, static_thresholds(thresholds), spec)
-        samples = samples.withColumn("lim", effective_limit(F.col("threshold"), _clock(spec)))
-    return samples.withColumn("v", safe_int(F.col("metric_value")))
+    samples = _attach_static(samples, static_thresholds(thresholds), spec)
+    limit = effective_limit(F.col("threshold"), _clock(spec)).alias("lim")
+    samples = samples.select(*SAMPLE_KEY, *ARRIVAL_ORDER, safe_int(F.col("metric_value")).alias("v"), limit)
+    return breach_runs_stream(samples, SAMPLE_KEY, size=spec.size)
 
 
-def windows_stream(messages: DataFrame, thresholds: DataFrame | None, spec: AlertSpec = AlertSpec()) -> DataFrame:
-    """Samples with ``v`` (and ``lim`` when thresholds are given) and their
-    count windows, kept across micro-batches in per-key state.  The threshold
-    table is static for the run; for one being edited, see
-    :func:`refreshing_alerts_batch`."""
-    passthrough = ("msg_partition", "msg_offset", "oracle_sid", "hostname", "metric_tm", "v")
-    passthrough += ("ingest_ts",) if thresholds is None else ("lim",)
-    return count_windows_stream(
-        _limited_samples(messages, thresholds, spec).select(*dict.fromkeys([*passthrough, "ingest_ts"])),
-        keys=SAMPLE_KEY,
-        order=ARRIVAL_ORDER,
-        values=("v",),
-        size=spec.size,
-        passthrough=passthrough,
-    )
+def enrich_batch(thresholds: DataFrame) -> BatchStep:
+    """Per micro-batch of :func:`topic_stream`, its new samples, parsed, with their hosts'
+    thresholds."""
+    known = static_thresholds(thresholds)
 
+    def enrich(batch: DataFrame, past: Past) -> DataFrame:
+        samples = parse_samples(_new_records(batch, past))
+        return _attach_static(samples, known).select(*samples.columns)
 
-def alerts_stream(messages: DataFrame, thresholds: DataFrame, spec: AlertSpec = AlertSpec()) -> DataFrame:
-    """``msg_partition, msg_offset, alert``, appended as alerts fire."""
-    windowed = windows_stream(messages, thresholds, spec)
-    return render_alerts(alert_tuples(full_breach_windows(windowed, size=spec.size, slide=spec.slide)))
+    return enrich
 
 
-def alert_runs_stream(messages: DataFrame, thresholds: DataFrame, spec: AlertSpec = AlertSpec()) -> DataFrame:
-    """One row per incident, a run of consecutive alerting samples of a key, appended
-    when the key's next sample does not alert."""
-    samples = _limited_samples(messages, thresholds, spec)
-    return breach_runs_stream(samples.select(*SAMPLE_KEY, *ARRIVAL_ORDER, "v", "lim"), SAMPLE_KEY, size=spec.size)
-
-
-def _distinct_offsets_stream(records: DataFrame, forget_after: str | None) -> DataFrame:
-    # Without a delay every offset is remembered, and no first delivery is ever
-    # dropped, however late.  With one, the state is bounded, but records that
-    # arrive later than that behind the newest are lost.
-    if forget_after is None:
-        return records.dropDuplicates([*OFFSET_KEY])
-    # The arrival time is part of the key so the state can forget offsets
-    # older than the watermark; a repeat is an identical row, so it carries the
-    # same time.  Watermarks need a zoned timestamp: the stored wall clock is
-    # read in the session zone, which only shifts it uniformly.
-    timed = records.withColumn("_event_ts", F.col("ingest_ts").cast("timestamp"))
-    deduped = timed.withWatermark("_event_ts", forget_after).dropDuplicates([*OFFSET_KEY, "_event_ts"])
-    return deduped.drop("_event_ts")
-
-
-def enrich_stream(
-    messages: DataFrame,
-    thresholds: DataFrame,
-    forget_after: str | None = None,
-) -> DataFrame:
-    """Every arriving host sample, parsed, with its host's threshold."""
-    records = _distinct_offsets_stream(topic_records(messages, HOST_TOPIC), forget_after)
-    samples = parse_samples(records)
-    return _attach_static(samples, static_thresholds(thresholds)).select(*samples.columns)
-
-
-def person_lookup_batch(person: DataFrame, name: str = "zhe") -> Callable[[DataFrame], DataFrame]:
-    """Per micro-batch: every record with ``name`` if ``person`` holds it, else
+def _new_records(batch: DataFrame, past: Past) -> DataFrame:
+    return distinct_offsets(past.unseen(batch).select(*RECORD_COLUMNS))
+
+
+def person_lookup_batch(person: DataFrame, name: str = "zhe") -> BatchStep:
+    """Per micro-batch of :func:`topic_stream`: every new record with ``name`` if ``person`` holds it, else
     ``default``.  ``person`` is re-read for each batch, so edits apply from the
     next batch on."""
 
-    def lookup(batch: DataFrame) -> DataFrame:
-        return constant_lookup(batch.select(*OFFSET_KEY), person, "name", name)
+    def lookup(batch: DataFrame, past: Past) -> DataFrame:
+        return constant_lookup(past.unseen(batch).select(*OFFSET_KEY).distinct(), person, "name", name)
 
     return lookup
 
 
-def db_records_stream(messages: DataFrame, forget_after: str | None = None) -> DataFrame:
-    """Database-metrics records, each offset once; the body is never read."""
-    return _distinct_offsets_stream(topic_records(messages, DB_TOPIC), forget_after)
-
-
 def line_threshold_batch(
     thresholds: DataFrame, capacity: int = 100, timeout: float = 8.0
-) -> Callable[[DataFrame], DataFrame]:
+) -> BatchStep:
     """Per micro-batch of agent lines: the host each line names and its threshold,
     asked for line by line, at most ``capacity`` calls at once in a task.  A call that
     takes more than ``timeout`` seconds fails the stream, which resumes at its batch."""
     known = static_thresholds(thresholds)
     store = threshold_store(known)
 
-    def lookup(batch: DataFrame) -> DataFrame:
+    def lookup(batch: DataFrame, past: Past) -> DataFrame:
         found = line_thresholds(batch, known, store, capacity=capacity, ordered=False, timeout=timeout)
         return found.select("line_no", "hostname", "threshold")
 
@@ -156,14 +150,14 @@ def run_to_folder(
     stream: DataFrame,
     sink: str,
     checkpoint: str,
-    per_batch: Callable[[DataFrame], DataFrame] | None = None,
+    per_batch: BatchStep | None = None,
     available_now: bool = True,
     query_name: str | None = None,
 ) -> StreamingQuery:
     """Append ``stream`` to the Parquet folder ``sink``.
 
     Without ``per_batch`` this is the file sink, exactly once through its
-    commit log.  With it, each micro-batch is transformed and written to its
+    commit log.  With it (see :data:`BatchStep`), each micro-batch is transformed and written to its
     own ``batch=<id>`` folder with overwrite, so a replayed batch replaces its
     own output.  ``available_now`` drains what has arrived and stops.
     """
@@ -175,16 +169,22 @@ def run_to_folder(
     if per_batch is None:
         return writer.format("parquet").outputMode("append").option("path", sink).start()
 
+    def write(made: DataFrame, batch_id: int) -> None:
+        made.write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
+
+    return writer.foreachBatch(_batch_writer(per_batch, checkpoint, write)).start()
+
+
+def _batch_writer(per_batch: BatchStep, checkpoint: str, write: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        # The transformation may read the batch more than once; keep it so the
-        # source and the dedupe state are read once per batch.
-        batch.persist()
+        past = Past(batch.sparkSession, checkpoint, batch_id)
         try:
-            per_batch(batch).write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
+            # A step may read the batch more than once; the source is read once.
+            write(per_batch(past.held(batch), past), batch_id)
         finally:
-            batch.unpersist()
+            past.release()
 
-    return writer.foreachBatch(write_batch).start()
+    return write_batch
 
 
 def run_to_kafka(
@@ -192,7 +192,7 @@ def run_to_kafka(
     bootstrap_servers: str,
     topic: str,
     checkpoint: str,
-    per_batch: Callable[[DataFrame], DataFrame],
+    per_batch: BatchStep,
     value: str = "alert",
     key: tuple[str, ...] = OFFSET_KEY,
 ) -> StreamingQuery:
@@ -201,13 +201,12 @@ def run_to_kafka(
     writes to Kafka at least once; consumers that need each alert once deduplicate on
     the key.  Needs the Kafka connector on the classpath."""
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        made = per_batch(batch)
+    def write(made: DataFrame, batch_id: int) -> None:
         named = F.concat_ws("-", *[F.col(c).cast("string") for c in key])
         messages = made.select(F.col(value).cast("string").alias("value"), named.alias("key"))
         messages.write.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers).option("topic", topic).save()
 
-    return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch).start()
+    return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(_batch_writer(per_batch, checkpoint, write)).start()
 
 
 def read_folder(spark: SparkSession, sink: str, like: DataFrame | None = None) -> DataFrame:
@@ -253,30 +252,18 @@ def print_stream(
     return writer.start()
 
 
-def host_records_stream(messages: DataFrame, forget_after: str | None = None) -> DataFrame:
-    """Host-sample records, each offset once."""
-    return _distinct_offsets_stream(topic_records(messages, HOST_TOPIC), forget_after)
-
-
-def refreshing_alerts_batch(
-    load_thresholds: Callable[[], DataFrame], spec: AlertSpec = AlertSpec()
-) -> Callable[[DataFrame], DataFrame]:
-    """Per micro-batch of :func:`windows_stream` (without thresholds), its alerts
-    against a threshold table that is being edited.
+def refreshing_alerts_batch(load_thresholds: Callable[[], DataFrame], spec: AlertSpec = AlertSpec()) -> BatchStep:
+    """Per micro-batch of :func:`topic_stream`, its alerts against a threshold table that
+    is being edited.
 
     Only the newest sample's threshold decides a window, so thresholds are looked up
     after windowing, from the table as ``load_thresholds()`` reads it for this batch
     (Parquet or JDBC).  Each sample takes the row in force when it arrived."""
-
-    def alerts(batch: DataFrame) -> DataFrame:
-        limited = attach_threshold_as_of(batch, load_thresholds())
-        limited = limited.withColumn("lim", effective_limit(F.col("threshold"), _clock(spec)))
-        return render_alerts(alert_tuples(full_breach_windows(limited, size=spec.size, slide=spec.slide)))
-
-    return alerts
+    windows = windows_batch(spec)
+    return lambda batch, past: _alerts(attach_threshold_as_of(windows(batch, past), load_thresholds()), spec)
 
 
-def refreshing_enrich_batch(load_thresholds: Callable[[], DataFrame]) -> Callable[[DataFrame], DataFrame]:
+def refreshing_enrich_batch(load_thresholds: Callable[[], DataFrame]) -> BatchStep:
     """Per micro-batch enrichment against a threshold table that is being edited.
 
     ``load_thresholds()`` returns the table as it stands when the batch runs (for a
@@ -284,8 +271,8 @@ def refreshing_enrich_batch(load_thresholds: Callable[[], DataFrame]) -> Callabl
     force when it arrived, so an edit never reaches back, in its own batch either.
     """
 
-    def enrich(batch: DataFrame) -> DataFrame:
-        samples = parse_samples(batch)
+    def enrich(batch: DataFrame, past: Past) -> DataFrame:
+        samples = parse_samples(_new_records(batch, past))
         return attach_threshold_as_of(samples, load_thresholds()).select(*samples.columns)
 
     return enrich

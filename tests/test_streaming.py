@@ -3,71 +3,69 @@ already-seen record add nothing, and a restart resumes from the checkpoint.
 The rows are made up for the test."""
 
 import datetime as dt
-import os
+import json
 import shutil
-import tempfile
 import time
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from hostalerts.constants import ARRIVAL_ORDER, HOST_TOPIC, OFFSET_KEY, SAMPLE_KEY
-from hostalerts.schemas import LINE_SCHEMA
+from hostalerts.constants import ARRIVAL_ORDER, HOST_TOPIC, OFFSET_KEY
+from hostalerts.operators.count_window import SkewSplit
+from hostalerts.plans.alerts import AlertSpec
+from hostalerts.schemas import LINE_SCHEMA, MESSAGE_SCHEMA
 from hostalerts.sources.lines import line_stream
 from hostalerts.sources.messages import message_stream, topic_records
 from hostalerts.streaming import jobs
-from hostalerts.streaming.count_window_state import count_windows_stream
 from hostalerts.streaming.jobs import (
     alert_runs_stream,
-    enrich_stream,
+    enrich_batch,
     line_threshold_batch,
     read_folder,
     run_to_folder,
-    windows_stream,
+    topic_stream,
+    windows_batch,
 )
 from tests import model
 
-SCHEMA = "msg_partition int, msg_offset long, ingest_ts timestamp_ntz, oracle_sid string, hostname string, v int"
+def _message(offset, sid, host, value, partition=0, second=None):
+    """A made-up record of the host topic."""
+    body = json.dumps({"oracle_sid": sid, "hostname": host, "metric_type": "cpu_usage", "metric_value": value, "metric_tm": "t"})
+    at = dt.datetime(2026, 3, 2, 10) + dt.timedelta(seconds=offset if second is None else second)
+    return {"topic": HOST_TOPIC, "msg_partition": partition, "msg_offset": offset, "value": body, "ingest_ts": at}
 
 
-def _row(i, sid, host, v):
-    return (0, i, dt.datetime(2026, 3, 2, 10, 0, 0) + dt.timedelta(seconds=i), sid, host, v)
-
-
-def _model(rows, size=3):
-    seen, wins, out = set(), {}, {}
-    for r in sorted(rows, key=lambda r: (r[2], r[0], r[1])):
-        if (r[0], r[1]) in seen:
-            continue
-        seen.add((r[0], r[1]))
-        key = (r[3], r[4])
-        wins[key] = (wins.get(key, []) + [r[5]])[-size:]
-        out[(r[0], r[1])] = list(wins[key])
-    return out
-
-
-def test_windows_span_batches_and_restarts(spark):
+@pytest.mark.parametrize("hot", [False, True])
+def test_windows_span_batches_and_restarts(spark, tmp_path, hot):
+    """Repeats add nothing, late records follow what earlier batches held, a key's single
+    sample is remembered, and keys that are split in each batch get the same windows."""
     batches = [
-        [_row(1, "a", "h", 10), _row(2, "a", "h", 20), _row(3, None, "h", 5), _row(3, None, "h", 5)],
-        [_row(4, "a", "h", 30), _row(5, None, "h", 6), _row(2, "a", "h", 20)],
-        [_row(6, "a", "h", 40), _row(7, "b", None, 1), _row(8, "a", "h", 50)],
+        [_message(1, "a", "h", 10), _message(2, "a", "h", 20), _message(3, "x", "h", 5), _message(3, "x", "h", 5)],
+        [_message(4, "a", "h", 30), _message(5, "x", "h", 6), _message(2, "a", "h", 20), _message(1, "a", "h", 1, 1, second=-50)],
+        [_message(6, "a", "h", 40), _message(7, "b", "", 1), _message(8, "a", "h", 50), _message(9, "x", "h", 7)],
+        [_message(n, "a", "h", n) for n in range(10, 30)],
     ]
-    root = tempfile.mkdtemp(prefix="stream-test-")
-    landing, sink, ckpt = (os.path.join(root, n) for n in ("landing", "sink", "ckpt"))
-    os.makedirs(landing)
+    skew = SkewSplit(max_group_rows=3, sample_fraction=1.0) if hot else None
+    (tmp_path / "landing").mkdir()
+    want, seen, of_key = {}, set(), {}
     for n, rows in enumerate(batches):
-        staged = os.path.join(root, f"staged{n}")
-        spark.createDataFrame(rows, SCHEMA).coalesce(1).write.parquet(staged)
-        part = [f for f in os.listdir(staged) if f.endswith(".parquet")][0]
-        shutil.copy2(os.path.join(staged, part), os.path.join(landing, f"batch{n}.parquet"))
-        stream = spark.readStream.schema(SCHEMA).option("maxFilesPerTrigger", "1").parquet(landing)
-        windows = count_windows_stream(
-            stream, SAMPLE_KEY, ARRIVAL_ORDER, ("v",), 3, passthrough=("msg_partition", "msg_offset", "v")
-        ).select("msg_partition", "msg_offset", F.transform("win", lambda x: x["v"]).alias("win"))
-        run_to_folder(windows, sink, ckpt).awaitTermination()
-    got = {(r.msg_partition, r.msg_offset): list(r.win) for r in read_folder(spark, sink).collect()}
-    assert got == _model([r for b in batches for r in b])
+        spark.createDataFrame(rows, MESSAGE_SCHEMA).coalesce(1).write.parquet(str(tmp_path / f"staged{n}"))
+        shutil.copy2(next((tmp_path / f"staged{n}").glob("*.parquet")), tmp_path / "landing" / f"{n}.parquet")
+        records = topic_stream(message_stream(spark, str(tmp_path / "landing")))
+        step = windows_batch(AlertSpec(size=3, slide=2, skew=skew))
+        run_to_folder(records, str(tmp_path / "sink"), str(tmp_path / "ckpt"), per_batch=step).awaitTermination()
+        for row in sorted(rows, key=lambda r: (r["ingest_ts"], r["msg_partition"], r["msg_offset"])):
+            place, body = (row["msg_partition"], row["msg_offset"]), json.loads(row["value"])
+            if place not in seen:
+                seen.add(place)
+                values = of_key.setdefault((body["oracle_sid"], body["hostname"]), [])
+                values.append(body["metric_value"])
+                want[place] = (values[-3:], len(values))
+    found = read_folder(spark, str(tmp_path / "sink")).collect()
+    assert {(r.msg_partition, r.msg_offset): ([w.v for w in r.win], r.pos) for r in found} == want and len(found) == len(want)
+    marks = spark.read.parquet(str(tmp_path / "ckpt" / "handover" / "last-offsets" / "turn=1"))
+    assert sorted(map(tuple, marks.collect())) == [(0, 29), (1, 1)]
 
 
 def test_late_partitions_lose_no_record(spark, sf0001, tmp_path):
@@ -76,15 +74,15 @@ def test_late_partitions_lose_no_record(spark, sf0001, tmp_path):
     thresholds = spark.read.parquet(f"{sf0001}/host_threshold.parquet")
     landing = tmp_path / "landing"
     landing.mkdir()
-    jobs = {"enriched": lambda m: enrich_stream(m, thresholds), "windows": lambda m: windows_stream(m, None).drop("win")}
+    jobs = {"enriched": enrich_batch(thresholds), "windows": windows_batch()}
     for turn in range(4):
         part = messages.where(F.col("msg_partition") % 4 == turn)
         part.coalesce(1).write.parquet(str(tmp_path / f"staged{turn}"))
         file = next((tmp_path / f"staged{turn}").glob("*.parquet"))
         shutil.copy2(file, landing / f"{turn}.parquet")
         for name, job in jobs.items():  # each turn restarts from the checkpoint
-            stream = message_stream(spark, str(landing), max_files_per_trigger=1)
-            run_to_folder(job(stream), str(tmp_path / name), str(tmp_path / f"{name}-ckpt")).awaitTermination()
+            stream = topic_stream(message_stream(spark, str(landing), max_files_per_trigger=1))
+            run_to_folder(stream, str(tmp_path / name), str(tmp_path / f"{name}-ckpt"), per_batch=job).awaitTermination()
     sent = topic_records(messages, HOST_TOPIC).select(*OFFSET_KEY).distinct()
     for name in jobs:
         found = read_folder(spark, str(tmp_path / name)).select(*OFFSET_KEY)
