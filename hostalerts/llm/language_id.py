@@ -6,9 +6,10 @@ sample; the closer the language, the longer the phrases.  The number of phrases
 times the logarithm of the sample's length estimates the text's code length, and
 the language with the shortest code wins.
 
-Automata are small dense tables over the commonest characters, and many texts are
-parsed at once, a character of each per step.  Long texts are parsed in stretches,
-all of them counted.
+Automata are small dense tables, each over its own language's characters.  Where a
+script has more of these than a table has columns, rare ones share a column with common
+ones.  Many texts are parsed at once, a character of each per step.  Long texts are
+parsed in stretches, all of them counted.
 
 Defined cases: ``und`` for null texts and texts without a letter, and when there is
 nothing to learn from; ties go to the alphabetically first language; rows are judged
@@ -24,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructType
 
@@ -36,21 +37,21 @@ ALPHABET = 64
 NEW_PHRASE = 1 << 30
 
 
-def suffix_automaton(text: str) -> list[dict[str, int]]:
-    """Transitions of the automaton that accepts every substring of ``text``."""
-    steps: list[dict[str, int]] = [{}]
+def suffix_automaton(codes: list[int]) -> list[dict[int, int]]:
+    """Transitions of the automaton that accepts every substring of ``codes``."""
+    steps: list[dict[int, int]] = [{}]
     link, length, last = [-1], [0], 0
-    for char in text:
+    for code in codes:
         state = len(steps)
         steps.append({})
         length.append(length[last] + 1)
         link.append(0)
         at = last
-        while at >= 0 and char not in steps[at]:
-            steps[at][char] = state
+        while at >= 0 and code not in steps[at]:
+            steps[at][code] = state
             at = link[at]
         if at >= 0:
-            target = steps[at][char]
+            target = steps[at][code]
             if length[at] + 1 == length[target]:
                 link[state] = target
             else:
@@ -58,81 +59,94 @@ def suffix_automaton(text: str) -> list[dict[str, int]]:
                 steps.append(dict(steps[target]))
                 length.append(length[at] + 1)
                 link.append(link[target])
-                while at >= 0 and steps[at].get(char) == target:
-                    steps[at][char] = twin
+                while at >= 0 and steps[at].get(code) == target:
+                    steps[at][code] = twin
                     at = link[at]
                 link[target] = link[state] = twin
         last = state
     return steps
 
 
+def code_points(text: str) -> np.ndarray:
+    return np.minimum(np.frombuffer(text.lower().encode("utf-32-le", "replace"), np.uint32), (1 << 16) - 1).astype(np.uint16)
+
+
+class Phrases:
+    """The substrings of one language's sample, for parsing many texts at once."""
+
+    def __init__(self, sample: str):
+        points = code_points(sample)
+        by_count = [p for p, _ in Counter(points.tolist()).most_common()]
+        self.code = np.ones(1 << 16, np.uint8)  # 0 pads, 1 is a character that the sample lacks
+        self.code[by_count] = 2 + np.arange(len(by_count)) % (ALPHABET - 2)
+        steps = suffix_automaton(self.code[points].tolist())
+        if len(steps) * ALPHABET >= NEW_PHRASE:
+            raise ValueError("the sample is too long")
+        table = np.zeros((len(steps), ALPHABET), np.int32)
+        for state, after in enumerate(steps):
+            table[state, list(after)] = list(after.values())
+        table *= ALPHABET
+        table = np.where(table == 0, table[0] | NEW_PHRASE, table)
+        table[:, 0] = 0
+        self.table = table.ravel()
+        self.bits = math.log2(len(points) + 2)
+
+    def count(self, grid: np.ndarray, used: np.ndarray) -> np.ndarray:
+        """Phrases in each column of ``grid``, whose cells outside ``used`` are padding."""
+        state = np.zeros(grid.shape[1], np.int32)
+        phrases = np.ones(grid.shape[1], np.int32)
+        for step in self.code[grid] * used:
+            state = self.table[state + step]
+            phrases += state >> 30
+            state &= NEW_PHRASE - 1
+        return phrases
+
+
 class LanguageModel:
-    """Sample texts of several languages as one table of transitions."""
+    """Sample texts of several languages."""
 
     def __init__(self, samples: dict[str, str]):
         self.languages = sorted(samples)
-        samples = {k: v.lower() for k, v in samples.items()}
-        common = [c for c, _ in Counter("".join(samples.values())).most_common(ALPHABET - 2) if ord(c) < 1 << 16]
-        self.code = np.ones(1 << 16, np.int32)  # 0 pads, 1 is any other character
-        self.code[[ord(c) for c in common]] = np.arange(2, len(common) + 2)
-        tables, self.roots, base = [], [], 0
-        for language in self.languages:
-            steps = suffix_automaton(samples[language])
-            table = np.zeros((len(steps), ALPHABET), np.int32)
-            for state, after in enumerate(steps):
-                for char, target in after.items():
-                    if char in common:
-                        table[state, self.code[ord(char)]] = target
-            missing = table == 0
-            table = (table + base) * ALPHABET
-            restart = np.broadcast_to(table[0] | NEW_PHRASE, table.shape)
-            table = np.where(missing, restart, table)
-            table[:, 0] = base * ALPHABET
-            tables.append(table)
-            self.roots.append(base * ALPHABET)
-            base += len(steps)
-        self.table = np.concatenate(tables).ravel() if tables else np.zeros(0, np.int32)
-        self.bits = np.array([math.log2(len(samples[k]) + 2) for k in self.languages])
+        self.phrases = [Phrases(samples[language]) for language in self.languages]
 
     def code_lengths(self, texts: list[str]) -> np.ndarray:
         """Estimated bits of each text in each language."""
-        texts = [t.lower() for t in texts]
-        points = np.frombuffer("".join(texts).encode("utf-32-le", "replace"), np.uint32)
-        codes = self.code[np.minimum(points, (1 << 16) - 1)]
-        sizes = np.array([len(t) for t in texts])
+        points = [code_points(t) for t in texts]
+        sizes = np.array([len(p) for p in points])
         lanes = np.maximum(1, -(-sizes // STRETCH))
         first = np.cumsum(lanes) - lanes
-        grid = np.zeros(lanes.sum() * STRETCH, np.int32)
-        grid[np.arange(len(codes)) + np.repeat(first * STRETCH - (np.cumsum(sizes) - sizes), sizes)] = codes
-        grid = np.ascontiguousarray(grid.reshape(-1, STRETCH).T)
-        state = np.repeat(np.array(self.roots, np.int32)[:, None], grid.shape[1], 1)
-        phrases = np.ones(state.shape, np.int32)
-        for step in grid:
-            state = self.table[state + step]
-            phrases += state >> 30
-            state &= NEW_PHRASE - 1
-        return np.add.reduceat(phrases, first, axis=1).T * self.bits
+        grid, used = np.zeros(lanes.sum() * STRETCH, np.uint16), np.zeros(lanes.sum() * STRETCH, bool)
+        places = np.arange(sizes.sum()) + np.repeat(first * STRETCH - (np.cumsum(sizes) - sizes), sizes)
+        grid[places], used[places] = np.concatenate(points), True
+        grid, used = (np.ascontiguousarray(x.reshape(-1, STRETCH).T) for x in (grid, used))
+        return np.stack([np.add.reduceat(p.count(grid, used), first) * p.bits for p in self.phrases], axis=1)
 
 
 def fit_languages(
-    labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", sample_texts: int = 60, sample_chars: int = 1000
+    labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", sample_pieces: int = 60, piece_chars: int = 1000
 ) -> LanguageModel:
-    """Learn from up to about ``sample_texts`` texts of each language, chosen by
-    their hash, and ``sample_chars`` characters of each."""
+    """Learn from up to ``sample_pieces`` pieces of ``piece_chars`` characters of each
+    language.  About twice as many different texts are drawn by their hash.  Whole texts
+    are cut into pieces; each text gives a piece from anywhere in it, then further ones
+    if there is room."""
     known = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}")).select(
-        F.col(lang_col).alias("lang"), F.col(text_col).alias("text")
+        F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("mark")
     )
-    counts = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
+    counts = {r["lang"]: r["n"] for r in known.groupBy("lang").agg(F.approx_count_distinct("mark").alias("n")).collect()}
     if not counts:
         return LanguageModel({})
-    share = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, 2 * sample_texts / n)])
-    lot = F.pmod(F.xxhash64("text"), F.lit(1_000_003)) / F.lit(1_000_003.0)
-    drawn = known.where(lot < share[F.col("lang")]).select("lang", lot.alias("lot"), F.substring("text", 1, sample_chars).alias("text"))
+    share = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, 2 * sample_pieces / n)])
+    lot = F.pmod("mark", F.lit(1_000_003)) / F.lit(1_000_003.0)
+    drawn = known.where(lot < share[F.col("lang")]).dropDuplicates(["lang", "mark"])
+    cut = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{piece_chars}}}"), F.lit(0))
+    pieces = drawn.select("lang", "mark", F.posexplode(cut).alias("at", "piece")).withColumn("lot", F.xxhash64("mark", "at"))
+    turn = F.row_number().over(Window.partitionBy("lang", "mark").orderBy("lot", "at"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("turn", "lot", "mark", "at"))
+    chosen = pieces.withColumn("turn", turn).withColumn("place", place).where(F.col("place") <= sample_pieces)
     samples: dict[str, list[str]] = {}
-    for row in sorted(drawn.collect(), key=lambda r: (r["lang"], r["lot"], r["text"])):
-        if len(samples.setdefault(row["lang"], [])) < sample_texts:
-            samples[row["lang"]].append(row["text"])
-    return LanguageModel({lang: "\n".join(texts) for lang, texts in samples.items()})
+    for row in sorted(chosen.select("lang", "place", "piece").collect()):
+        samples.setdefault(row["lang"], []).append(row["piece"])
+    return LanguageModel({lang: "\n".join(pieces) for lang, pieces in samples.items()})
 
 
 def predict_language(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
