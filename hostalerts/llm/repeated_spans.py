@@ -141,9 +141,8 @@ class SuffixIndex:
         for level, _ in self.levels:
             own = own.unionByName(level.withColumn("old", F.lit(True)))
         merged = _merged(own)
-        if last:
-            merged = merged.where("again OR open")
-        merged = materialize(merged, "suffixes")
+        # Of earlier batches' entries, only those that new ones make doubtful are looked at again.
+        merged = materialize(merged.where("again OR open" if last else "open OR NOT old"), "suffixes")
         if not last:
             fresh = merged.where("NOT old AND NOT again").select("_id", "_mark", "key", "cover", "first", "last", "known")
             self.levels.append((fresh, fresh.count()))
@@ -154,8 +153,10 @@ class SuffixIndex:
         return merged.where("open OR (again AND NOT old)")
 
 
-def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", batches: int = 2) -> DataFrame:
-    """Per document: _id, _mark, n_bytes, n_removed, n_spans and kept_bytes."""
+def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", batches: int = 3) -> DataFrame:
+    """Per document: _id, _mark, n_bytes, n_removed, n_spans and kept_bytes.
+
+    More batches mean smaller sorts, but each reads the arrays of all batches before it."""
     ship_package(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("long").alias("_id"), _short_mark(F.col(text_col)).alias("_mark"), F.col(text_col).alias("text"))
     shares = [i / batches for i in range(1, batches)]
