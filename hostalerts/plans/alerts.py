@@ -326,8 +326,23 @@ def alert_runs(messages: DataFrame, thresholds: DataFrame, spec: AlertSpec = Ale
     holding most of the data, or one endless incident, never lands on one task.
     """
     plan = skew_plan(messages, spec)
-    bounds = plan.bounds
     windowed = windowed_samples(messages, thresholds, spec, with_position=True, plan=plan)
+    return runs_of_alerts(windowed, spec, plan.bounds).select(
+        *SAMPLE_KEY,
+        F.col("first.msg_partition").alias("first_partition"),
+        F.col("first.msg_offset").alias("first_offset"),
+        F.col("last.msg_partition").alias("last_partition"),
+        F.col("last.msg_offset").alias("last_offset"),
+        "alerts",
+        F.col("peak").alias("peak_value"),
+        F.col("first.ingest_ts").alias("started_at"),
+        F.col("last.ingest_ts").alias("ended_at"),
+    )
+
+
+def runs_of_alerts(windowed: DataFrame, spec: AlertSpec, bounds: DataFrame | None) -> DataFrame:
+    """Per key of ``windowed`` samples (with ``lim`` and ``pos``), its runs of alerting samples:
+    place and time of the ``first`` and ``last``, their positions, ``alerts`` and ``peak``."""
     alerting = full_breach_windows(windowed, size=spec.size, slide=spec.slide).withColumnRenamed("pos", "sample_pos")
     ranked = count_windows(
         alerting,
@@ -339,30 +354,43 @@ def alert_runs(messages: DataFrame, thresholds: DataFrame, spec: AlertSpec = Ale
         clock="ingest_ts",
         with_position=True,
     )
-    at = F.struct(F.col("msg_partition"), F.col("msg_offset"))
-    return (
-        ranked.withColumn("_run", F.col("sample_pos") - F.col("pos"))
-        .groupBy(*SAMPLE_KEY, "_run")
-        .agg(
-            F.min_by(at, F.col("sample_pos")).alias("_first"),
-            F.max_by(at, F.col("sample_pos")).alias("_last"),
-            F.count(F.lit(1)).alias("alerts"),
-            F.max("v").alias("peak_value"),
-            F.min("ingest_ts").alias("started_at"),
-            F.max("ingest_ts").alias("ended_at"),
-        )
-        .select(
-            *SAMPLE_KEY,
-            F.col("_first.msg_partition").alias("first_partition"),
-            F.col("_first.msg_offset").alias("first_offset"),
-            F.col("_last.msg_partition").alias("last_partition"),
-            F.col("_last.msg_offset").alias("last_offset"),
-            "alerts",
-            F.col("peak_value").cast("int"),
-            "started_at",
-            "ended_at",
-        )
+    at, pos = F.struct("msg_partition", "msg_offset", "ingest_ts"), F.col("sample_pos")
+    runs = ranked.groupBy(*SAMPLE_KEY, (pos - F.col("pos")).alias("_run")).agg(
+        F.min_by(at, pos).alias("first"),
+        F.max_by(at, pos).alias("last"),
+        F.min(pos).alias("first_pos"),
+        F.max(pos).alias("last_pos"),
+        F.count(F.lit(1)).alias("alerts"),
+        F.max("v").cast("int").alias("peak"),
     )
+    return runs.drop("_run")
+
+
+_PLACE = "struct<msg_partition: int, msg_offset: long, ingest_ts: timestamp_ntz>"
+#: Runs of alerts that the next sample of their key may still extend.
+OPEN_RUNS = f"oracle_sid string, hostname string, first {_PLACE}, last {_PLACE}, alerts long, peak int"
+
+
+def continued_runs(runs: DataFrame, open_runs: DataFrame, samples: DataFrame) -> DataFrame:
+    """``runs`` of new ``samples`` (:func:`runs_of_alerts`) and the ``open_runs`` of earlier
+    ones, joined where a key's first new sample goes on with its open run.  ``is_open`` marks
+    the runs that the key's next sample may still extend."""
+    ends = samples.groupBy(*[F.col(k).alias(f"_{k}") for k in SAMPLE_KEY]).agg(
+        F.min("pos").alias("_oldest"), F.max("pos").alias("_newest")
+    )
+    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in SAMPLE_KEY]
+    earlier = open_runs.withColumn("first_pos", F.lit(0).cast("long")).withColumn("last_pos", F.lit(0).cast("long"))
+    found = runs.unionByName(earlier).join(ends, same[0] & same[1], "left")
+    begins = F.when(F.col("first_pos") == F.col("_oldest"), F.lit(0)).otherwise(F.col("first_pos"))
+    merged = found.groupBy(*SAMPLE_KEY, begins.alias("_begins")).agg(
+        F.min_by("first", "first_pos").alias("first"),
+        F.max_by("last", "last_pos").alias("last"),
+        F.sum("alerts").alias("alerts"),
+        F.max("peak").alias("peak"),
+        # A key without new samples has no newest position: its run stays open.
+        F.coalesce(F.max("last_pos") == F.max("_newest"), F.lit(True)).alias("is_open"),
+    )
+    return merged.drop("_begins")
 
 
 def threshold_edit_effect(
@@ -464,11 +492,17 @@ def _carried_rows(carry: DataFrame, before: datetime) -> DataFrame:
 WINDOW_TAILS = "oracle_sid string, hostname string, tail array<struct<v: int>>, skipped long"
 
 
-def continued_windows(messages: DataFrame, tails: DataFrame, spec: AlertSpec = AlertSpec()) -> DataFrame:
+def continued_windows(
+    messages: DataFrame,
+    tails: DataFrame,
+    spec: AlertSpec = AlertSpec(),
+    with_position: bool | None = None,
+    plan: SkewPlan | None = None,
+) -> DataFrame:
     """The samples of ``messages`` with windows that go on from ``tails``, whatever times
     the samples carry.  Rows that stand for the tails are marked ``carried``."""
-    earliest = datetime(1, 1, 2)
-    windowed = windowed_samples(messages, None, spec, extra_rows=_carried_rows(tails, earliest))
+    carried = _carried_rows(tails, datetime(1, 1, 2))
+    windowed = windowed_samples(messages, None, spec, with_position, extra_rows=carried, plan=plan)
     windowed = windowed.withColumn("carried", F.coalesce("_carried", F.lit(False))).drop("_carried")
     if spec.slide > 1:
         before = tails.select(*[F.col(k).alias(f"_{k}") for k in SAMPLE_KEY], "skipped")

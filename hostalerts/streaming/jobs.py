@@ -10,6 +10,7 @@ so a stopped query resumes where it stopped with no lost or repeated rows.
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +27,16 @@ from hostalerts.operators.lookup import (
     last_match,
 )
 from hostalerts.operators.parse import parse_samples
-from hostalerts.plans.alerts import WINDOW_TAILS, AlertSpec, continued_windows, window_tails
+from hostalerts.plans.alerts import (
+    OPEN_RUNS,
+    WINDOW_TAILS,
+    AlertSpec,
+    continued_runs,
+    continued_windows,
+    runs_of_alerts,
+    skew_plan,
+    window_tails,
+)
 from hostalerts.plans.lines import line_thresholds, threshold_store
 from hostalerts.session import materialize
 from hostalerts.sources.messages import RECORD_COLUMNS, distinct_offsets, topic_records
@@ -89,9 +99,41 @@ def alerts_batch(thresholds: DataFrame, spec: AlertSpec = AlertSpec()) -> BatchS
     return lambda batch, past: _alerts(_attach_static(windows(batch, past), known, spec), spec)
 
 
+def alert_runs_batch(thresholds: DataFrame, spec: AlertSpec = AlertSpec()) -> BatchStep:
+    """Per micro-batch of :func:`topic_stream`, the incidents that ended in it: runs of
+    consecutive alerting samples of a key whose next sample does not alert.
+
+    Windows and runs are those of the stored-table job, so the cost follows the samples,
+    however many keys they have, and a hot key is split.  Runs that may still grow are left
+    to the next micro-batch.  Every sample closes a window, whatever the slide."""
+    known, spec = static_thresholds(thresholds), replace(spec, slide=1)
+
+    def ended_runs(batch: DataFrame, past: Past) -> DataFrame:
+        records = past.unseen(batch)
+        plan = skew_plan(records, spec)
+        windowed = continued_windows(records, past.taken("window-tails", WINDOW_TAILS), spec, with_position=True, plan=plan)
+        windowed = past.held(windowed.select(*SAMPLE_KEY, *ARRIVAL_ORDER, "v", "win", "pos", "carried"))
+        past.leave("window-tails", window_tails(windowed, spec))
+        samples = windowed.where("NOT carried")
+        limited = _attach_static(samples.withColumn("threshold", F.lit(None)), known, spec)
+        limited = limited.withColumn("lim", effective_limit(F.col("threshold"), _clock(spec)))
+        runs = runs_of_alerts(limited, spec, plan.bounds)
+        runs = past.held(continued_runs(runs, past.taken("open-runs", OPEN_RUNS), samples))
+        past.leave("open-runs", runs.where("is_open").drop("is_open"))
+        ends = [
+            F.col(f"{end}.{column}").alias(f"{end}_{name}")
+            for names in ({"partition": "msg_partition", "offset": "msg_offset"}, {"ts": "ingest_ts"})
+            for end in ("first", "last")
+            for name, column in names.items()
+        ]
+        return runs.where("NOT is_open").select(*SAMPLE_KEY, *ends, "alerts", "peak")
+
+    return ended_runs
+
+
 def alert_runs_stream(messages: DataFrame, thresholds: DataFrame, spec: AlertSpec = AlertSpec()) -> DataFrame:
-    """One row per incident, a run of consecutive alerting samples of a key, appended
-    when the key's next sample does not alert."""
+    """The incidents of :func:`alert_runs_batch` as a stream for any sink.  Each key has
+    its own state and a Python call per micro-batch, so it suits up to some thousand keys."""
     samples = parse_samples(topic_records(messages, spec.topic))
     if spec.drop_malformed:
         samples = samples.where(~F.col("malformed"))

@@ -19,6 +19,7 @@ from hostalerts.sources.lines import line_stream
 from hostalerts.sources.messages import message_stream, topic_records
 from hostalerts.streaming import jobs
 from hostalerts.streaming.jobs import (
+    alert_runs_batch,
     alert_runs_stream,
     enrich_batch,
     line_threshold_batch,
@@ -132,6 +133,26 @@ def test_alert_runs_end_once_across_batches_and_restarts(spark, odd, tmp_path, p
     assert got == ended_runs(odd) and len(found) == len(got) > 10
 
 
+@pytest.mark.parametrize("rows_per_key,pieces", [(None, 5), (30, 3)])
+def test_alert_runs_of_split_keys_go_on_across_batches(spark, odd, tmp_path, rows_per_key, pieces):
+    """Runs found by micro-batch, without a call per key, whether keys are split or not."""
+    thresholds = spark.read.parquet(f"{odd}/host_threshold.parquet")
+    spec = AlertSpec(skew=SkewSplit(max_group_rows=rows_per_key, sample_fraction=1.0) if rows_per_key else None)
+
+    def start(landing, sink, ckpt):
+        records = topic_stream(message_stream(spark, landing))
+        return run_to_folder(records, sink, ckpt, per_batch=alert_runs_batch(thresholds, spec))
+
+    found = replay(spark, tmp_path, spark.read.parquet(f"{odd}/metric_messages.parquet"), ARRIVAL_ORDER, pieces, start).collect()
+    got = {
+        (r.first_partition, r.first_offset): (
+            r.oracle_sid, r.hostname, r.last_partition, r.last_offset, r.first_ts, r.last_ts, r.alerts, r.peak
+        )
+        for r in found
+    }
+    assert got == ended_runs(odd) and len(found) == len(got) > 10
+
+
 def test_lines_get_their_hosts_threshold_once(spark, odd, tmp_path):
     thresholds = spark.read.parquet(f"{odd}/host_threshold.parquet")
 
