@@ -4,6 +4,7 @@ import os
 import random
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from hostalerts.llm import quality
@@ -11,7 +12,7 @@ from hostalerts.llm.chat_format import as_events, fold_events, format_chats, los
 from hostalerts.llm.language_id import fit_languages, predict_language
 from hostalerts.llm.queries import GOOD_ENOUGH
 from hostalerts.llm.url_filter import Rule, filter_urls
-from hostalerts.llm.vector_search import nearest
+from hostalerts.llm.vector_search import best_of_block, first_copies, nearest, nearest_pivots
 
 EVENT = "conv_id long, seq long, kind string, turn long, role string, text string"
 
@@ -143,3 +144,21 @@ def test_nearest_vectors_recall(spark, sf001):
     odd = spark.createDataFrame([(1, [1.0, 0.0]), (2, None), (3, [0.0, 0.0]), (4, [None, 1.0]), (5, [1.0, float("nan")]), (6, [1.0, 0.0])], "vec_id long, embedding array<double>")
     assert [(r["query_id"], r["vec_id"]) for r in nearest(odd, odd.where("vec_id < 6")).collect()] == [(1, 6)]
     assert nearest(odd.limit(0), odd).count() == 0
+
+
+def test_nearest_vectors_compares_few_and_finds_them_beside_copies():
+    # Made-up vectors: half of the block is one vector, whose copies must not crowd out the rest.
+    rng = np.random.default_rng(3)
+    matrix = rng.normal(size=(8000, 32))
+    matrix[::2] = matrix[0]
+    pivots = matrix[1:257:2] / np.linalg.norm(matrix[1:257:2], axis=1)[:, None]
+    held = pd.DataFrame({"vec_id": np.arange(8000), "vector": list(matrix), "pivots": list(nearest_pivots(matrix, pivots, 64))})
+    held["file"] = held["pivots"].str[0]
+    asked = held[1:400:2].assign(query_id=held["vec_id"], pivots=list(nearest_pivots(matrix[1:400:2], pivots, 128)), opened=128)
+    found = best_of_block(asked, first_copies(held, 20), 128, 20, 0.1)
+    hits = []
+    for query, rows in found.groupby("query_id"):
+        scores = matrix @ matrix[query]
+        scores[query] = -np.inf
+        hits.append(len(set(np.lexsort((held["vec_id"], -scores))[:20]) & set(rows["vec_id"])) / 20)
+    assert len(hits) == 200 and np.mean(hits) >= 0.9
