@@ -43,6 +43,8 @@ from hostalerts.shipping import ship_package
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+".replace(r"\s", r"\p{White_Space}").replace(
     r"\S", r"\P{White_Space}"
 )
+#: The same for ASCII text, where the standard library's faster engine can follow it.
+ASCII_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+"
 CUT = re.compile(r" (?=[^\s\x00-\x20])")
 BLOCK_CHARS = 1 << 16
 NEVER = 1 << 60
@@ -79,29 +81,33 @@ class ByteBpe:
         raw = {t: bytes(map(byte_of.__getitem__, t)) for t in vocab if t not in self.special}
         self.bytes_of = {vocab[t]: b for t, b in raw.items()} | {i: t.encode() for t, i in self.special.items()}
         pairs = [tuple(m.split(" ") if isinstance(m, str) else m) for m in spec["model"]["merges"]]
-        self.rules = {(vocab[a], vocab[b]): rank for rank, (a, b) in enumerate(pairs)}
+        # A pair of tokens is one number, which is found faster than a tuple.
+        self.base = max(self.bytes_of) + 1
+        self.rules = {vocab[a] * self.base + vocab[b]: rank for rank, (a, b) in enumerate(pairs)}
         self.merged = [vocab[a + b] for a, b in pairs]
         self.first = [vocab[c] for c, _ in sorted(byte_of.items(), key=lambda x: x[1])]
+        self.byte_ranks = [[self.rules.get(a * self.base + b, NEVER) for b in self.first] for a in self.first]
         self.lookahead = sufficient_lookahead([(raw[a], raw[b]) for a, b in pairs])
         self.window = 2 * self.lookahead
         self.split = regex.compile(SPLIT).findall
+        self.split_ascii = re.compile(ASCII_SPLIT, re.ASCII).findall
         self.specials = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
-        self.piece = Memory(lambda piece: tuple(self.stream_piece(piece.encode())))
-        # What stands between two cuts, with the blank before it.
-        self.chunk = Memory(lambda chunk: b"".join(array("i", self.piece[p]).tobytes() for p in self.split(" " + chunk)))
+        self.piece = Memory(self.piece_ids)
+        self.chunk = Memory(self.chunk_ids)
 
     def merge(self, piece: bytes) -> list[int]:
         """Apply the merges to one piece, earliest rule first, leftmost first."""
-        ids, rule = [self.first[b] for b in piece], self.rules.get
-        ranks = [rule(pair, NEVER) for pair in zip(ids, ids[1:])]
+        first, merged, base, rule, byte_ranks = self.first, self.merged, self.base, self.rules.get, self.byte_ranks
+        ids = [first[b] for b in piece]
+        ranks = [byte_ranks[a][b] for a, b in zip(piece, piece[1:])]
         while ranks and (best := min(ranks)) != NEVER:
             at = ranks.index(best)
-            ids[at : at + 2] = [self.merged[best]]
-            del ranks[at]
+            ids[at] = joined = merged[best]
+            del ids[at + 1], ranks[at]
             if at:
-                ranks[at - 1] = rule((ids[at - 1], ids[at]), NEVER)
+                ranks[at - 1] = rule(ids[at - 1] * base + joined, NEVER)
             if at < len(ranks):
-                ranks[at] = rule((ids[at], ids[at + 1]), NEVER)
+                ranks[at] = rule(joined * base + ids[at + 1], NEVER)
         return ids
 
     def stream_piece(self, piece: bytes) -> Iterator[int]:
@@ -117,6 +123,18 @@ class ByteBpe:
                 at += size
                 yield token
 
+    def piece_ids(self, piece: str) -> bytes:
+        raw = piece.encode()
+        return array("i", self.merge(raw) if len(raw) <= self.window else self.stream_piece(raw)).tobytes()
+
+    def chunk_ids(self, chunk: str) -> bytes:
+        """The ids of what stands between two cuts, with the blank before it."""
+        split = self.split_ascii if chunk.isascii() else self.split
+        pieces = split(" " + chunk)
+        if len(pieces) == 1:
+            return self.piece_ids(pieces[0])
+        return b"".join(map(self.piece.__getitem__, pieces))
+
     def encode(self, text: str) -> Iterator[bytes]:
         """Token ids (4 bytes each) in runs, as soon as they are final."""
         for part in self.specials.split(text) if self.specials else [text]:
@@ -129,8 +147,8 @@ class ByteBpe:
                 end = cut.start() if cut else len(part)
                 chunks = CUT.split(part[at:end])
                 if opening:
-                    yield from (array("i", self.piece[p]).tobytes() for p in self.split(chunks.pop(0)))
-                yield from map(self.chunk.__getitem__, chunks)
+                    yield b"".join(map(self.piece.__getitem__, self.split(chunks.pop(0))))
+                yield b"".join(map(self.chunk.__getitem__, chunks))
                 at, opening = end + 1, False
 
     def decode(self, ids: list[int]) -> Iterator[str]:

@@ -136,6 +136,16 @@ def test_a_long_piece_is_encoded_window_by_window():
         assert list(model.stream_piece(piece)) == model.merge(piece)
 
 
+def test_ascii_text_splits_by_the_general_rule():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        model = bpe.ByteBpe(file.read())
+    draw = random.Random(4)
+    for _ in range(3000):
+        # Random characters made up for the test, control characters among them.
+        text = "".join(draw.choice("ab'strevlmd7_. \t\n\r\x0b\x0c\x00\x1c\x1f\x7f") for _ in range(12))
+        assert model.split_ascii(text) == model.split(text)
+
+
 def test_packing_places_every_id_once_without_gaps(spark, rows):
     from tokenizers import Tokenizer
 
